@@ -1,0 +1,6 @@
+"""Graph neural network training and scoring.
+
+Spark samples and gathers every mini-batch, runs each batch's forward and
+backward pass in a task (NumPy inside ``applyInPandas``), and sums the
+gradients; the driver only holds the weights and applies the optimizer.
+"""

@@ -1,0 +1,371 @@
+"""Model specifications and the forward pass of one sampled mini-batch.
+
+A model is data: a :class:`ModelSpec` names its convolution, label input,
+residuals, normalization and head, and one forward routine serves all nine
+kinds.  Each layer reads the states of the previous frontier and writes the
+states of its targets, exactly as the sampled blocks are laid out.
+"""
+
+from __future__ import annotations
+
+from dataclasses import asdict, dataclass, field
+
+import numpy as np
+
+from sparknode.gnn import tensor as T
+
+LOGE_EPS = 1.0 - float(np.log(2.0))
+LABEL_WIDTH = 64
+RELATIONS = ("cite", "cite_by", "self_loop")
+
+
+@dataclass(frozen=True)
+class ModelSpec:
+    conv: str = "sage"                 # sage | gcn | gat
+    label_input: str | None = "capped"  # None | capped | uncapped
+    heads: tuple = (2, 2)
+    head_merge: str = "mean"           # mean | concat (averaged in the last layer)
+    conv_activation: bool = False      # activation inside the convolution
+    skip_concat: bool = False
+    residual: str = "gated"            # gated | gated_not_last | sum
+    between: tuple = ("act", "dropout")
+    final_bn: bool = True
+    head: str = "residual"             # residual | plain
+    relational: str | None = None      # None | attention | concat
+    dropout: float = 0.1
+    hidden: int = 64
+    n_layers: int = 2
+    n_classes: int = 23
+    in_feats: int = 366
+    extra: dict = field(default_factory=dict)
+
+    def to_dict(self):
+        return asdict(self)
+
+
+SPECS = {
+    "label_sage": ModelSpec(conv="sage", label_input="capped"),
+    "label_gcn": ModelSpec(conv="gcn", label_input="capped", conv_activation=True, skip_concat=True),
+    "label_gat": ModelSpec(conv="gat", label_input="uncapped", conv_activation=True, skip_concat=True,
+                           between=(), head="plain", dropout=0.0),
+    "sage": ModelSpec(conv="sage", label_input=None),
+    "gcn": ModelSpec(conv="gcn", label_input=None, conv_activation=True),
+    "gat": ModelSpec(conv="gat", label_input=None, conv_activation=True, head_merge="concat",
+                     residual="gated_not_last", between=(), dropout=0.0),
+    "relational_sage": ModelSpec(conv="sage", label_input="capped", relational="attention",
+                                 final_bn=False, dropout=0.0),
+    "relational_gcn": ModelSpec(conv="gcn", label_input="capped", relational="concat",
+                                skip_concat=True, residual="sum", between=("dropout",),
+                                final_bn=False, head="plain"),
+    "relational_gat": ModelSpec(conv="gat", label_input="capped", relational="attention", heads=(1, 1),
+                                skip_concat=True, between=("dropout",), final_bn=False, dropout=0.2),
+}
+
+
+# ----------------------------------------------------------------- weights
+
+def _uniform(rng, shape, fan_in):
+    bound = 1.0 / np.sqrt(max(fan_in, 1))
+    return rng.uniform(-bound, bound, size=shape)
+
+
+def init_params(spec: ModelSpec, seed: int = 367) -> dict[str, np.ndarray]:
+    """Initial weights, drawn from a seeded generator (uniform in
+    ``±1/sqrt(fan_in)``, batch norm at scale 1 and shift 0)."""
+    rng = np.random.default_rng(seed)
+    p: dict[str, np.ndarray] = {}
+    H, C = spec.hidden, spec.n_classes
+    if spec.label_input:
+        p["label_emb"] = rng.normal(size=(C + 1, LABEL_WIDTH))
+    d = spec.in_feats + (LABEL_WIDTH if spec.label_input else 0)
+    rels = RELATIONS if spec.relational else (None,)
+    for layer in range(spec.n_layers):
+        heads = spec.heads[layer] if spec.conv == "gat" else 1
+        last = layer == spec.n_layers - 1
+        for r in rels:
+            pre = f"l{layer}" + (f"_{r}" if r else "")
+            if spec.conv == "sage":
+                p[f"{pre}_w_self"] = _uniform(rng, (d, H), d)
+                p[f"{pre}_w_nb"] = _uniform(rng, (d, H), d)
+                p[f"{pre}_b"] = np.zeros(H)
+            elif spec.conv == "gcn":
+                p[f"{pre}_w"] = _uniform(rng, (d, H), d)
+                p[f"{pre}_b"] = np.zeros(H)
+            else:
+                p[f"{pre}_w"] = _uniform(rng, (d, heads * H), d)
+                p[f"{pre}_al"] = _uniform(rng, (heads, H), H)
+                p[f"{pre}_ar"] = _uniform(rng, (heads, H), H)
+                p[f"{pre}_b"] = np.zeros((heads, H))
+        conv_out = H
+        if spec.conv == "gat" and spec.head_merge == "concat" and not last:
+            conv_out = H * spec.heads[layer]
+        if spec.relational == "concat":
+            conv_out = H * len(RELATIONS)
+        if spec.relational == "attention":
+            p[f"l{layer}_rel_w"] = _uniform(rng, (conv_out, 1), conv_out)
+            p[f"l{layer}_rel_b"] = np.zeros(1)
+        out_w = conv_out
+        if spec.skip_concat:
+            p[f"l{layer}_map_w"] = _uniform(rng, (conv_out + d, H), conv_out + d)
+            p[f"l{layer}_map_b"] = np.zeros(H)
+            _bn(p, f"l{layer}_map_bn", H)
+            out_w = H
+        if layer > 0 and _gated(spec, layer):
+            p[f"l{layer}_gate_w"] = _uniform(rng, (out_w, 1), out_w)
+            p[f"l{layer}_gate_b"] = np.zeros(1)
+        d = out_w
+    if spec.final_bn:
+        _bn(p, "final_bn", d)
+    p["mlp1_w"] = _uniform(rng, (d, d), d)
+    p["mlp1_b"] = np.zeros(d)
+    _bn(p, "mlp1_bn", d)
+    if spec.head == "residual":
+        p["mlp2_w"] = _uniform(rng, (d, d), d)
+        p["mlp2_b"] = np.zeros(d)
+        _bn(p, "mlp2_bn", d)
+    p["proj_w"] = _uniform(rng, (d, C), d)
+    p["proj_b"] = np.zeros(C)
+    return p
+
+
+def _bn(p, name, width):
+    p[f"{name}_g"] = np.ones(width)
+    p[f"{name}_b"] = np.zeros(width)
+    p[f"{name}_rm"] = np.zeros(width)
+    p[f"{name}_rv"] = np.ones(width)
+
+
+def _gated(spec: ModelSpec, layer: int) -> bool:
+    if spec.residual == "gated":
+        return True
+    if spec.residual == "gated_not_last":
+        return layer < spec.n_layers - 1
+    return False
+
+
+def trainable(name: str) -> bool:
+    return not (name.endswith("_rm") or name.endswith("_rv"))
+
+
+# ----------------------------------------------------------------- batches
+
+@dataclass
+class Layer:
+    src_pos: np.ndarray    # per row: position of its source in the previous frontier
+    dst_pos: np.ndarray    # per row: position of its target in this layer's targets
+    self_pos: np.ndarray   # per target: its position in the previous frontier
+    n_tgt: int
+    n_prev: int
+    rel: np.ndarray | None = None  # per row: bit mask of relations (1 cite, 2 cite_by, 4 loop)
+
+
+@dataclass
+class Batch:
+    x: np.ndarray          # input features of every input node
+    tokens: np.ndarray     # label tokens of every input node
+    layers: list           # Layer per layer, 0 first
+    seeds: np.ndarray      # node ids of the last layer's targets
+    labels: np.ndarray     # labels of the seeds (or -1 when unknown)
+
+
+def build_batch(node_ids, x, tokens, is_seed, labels, e_layer, e_dst, e_src, n_layers,
+                e_rel=None) -> Batch:
+    """Lay out one batch's blocks: the last layer's targets are the seeds,
+    each earlier frontier is the next one plus its sampled sources."""
+    node_ids = np.asarray(node_ids, dtype=np.int64)
+    local = {int(v): i for i, v in enumerate(node_ids)}
+    seeds_local = np.flatnonzero(np.asarray(is_seed, dtype=bool))
+    tgt = list(seeds_local)
+    layers: list[Layer] = [None] * n_layers  # type: ignore[list-item]
+    e_layer = np.asarray(e_layer)
+    frontiers = [None] * n_layers
+    for layer in range(n_layers - 1, -1, -1):
+        sel = np.flatnonzero(e_layer == layer)
+        dst_l = np.array([local[int(v)] for v in np.asarray(e_dst)[sel]], dtype=np.int64)
+        src_l = np.array([local[int(v)] for v in np.asarray(e_src)[sel]], dtype=np.int64)
+        frontiers[layer] = (np.asarray(tgt, dtype=np.int64), dst_l, src_l, sel)
+        if layer > 0:
+            seen = dict.fromkeys(tgt)
+            for s in src_l:
+                seen.setdefault(int(s))
+            tgt = list(seen)
+    for layer in range(n_layers):
+        tgt_arr, dst_l, src_l, sel = frontiers[layer]
+        prev = np.arange(len(node_ids)) if layer == 0 else frontiers[layer - 1][0]
+        prev_pos = {int(v): i for i, v in enumerate(prev)}
+        tgt_pos = {int(v): i for i, v in enumerate(tgt_arr)}
+        layers[layer] = Layer(
+            src_pos=np.array([prev_pos[int(s)] for s in src_l], dtype=np.int64),
+            dst_pos=np.array([tgt_pos[int(d)] for d in dst_l], dtype=np.int64),
+            self_pos=np.array([prev_pos[int(v)] for v in tgt_arr], dtype=np.int64),
+            n_tgt=len(tgt_arr), n_prev=len(prev),
+            rel=None if e_rel is None else np.asarray(e_rel)[sel].astype(np.int64))
+    return Batch(np.asarray(x, dtype=np.float64), np.asarray(tokens, dtype=np.int64), layers,
+                 node_ids[seeds_local], np.asarray(labels)[seeds_local])
+
+
+# ----------------------------------------------------------------- forward
+
+class Forward:
+    """One forward pass; collects batch-norm moments for running statistics."""
+
+    def __init__(self, spec: ModelSpec, params: dict, train: bool, rng=None):
+        self.spec = spec
+        self.train = train
+        self.rng = rng
+        self.vars = {k: T.Var(v) for k, v in params.items()}
+        self.moments: dict[str, tuple] = {}
+
+    def p(self, name):
+        return self.vars[name]
+
+    def bn(self, x, name):
+        if self.train and x.shape[0] > 1:
+            out, mom = T.batch_norm_train(x, self.p(f"{name}_g"), self.p(f"{name}_b"))
+            self.moments[name] = mom
+            return out
+        return T.batch_norm_eval(x, self.p(f"{name}_g"), self.p(f"{name}_b"),
+                                 self.p(f"{name}_rm").value, self.p(f"{name}_rv").value)
+
+    def dropout(self, x):
+        rate = self.spec.dropout
+        if not self.train or rate <= 0:
+            return x
+        keep = (self.rng.random(x.shape) >= rate) / (1.0 - rate)
+        return T.mul(x, keep)
+
+    def act(self, x):
+        return T.relu(x)
+
+    # -- convolutions over one layer's rows; `mask` selects rows of a relation
+    def conv(self, layer, lay: Layer, h, pre, rows_sel=None):
+        spec = self.spec
+        src, dst = lay.src_pos, lay.dst_pos
+        if rows_sel is not None:
+            src, dst = src[rows_sel], dst[rows_sel]
+        h_self = T.rows(h, lay.self_pos)
+        if spec.conv == "sage":
+            deg = np.bincount(dst, minlength=lay.n_tgt).astype(float)
+            inv = np.where(deg > 0, 1.0 / np.maximum(deg, 1.0), 0.0)[:, None]
+            msg = T.matmul(h, self.p(f"{pre}_w_nb"))
+            agg = T.mul(T.segment_sum(T.rows(msg, src), dst, lay.n_tgt), inv)
+            out = T.add(T.add(T.matmul(h_self, self.p(f"{pre}_w_self")), agg), self.p(f"{pre}_b"))
+        elif spec.conv == "gcn":
+            out_deg = np.maximum(np.bincount(src, minlength=lay.n_prev), 1).astype(float)
+            in_deg = np.maximum(np.bincount(dst, minlength=lay.n_tgt), 1).astype(float)
+            coef = (1.0 / np.sqrt(out_deg[src] * in_deg[dst]))[:, None]
+            msg = T.matmul(h, self.p(f"{pre}_w"))
+            out = T.add(T.segment_sum(T.mul(T.rows(msg, src), coef), dst, lay.n_tgt), self.p(f"{pre}_b"))
+        else:
+            heads = spec.heads[layer]
+            H = spec.hidden
+            z = T.reshape(T.matmul(h, self.p(f"{pre}_w")), (lay.n_prev, heads, H))
+            el = _head_dot(z, self.p(f"{pre}_al"))
+            er = _head_dot(T.rows(z, lay.self_pos), self.p(f"{pre}_ar"))
+            e = T.leaky_relu(T.add(T.rows(el, src), T.rows(er, dst)), 0.2)
+            mx = np.full((lay.n_tgt, heads), -np.inf)
+            np.maximum.at(mx, dst, e.value)
+            ex = T.exp(T.add(e, -mx[dst]))
+            tot = T.segment_sum(ex, dst, lay.n_tgt)
+            safe = T.add(tot, (tot.value == 0).astype(float))
+            alpha = T.mul(ex, T.rows(T.recip(safe), dst))
+            weighted = T.mul(T.rows(z, src), T.reshape(alpha, (len(src), heads, 1)))
+            out = T.add(T.segment_sum(weighted, dst, lay.n_tgt), self.p(f"{pre}_b"))
+        if spec.conv_activation:
+            out = self.act(out)
+        if spec.conv == "gat":
+            last = layer == spec.n_layers - 1
+            if spec.head_merge == "concat" and not last:
+                out = T.reshape(out, (lay.n_tgt, spec.heads[layer] * spec.hidden))
+            else:
+                out = T.mean_axis(out, 1)
+        return out, h_self
+
+    def layer(self, layer, lay: Layer, h):
+        spec = self.spec
+        if spec.relational:
+            outs = []
+            h_self = None
+            for bit, r in zip((1, 2, 4), RELATIONS):
+                sel = np.flatnonzero(lay.rel & bit)
+                o, h_self = self.conv(layer, lay, h, f"l{layer}_{r}", sel)
+                outs.append(o)
+            if spec.relational == "concat":
+                out = T.concat(outs, axis=1)
+            else:
+                scores = [T.add(T.matmul(o, self.p(f"l{layer}_rel_w")), self.p(f"l{layer}_rel_b"))
+                          for o in outs]
+                s = T.concat(scores, axis=1)
+                mx = s.value.max(axis=1, keepdims=True)
+                ex = T.exp(T.add(s, -mx))
+                tot = T.recip(T.matmul(ex, np.ones((len(outs), 1))))
+                beta = T.mul(ex, tot)
+                out = None
+                for i, o in enumerate(outs):
+                    b = T.matmul(beta, np.eye(len(outs))[:, [i]])
+                    term = T.mul(o, b)
+                    out = term if out is None else T.add(out, term)
+        else:
+            out, h_self = self.conv(layer, lay, h, f"l{layer}")
+        if spec.skip_concat:
+            out = T.concat([out, h_self], axis=1)
+            out = T.elu(T.linear(out, self.p(f"l{layer}_map_w"), self.p(f"l{layer}_map_b")))
+            out = self.bn(out, f"l{layer}_map_bn")
+        if layer > 0:
+            prev = h_self
+            if _gated(spec, layer):
+                gate = T.sigmoid(T.linear(out, self.p(f"l{layer}_gate_w"), self.p(f"l{layer}_gate_b")))
+                out = T.add(prev, T.mul(gate, out))
+            elif spec.residual == "sum" and prev.shape == out.shape:
+                out = T.add(prev, out)
+        if layer != spec.n_layers - 1:
+            if "act" in spec.between:
+                out = self.act(out)
+            if "dropout" in spec.between:
+                out = self.dropout(out)
+        return out
+
+    def run(self, batch: Batch):
+        spec = self.spec
+        h = T.Var(batch.x)
+        if spec.label_input:
+            table = self.p("label_emb")
+            if spec.label_input == "capped":
+                norms = np.linalg.norm(table.value, axis=1, keepdims=True)
+                table = T.mul(table, np.where(norms > 1.0, 1.0 / np.maximum(norms, 1e-12), 1.0))
+            h = T.concat([h, T.rows(table, batch.tokens)], axis=1)
+        for layer, lay in enumerate(batch.layers):
+            h = self.layer(layer, lay, h)
+        if spec.final_bn:
+            h = self.bn(h, "final_bn")
+        L = spec.n_layers
+
+        def mlp(x, name):
+            return T.elu(self.bn(T.linear(x, self.p(f"{name}_w"), self.p(f"{name}_b")), f"{name}_bn"))
+        if spec.head == "residual":
+            h = T.add(T.mul(mlp(h, "mlp1"), 0.618 ** L), h)
+            h = T.add(T.mul(mlp(h, "mlp2"), 0.618 ** (L + 1)), h)
+        else:
+            h = mlp(h, "mlp1")
+        return T.linear(h, self.p("proj_w"), self.p("proj_b"))
+
+
+def _head_dot(z, a):
+    """Per node and head, ``sum_k z[n, h, k] * a[h, k]``."""
+    prod = T.mul(z, T.reshape(a, (1,) + a.shape))
+    return T.Var(prod.value.sum(axis=2), (prod,), lambda g: (np.repeat(g[:, :, None], prod.shape[2], 2),))
+
+
+def batch_gradient(spec: ModelSpec, params: dict, batch: Batch, rng):
+    """Loss, correct count, gradients and batch-norm moments of one batch."""
+    fwd = Forward(spec, params, train=True, rng=rng)
+    logits = fwd.run(batch)
+    loss, correct, _ = T.loge_cross_entropy(logits, batch.labels.astype(np.int64), LOGE_EPS)
+    T.backward(loss)
+    grads = {k: (v.grad if v.grad is not None else np.zeros_like(v.value))
+             for k, v in fwd.vars.items() if trainable(k)}
+    return float(loss.value), correct, grads, fwd.moments
+
+
+def batch_logits(spec: ModelSpec, params: dict, batch: Batch) -> np.ndarray:
+    return Forward(spec, params, train=False).run(batch).value

@@ -1,0 +1,219 @@
+"""Reverse-mode differentiation over NumPy arrays, for one mini-batch.
+
+A :class:`Var` records how it was computed; :func:`backward` walks that
+record in reverse and accumulates gradients.  Only the operations the graph
+layers need are defined: affine maps, element-wise activations, row gathers
+and per-target sums (message passing), concatenation and batch moments.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+class Var:
+    __slots__ = ("value", "grad", "parents", "back")
+
+    def __init__(self, value, parents=(), back=None):
+        self.value = np.asarray(value, dtype=np.float64)
+        self.grad = None
+        self.parents = parents
+        self.back = back
+
+    @property
+    def shape(self):
+        return self.value.shape
+
+    def __add__(self, other):
+        return add(self, other)
+
+    def __mul__(self, other):
+        return mul(self, other)
+
+    def __sub__(self, other):
+        return add(self, mul(other, -1.0))
+
+
+def const(x) -> Var:
+    return Var(x)
+
+
+def _as_var(x) -> Var:
+    return x if isinstance(x, Var) else Var(x)
+
+
+def _unbroadcast(g, shape):
+    while g.ndim > len(shape):
+        g = g.sum(axis=0)
+    for i, n in enumerate(shape):
+        if n == 1 and g.shape[i] != 1:
+            g = g.sum(axis=i, keepdims=True)
+    return g
+
+
+def add(a, b) -> Var:
+    a, b = _as_var(a), _as_var(b)
+    return Var(a.value + b.value, (a, b),
+               lambda g: (_unbroadcast(g, a.shape), _unbroadcast(g, b.shape)))
+
+
+def mul(a, b) -> Var:
+    a, b = _as_var(a), _as_var(b)
+    return Var(a.value * b.value, (a, b),
+               lambda g: (_unbroadcast(g * b.value, a.shape), _unbroadcast(g * a.value, b.shape)))
+
+
+def matmul(a, w) -> Var:
+    a, w = _as_var(a), _as_var(w)
+    return Var(a.value @ w.value, (a, w), lambda g: (g @ w.value.T, a.value.T @ g))
+
+
+def linear(x, w, b=None) -> Var:
+    out = matmul(x, w)
+    return add(out, b) if b is not None else out
+
+
+def relu(x) -> Var:
+    m = x.value > 0
+    return Var(x.value * m, (x,), lambda g: (g * m,))
+
+
+def elu(x) -> Var:
+    pos = x.value > 0
+    ex = np.expm1(np.minimum(x.value, 0))
+    return Var(np.where(pos, x.value, ex), (x,), lambda g: (g * np.where(pos, 1.0, ex + 1.0),))
+
+
+def leaky_relu(x, slope=0.2) -> Var:
+    pos = x.value > 0
+    return Var(np.where(pos, x.value, slope * x.value), (x,),
+               lambda g: (g * np.where(pos, 1.0, slope),))
+
+
+def sigmoid(x) -> Var:
+    s = 1.0 / (1.0 + np.exp(-np.clip(x.value, -60, 60)))
+    return Var(s, (x,), lambda g: (g * s * (1 - s),))
+
+
+def exp(x) -> Var:
+    e = np.exp(x.value)
+    return Var(e, (x,), lambda g: (g * e,))
+
+
+def rows(x, idx) -> Var:
+    """Gather rows ``x[idx]``."""
+    idx = np.asarray(idx, dtype=np.int64)
+    n = x.shape[0]
+
+    def back(g):
+        out = np.zeros((n,) + g.shape[1:])
+        np.add.at(out, idx, g)
+        return (out,)
+    return Var(x.value[idx], (x,), back)
+
+
+def segment_sum(x, seg, n) -> Var:
+    """Sum rows of ``x`` into ``n`` segments by ``seg``."""
+    seg = np.asarray(seg, dtype=np.int64)
+    out = np.zeros((n,) + x.shape[1:])
+    np.add.at(out, seg, x.value)
+    return Var(out, (x,), lambda g: (g[seg],))
+
+
+def concat(parts, axis=1) -> Var:
+    parts = [_as_var(p) for p in parts]
+    sizes = np.cumsum([p.shape[axis] for p in parts])[:-1]
+
+    def back(g):
+        return tuple(np.split(g, sizes, axis=axis))
+    return Var(np.concatenate([p.value for p in parts], axis=axis), tuple(parts), back)
+
+
+def reshape(x, shape) -> Var:
+    old = x.shape
+    return Var(x.value.reshape(shape), (x,), lambda g: (g.reshape(old),))
+
+
+def mean_axis(x, axis) -> Var:
+    n = x.shape[axis]
+    shape = x.shape
+
+    def back(g):
+        return (np.broadcast_to(np.expand_dims(g, axis), shape) / n,)
+    return Var(x.value.mean(axis=axis), (x,), back)
+
+
+def batch_norm_train(x, gamma, beta, eps=1e-5):
+    """Normalize rows with the batch mean and population variance.  Returns
+    the output and the (mean, unbiased variance) for running statistics."""
+    v = x.value
+    n = v.shape[0]
+    mu = v.mean(axis=0)
+    var = v.var(axis=0)
+    inv = 1.0 / np.sqrt(var + eps)
+    xhat = (v - mu) * inv
+    out = xhat * gamma.value + beta.value
+
+    def back(g):
+        dg = (g * xhat).sum(axis=0)
+        db = g.sum(axis=0)
+        dxhat = g * gamma.value
+        dx = inv / n * (n * dxhat - dxhat.sum(axis=0) - xhat * (dxhat * xhat).sum(axis=0))
+        return dx, dg, db
+    unbiased = var * n / (n - 1) if n > 1 else None
+    return Var(out, (x, gamma, beta), back), (mu, unbiased)
+
+
+def batch_norm_eval(x, gamma, beta, mean, var, eps=1e-5) -> Var:
+    """Normalize with stored running statistics (scoring mode)."""
+    scale = gamma.value / np.sqrt(var + eps)
+    return add(mul(x, scale), beta.value - mean * scale)
+
+
+def loge_cross_entropy(logits, labels, eps):
+    """Mean of ``ln(eps + CE) - ln(eps)`` and the number of correct arg-maxes."""
+    z = logits.value
+    m = z.max(axis=1, keepdims=True)
+    ez = np.exp(z - m)
+    s = ez.sum(axis=1, keepdims=True)
+    p = ez / s
+    n = z.shape[0]
+    ce = (np.log(s[:, 0]) + m[:, 0]) - z[np.arange(n), labels]
+    loss = np.log1p(ce / eps)
+
+    def back(g):
+        d = p.copy()
+        d[np.arange(n), labels] -= 1.0
+        return (g * d * (1.0 / (eps + ce))[:, None] / n,)
+    correct = int((z.argmax(axis=1) == labels).sum())
+    return Var(loss.mean(), (logits,), back), correct, ce
+
+
+def backward(root: Var) -> None:
+    order, seen = [], set()
+    stack = [(root, False)]
+    while stack:
+        node, done = stack.pop()
+        if done:
+            order.append(node)
+            continue
+        if id(node) in seen:
+            continue
+        seen.add(id(node))
+        stack.append((node, True))
+        for p in node.parents:
+            if id(p) not in seen:
+                stack.append((p, False))
+    root.grad = np.ones_like(root.value)
+    for node in reversed(order):
+        if node.back is None or node.grad is None:
+            continue
+        for p, g in zip(node.parents, node.back(node.grad)):
+            if g is None:
+                continue
+            p.grad = g if p.grad is None else p.grad + g
+
+
+def recip(x) -> Var:
+    r = 1.0 / x.value
+    return Var(r, (x,), lambda g: (-g * r * r,))

@@ -1,0 +1,54 @@
+"""Finite-difference checks of every model kind's gradients on a small batch."""
+
+from dataclasses import replace
+
+import numpy as np
+import pytest
+
+from sparknode.gnn import models as MD
+from sparknode.gnn import tensor as T
+
+
+def small_batch(rng, n_feats, relational=False):
+    # a made-up two-layer batch: 3 seeds, 7 input nodes
+    node_ids = np.arange(10, 17)
+    is_seed = np.array([1, 1, 1, 0, 0, 0, 0], dtype=bool)
+    e = [(1, 10, 13), (1, 10, 10), (1, 11, 14), (1, 11, 11), (1, 12, 12), (1, 12, 13),
+         (0, 10, 15), (0, 10, 10), (0, 11, 16), (0, 12, 10), (0, 13, 14), (0, 13, 13), (0, 14, 15),
+         (0, 14, 14), (0, 12, 12)]
+    layer, dst, src = (np.array(c) for c in zip(*e))
+    rel = rng.integers(1, 8, size=len(e)) if relational else None
+    x = rng.normal(size=(7, n_feats))
+    tokens = rng.integers(0, 24, size=7)
+    labels = np.array([0, 5, 22, -1, -1, -1, -1])
+    return MD.build_batch(node_ids, x, tokens, is_seed, labels, layer, dst, src, 2, rel)
+
+
+@pytest.mark.parametrize("kind", sorted(MD.SPECS))
+def test_gradients_match_finite_differences(kind):
+    rng = np.random.default_rng(1)
+    spec = replace(MD.SPECS[kind], hidden=4, in_feats=5, dropout=0.0, heads=(2, 2)
+                   if MD.SPECS[kind].heads != (1, 1) else (1, 1))
+    params = MD.init_params(spec, seed=3)
+    batch = small_batch(rng, 5, relational=spec.relational is not None)
+
+    def loss_of(p):
+        fwd = MD.Forward(spec, p, train=True, rng=np.random.default_rng(0))
+        out = fwd.run(batch)
+        return T.loge_cross_entropy(out, batch.labels.astype(np.int64), MD.LOGE_EPS)[0].value
+
+    _, _, grads, _ = MD.batch_gradient(spec, params, batch, np.random.default_rng(0))
+    checked = 0
+    for name, g in grads.items():
+        flat = params[name].reshape(-1)
+        for i in rng.choice(flat.size, size=min(3, flat.size), replace=False):
+            old = flat[i]
+            flat[i] = old + 1e-6
+            up = loss_of(params)
+            flat[i] = old - 1e-6
+            down = loss_of(params)
+            flat[i] = old
+            num = (up - down) / 2e-6
+            assert abs(num - g.reshape(-1)[i]) <= 1e-4 * max(1.0, abs(num)), (name, i, num, g.reshape(-1)[i])
+            checked += 1
+    assert checked > 10
