@@ -1,0 +1,367 @@
+"""Data-parallel mini-batch training and sampled scoring on Spark.
+
+Per chunk of epochs, Spark shuffles the seeds, cuts batches, samples every
+batch's blocks, gathers the inputs (features, label tokens with the batch's
+own seeds hidden, optional label noise) and checkpoints them partitioned by
+batch.  Each optimizer step is one job: the step's batches are cogrouped
+(nodes with their block rows), every task runs its batch's forward and
+backward pass against the broadcast weights and returns a gradient; the
+driver averages the few gradients of the step, applies Adam and updates the
+batch-norm running statistics.  Only weights, gradients and scalar metrics
+ever reach the driver.
+"""
+
+from __future__ import annotations
+
+import json
+import logging
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as TY
+
+from sparknode.functions.hashing import h32, uniform
+from sparknode.functions.ranking import hash_rank
+from sparknode.gnn import models as MD
+from sparknode.operators import sampling as SA
+from sparknode.session import checkpoint_dir
+
+log = logging.getLogger("sparknode.train")
+BATCH_SPAN = 1 << 20  # batch keys: epoch * BATCH_SPAN + batch index
+
+
+@dataclass
+class TrainConfig:
+    epochs: int = 50
+    fanouts: tuple = (15, 25)
+    batch_size: int = 1024
+    lr: float = 1e-3
+    weight_decay: float = 1e-4
+    patience: int = 10
+    val_from: int = 10
+    need_val: bool = True
+    label_noise: bool = False
+    noise_rate: float = 0.15
+    parallel_batches: int = 1
+    epochs_per_chunk: int = 10
+    seed: int = 367
+    score_fanouts: tuple | None = None
+    score_batch_size: int | None = None
+
+    def scoring(self, n_layers: int):
+        """Scoring fanouts and batch size: [50, 50] in 600s for two layers,
+        [40, 40, 10] in 200s otherwise, unless given."""
+        if self.score_fanouts is not None:
+            fan = tuple(self.score_fanouts)
+        else:
+            fan = (50, 50) if n_layers == 2 else (40, 40, 10)
+        if len(fan) != n_layers:
+            raise ValueError("one scoring fanout per layer is required")
+        size = self.score_batch_size or (600 if n_layers == 2 else 200)
+        return fan, size
+
+
+@dataclass
+class GraphData:
+    """Inputs of training: ``features (node_id, features)``, ``labels
+    (node_id, label_valid, split)``, ``prepared (src, dst, copy[, rel])``,
+    all restricted to papers that have features."""
+    features: DataFrame
+    labels: DataFrame
+    prepared: DataFrame
+
+
+@dataclass
+class FitResult:
+    params: dict
+    best_epoch: int | None
+    best_accuracy: float | None
+    stop_epoch: int | None
+    history: list = field(default_factory=list)
+
+
+# ---------------------------------------------------------------- batches
+
+def _epoch_batches(seeds: DataFrame, epochs: list[int], cfg: TrainConfig) -> DataFrame:
+    """Seeds shuffled per epoch by a keyed hash and cut into batches; the
+    batch key ``gid`` encodes the epoch and the batch index."""
+    e = seeds.withColumn("epoch", F.explode(F.array(*[F.lit(x) for x in epochs])))
+    keyed = e.withColumn("_h", h32(cfg.seed, "shuffle", F.col("epoch"), F.col("node_id")))
+    ranked = hash_rank(keyed, ["epoch"], "_h", ["node_id"], few_keys=True)
+    return ranked.select(
+        "node_id", "label", "epoch",
+        (F.col("epoch").cast("long") * BATCH_SPAN
+         + (F.col("rank0") / F.lit(cfg.batch_size)).cast("long")).alias("batch_id"))
+
+
+def _fixed_batches(targets: DataFrame, batch_size: int, tag: str, seed: int) -> DataFrame:
+    keyed = targets.withColumn("_h", h32(seed, tag, F.col("node_id")))
+    ranked = hash_rank(keyed, [], "_h", ["node_id"])
+    return ranked.select("node_id", "label",
+                         (F.col("rank0") / F.lit(batch_size)).cast("long").alias("batch_id"))
+
+
+def gather(data: GraphData, batches: DataFrame, fanouts, visible: DataFrame, tag: str,
+           cfg: TrainConfig, noise_epoch: bool = False, relational: bool = False):
+    """Sample blocks for every batch and attach features and label tokens.
+
+    ``visible`` lists (node_id, label) whose labels may be shown; a batch's own
+    seeds are always hidden.  Returns checkpointed (nodes, edges) tables
+    partitioned by ``batch_id``.
+    """
+    spark = batches.sparkSession
+    checkpoint_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = SA.sample_blocks(data.prepared, batches.select("batch_id", "node_id"), list(fanouts),
+                              seed=cfg.seed, tag=tag)
+    inputs = SA.block_inputs(blocks, batches)
+    seed_info = batches.select("batch_id", "node_id", F.lit(True).alias("is_seed"),
+                               F.col("label").alias("seed_label"))
+    vis = visible.select("node_id", F.col("label").alias("_vis"))
+    nodes = (inputs.join(seed_info, ["batch_id", "node_id"], "left")
+             .join(vis, "node_id", "left")
+             .join(data.features, "node_id"))
+    is_seed = F.coalesce(F.col("is_seed"), F.lit(False))
+    token = F.when(~is_seed & F.col("_vis").isNotNull(), F.col("_vis") + 1).otherwise(F.lit(0))
+    nodes = nodes.select("batch_id", "node_id", "features", is_seed.alias("is_seed"),
+                         F.coalesce(F.col("seed_label"), F.lit(-1)).alias("label"),
+                         token.cast("int").alias("token"))
+    if noise_epoch:
+        epoch = (F.col("batch_id") / F.lit(BATCH_SPAN)).cast("long")
+        u = uniform(cfg.seed, "noise", epoch, F.col("node_id"))
+        draw = F.lit(1) + F.pmod(h32(cfg.seed, "noisy", epoch, F.col("node_id")), F.lit(23))
+        nodes = nodes.withColumn("token", F.when(u < cfg.noise_rate, draw).otherwise(F.col("token"))
+                                 .cast("int"))
+    cols = ["batch_id", "layer", "dst", "src"] + (["rel"] if relational else [])
+    if relational:
+        blocks = blocks.join(data.prepared.select("src", "dst", "copy", "rel"), ["src", "dst", "copy"])
+    edges = blocks.select(*cols)
+    nodes = nodes.repartition(n, "batch_id").checkpoint(eager=True)
+    edges = edges.repartition(n, "batch_id").checkpoint(eager=True)
+    return nodes, edges
+
+
+# ---------------------------------------------------------------- tasks
+
+STEP_SCHEMA = TY.StructType([
+    TY.StructField("batch_id", TY.LongType()),
+    TY.StructField("n", TY.LongType()),
+    TY.StructField("loss", TY.DoubleType()),
+    TY.StructField("correct", TY.LongType()),
+    TY.StructField("grad", TY.ArrayType(TY.DoubleType())),
+    TY.StructField("moments", TY.ArrayType(TY.DoubleType())),
+])
+
+SCORE_SCHEMA = TY.StructType([
+    TY.StructField("node_id", TY.LongType()),
+    TY.StructField("logits", TY.ArrayType(TY.DoubleType())),
+])
+
+
+def _batch_from(nodes: pd.DataFrame, edges: pd.DataFrame, spec: MD.ModelSpec) -> MD.Batch:
+    x = np.stack(nodes["features"].to_numpy()) if len(nodes) else np.zeros((0, spec.in_feats))
+    return MD.build_batch(nodes["node_id"].to_numpy(), x, nodes["token"].to_numpy(),
+                          nodes["is_seed"].to_numpy(), nodes["label"].to_numpy(),
+                          edges["layer"].to_numpy(), edges["dst"].to_numpy(), edges["src"].to_numpy(),
+                          spec.n_layers, edges["rel"].to_numpy() if "rel" in edges else None)
+
+
+def _bn_names(params):
+    return sorted(k[:-3] for k in params if k.endswith("_rm"))
+
+
+def _step_fn(spec: MD.ModelSpec, bc, seed: int):
+    def run(key, nodes: pd.DataFrame, edges: pd.DataFrame):
+        params = bc.value
+        batch_id = int(key[0])
+        batch = _batch_from(nodes, edges, spec)
+        rng = np.random.default_rng([seed, batch_id])
+        loss, correct, grads, moments = MD.batch_gradient(spec, params, batch, rng)
+        flat = np.concatenate([grads[k].reshape(-1) for k in sorted(grads)])
+        mom = []
+        for name in _bn_names(params):
+            width = params[f"{name}_rm"].size
+            mu, var = moments.get(name, (None, None))
+            mom.append(mu if mu is not None else np.full(width, np.nan))
+            mom.append(var if var is not None else np.full(width, np.nan))
+        mom_flat = np.concatenate(mom) if mom else np.zeros(0)
+        return pd.DataFrame({"batch_id": [batch_id], "n": [len(batch.seeds)], "loss": [loss],
+                            "correct": [correct], "grad": [flat.tolist()], "moments": [mom_flat.tolist()]})
+    return run
+
+
+def _score_fn(spec: MD.ModelSpec, bc):
+    def run(key, nodes: pd.DataFrame, edges: pd.DataFrame):
+        batch = _batch_from(nodes, edges, spec)
+        logits = MD.batch_logits(spec, bc.value, batch)
+        return pd.DataFrame({"node_id": batch.seeds.astype(np.int64), "logits": list(logits)})
+    return run
+
+
+# ---------------------------------------------------------------- driver
+
+class Adam:
+    """Adam with L2 weight decay added to the gradient."""
+
+    def __init__(self, params, lr, weight_decay, betas=(0.9, 0.999), eps=1e-8):
+        self.lr, self.wd, self.b1, self.b2, self.eps = lr, weight_decay, betas[0], betas[1], eps
+        self.m = {k: np.zeros_like(v) for k, v in params.items() if MD.trainable(k)}
+        self.v = {k: np.zeros_like(v) for k, v in params.items() if MD.trainable(k)}
+        self.t = 0
+
+    def step(self, params, grads):
+        self.t += 1
+        for k, g in grads.items():
+            g = g + self.wd * params[k]
+            self.m[k] = self.b1 * self.m[k] + (1 - self.b1) * g
+            self.v[k] = self.b2 * self.v[k] + (1 - self.b2) * g * g
+            mh = self.m[k] / (1 - self.b1 ** self.t)
+            vh = self.v[k] / (1 - self.b2 ** self.t)
+            params[k] = params[k] - self.lr * mh / (np.sqrt(vh) + self.eps)
+
+
+def _unflatten(params, flat):
+    out, i = {}, 0
+    for k in sorted(k for k in params if MD.trainable(k)):
+        size = params[k].size
+        out[k] = np.asarray(flat[i:i + size]).reshape(params[k].shape)
+        i += size
+    return out
+
+
+def _apply_moments(params, moments, momentum=0.1):
+    i = 0
+    for name in _bn_names(params):
+        width = params[f"{name}_rm"].size
+        mu, var = np.asarray(moments[i:i + width]), np.asarray(moments[i + width:i + 2 * width])
+        i += 2 * width
+        if not np.isnan(mu).any():
+            params[f"{name}_rm"] = (1 - momentum) * params[f"{name}_rm"] + momentum * mu
+        if not np.isnan(var).any():
+            params[f"{name}_rv"] = (1 - momentum) * params[f"{name}_rv"] + momentum * var
+
+
+def _cogroup(nodes, edges, fn, schema):
+    return nodes.groupBy("batch_id").cogroup(edges.groupBy("batch_id")).applyInPandas(fn, schema)
+
+
+def score(spark: SparkSession, data: GraphData, spec: MD.ModelSpec, params: dict,
+          targets: DataFrame, visible: DataFrame, fanouts, batch_size: int, cfg: TrainConfig,
+          tag: str = "score") -> DataFrame:
+    """Logits of ``targets`` from sampled blocks (``None`` fanouts keep all rows)."""
+    batches = _fixed_batches(targets.select("node_id", F.lit(-1).alias("label")), batch_size, tag, cfg.seed)
+    nodes, edges = gather(data, batches, fanouts, visible, tag, cfg,
+                          relational=spec.relational is not None)
+    bc = spark.sparkContext.broadcast(params)
+    return _cogroup(nodes, edges, _score_fn(spec, bc), SCORE_SCHEMA)
+
+
+def _evaluate(spark, spec, params, val_nodes, val_edges):
+    bc = spark.sparkContext.broadcast(params)
+    scores = _cogroup(val_nodes, val_edges, _score_fn(spec, bc), SCORE_SCHEMA)
+    labels = val_nodes.filter("is_seed").select("node_id", "label")
+    j = scores.join(labels, "node_id")
+    pred = F.array_position(F.col("logits"), F.array_max("logits")) - 1
+    row = j.agg(F.count(F.lit(1)).alias("n"), F.sum((pred == F.col("label")).cast("long")).alias("c")).first()
+    bc.destroy()
+    return (row["c"] or 0) / row["n"] if row["n"] else float("nan")
+
+
+def fit(spark: SparkSession, data: GraphData, spec: MD.ModelSpec, cfg: TrainConfig,
+        init: dict | None = None, best_so_far: float | None = None) -> FitResult:
+    """Train ``spec`` on the train papers (train and val when ``need_val`` is
+    off), validating from epoch ``val_from`` and restoring the best weights."""
+    if len(cfg.fanouts) != spec.n_layers:
+        raise ValueError("one fanout per layer is required")
+    params = {k: v.copy() for k, v in (init or MD.init_params(spec, cfg.seed)).items()}
+    opt = Adam(params, cfg.lr, cfg.weight_decay)
+    lab = data.labels.filter(F.col("label_valid").isNotNull())
+    train_splits = ["train"] if cfg.need_val else ["train", "val"]
+    seeds = lab.filter(F.col("split").isin(*train_splits)).select(
+        "node_id", F.col("label_valid").alias("label"))
+    visible_train = seeds
+    val_nodes = val_edges = None
+    if cfg.need_val:
+        val_t = lab.filter(F.col("split") == "val").select("node_id", F.col("label_valid").alias("label"))
+        vb = _fixed_batches(val_t, cfg.batch_size, "valbatch", cfg.seed)
+        val_nodes, val_edges = gather(data, vb, cfg.fanouts, seeds, "val", cfg,
+                                      relational=spec.relational is not None)
+    best = best_so_far
+    best_params = {k: v.copy() for k, v in params.items()}
+    best_epoch = stop_epoch = None
+    counter = 0
+    history = []
+    epoch = 0
+    while epoch < cfg.epochs and stop_epoch is None:
+        chunk = list(range(epoch, min(cfg.epochs, epoch + cfg.epochs_per_chunk)))
+        batches = _epoch_batches(seeds, chunk, cfg)
+        nodes, edges = gather(data, batches, cfg.fanouts, visible_train, "blk", cfg,
+                              noise_epoch=cfg.label_noise, relational=spec.relational is not None)
+        ids = sorted(r["batch_id"] for r in batches.select("batch_id").distinct().collect())
+        for e in chunk:
+            mine = [b for b in ids if b // BATCH_SPAN == e]
+            losses, correct, total = [], 0, 0
+            for s in range(0, len(mine), cfg.parallel_batches):
+                step_ids = mine[s:s + cfg.parallel_batches]
+                bc = spark.sparkContext.broadcast(params)
+                fn = _step_fn(spec, bc, cfg.seed)
+                rows = _cogroup(nodes.filter(F.col("batch_id").isin(step_ids)),
+                                edges.filter(F.col("batch_id").isin(step_ids)), fn, STEP_SCHEMA).collect()
+                bc.destroy()
+                rows = sorted(rows, key=lambda r: r["batch_id"])
+                n_tot = sum(r["n"] for r in rows)
+                g = sum(np.asarray(r["grad"]) * r["n"] for r in rows) / max(n_tot, 1)
+                opt.step(params, _unflatten(params, g))
+                for r in rows:
+                    _apply_moments(params, r["moments"])
+                    losses.append(r["loss"])
+                correct += sum(r["correct"] for r in rows)
+                total += n_tot
+            record = {"epoch": e, "train_loss": float(np.mean(losses)) if losses else math.nan,
+                      "train_accuracy": correct / total if total else math.nan}
+            if cfg.need_val and e >= cfg.val_from:
+                acc = _evaluate(spark, spec, params, val_nodes, val_edges)
+                record["val_accuracy"] = acc
+                if best is None or (not math.isnan(acc) and acc >= best):
+                    best, best_epoch, counter = acc, e, 0
+                    best_params = {k: v.copy() for k, v in params.items()}
+                else:
+                    counter += 1
+                    if counter >= cfg.patience:
+                        stop_epoch = e
+            history.append(record)
+            log.info("epoch %s: %s", e, record)
+            if stop_epoch is not None:
+                break
+        epoch = chunk[-1] + 1
+    if not cfg.need_val or best_epoch is None:
+        best_params = params
+    return FitResult(best_params, best_epoch, best, stop_epoch, history)
+
+
+# ---------------------------------------------------------------- model files
+
+def save_model(spark: SparkSession, spec: MD.ModelSpec, params: dict, path: str,
+               meta: dict | None = None) -> None:
+    """Weights as a Parquet table ``(name, shape, values)`` plus the spec."""
+    rows = [(k, list(v.shape), v.reshape(-1).astype(float).tolist()) for k, v in sorted(params.items())]
+    df = spark.createDataFrame(rows, "name string, shape array<int>, values array<double>")
+    df.coalesce(1).write.mode("overwrite").parquet(path + "/params")
+    info = {"spec": spec.to_dict(), **(meta or {})}
+    spark.createDataFrame([(json.dumps(info),)], "info string").coalesce(1) \
+        .write.mode("overwrite").text(path + "/spec")
+
+
+def load_model(spark: SparkSession, path: str) -> tuple[MD.ModelSpec, dict, dict]:
+    info = json.loads(spark.read.text(path + "/spec").first()[0])
+    spec_d = info.pop("spec")
+    spec_d["heads"] = tuple(spec_d["heads"])
+    spec_d["between"] = tuple(spec_d["between"])
+    spec = MD.ModelSpec(**spec_d)
+    params = {r["name"]: np.asarray(r["values"]).reshape(r["shape"])
+              for r in spark.read.parquet(path + "/params").collect()}
+    return spec, params, info

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from functools import cached_property
 
@@ -65,8 +66,9 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
 
 
 def report(spark: SparkSession, path: str, name: str, **counts) -> dict:
-    """Log a job's counts and store them as a one-row JSON table."""
-    clean = dict(counts)
-    log.info("%s: %s", name, clean)
-    spark.createDataFrame([clean]).coalesce(1).write.mode("overwrite").json(f"{path}/_report_{name}")
-    return clean
+    """Log a job's counts and store them as a one-line JSON text table."""
+    log.info("%s: %s", name, counts)
+    text = json.dumps(counts, default=str, sort_keys=True)
+    spark.createDataFrame([(text,)], "report string").coalesce(1).write.mode("overwrite") \
+        .text(f"{path}/_report_{name}")
+    return counts
