@@ -1,0 +1,130 @@
+"""Whole-graph scoring, layer by layer.
+
+Each node's state is computed once per layer instead of once for every batch
+it appears in.  A layer is three steps: a node-wise projection of the states
+into messages (NumPy in ``mapInPandas``), a per-target sum of messages over
+the graph's rows (a Spark join and partial aggregation, with attention
+normalized by a per-target max and sum), and a node-wise update that applies
+the rest of the layer.  States are checkpointed between layers.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sparknode.functions.vectors import gather_dims, leaky_relu, sum_dims
+from sparknode.gnn import models as MD
+from sparknode.gnn import tensor as T
+from sparknode.operators.layers import graph_degrees
+from sparknode.session import checkpoint_dir
+
+H_SCHEMA = "node_id long, h array<double>"
+
+
+def _stack(col) -> np.ndarray:
+    return np.stack(col.to_numpy()) if len(col) else np.zeros((0, 0))
+
+
+def score_full_graph(spark: SparkSession, prepared: DataFrame, features: DataFrame,
+                     spec: MD.ModelSpec, params: dict, visible: DataFrame) -> DataFrame:
+    """Logits of every node with features; ``visible (node_id, label)`` are
+    the labels shown as input tokens."""
+    if spec.relational:
+        raise ValueError("multi-relation models are scored on sampled blocks")
+    checkpoint_dir(spark)
+    bc = spark.sparkContext.broadcast(params)
+    tok = features.join(visible.select("node_id", F.col("label").alias("_l")), "node_id", "left") \
+        .select("node_id", "features", (F.coalesce(F.col("_l") + 1, F.lit(0))).cast("int").alias("token"))
+
+    def inputs(it):
+        for pdf in it:
+            f = MD.Forward(spec, bc.value, train=False)
+            h = f.inputs(_stack(pdf["features"]), pdf["token"].to_numpy()).value if len(pdf) else []
+            yield pd.DataFrame({"node_id": pdf["node_id"], "h": list(h)})
+
+    h = tok.mapInPandas(inputs, H_SCHEMA).checkpoint(eager=True)
+    edges = prepared.select("src", "dst")
+    deg = graph_degrees(edges)
+    for layer in range(spec.n_layers):
+        h = _layer(spec, bc, layer, h, edges, deg).checkpoint(eager=True)
+
+    def head(it):
+        for pdf in it:
+            f = MD.Forward(spec, bc.value, train=False)
+            z = f.head(T.Var(_stack(pdf["h"]))).value if len(pdf) else []
+            yield pd.DataFrame({"node_id": pdf["node_id"], "logits": list(z)})
+
+    return h.mapInPandas(head, "node_id long, logits array<double>")
+
+
+def _layer(spec, bc, layer, h, edges, deg) -> DataFrame:
+    H = spec.hidden
+    heads = spec.heads[layer] if spec.conv == "gat" else 1
+    pre = f"l{layer}"
+
+    def messages(it):
+        for pdf in it:
+            p = bc.value
+            x = _stack(pdf["h"])
+            if spec.conv == "sage":
+                m = x @ p[f"{pre}_w_nb"] if len(pdf) else []
+                yield pd.DataFrame({"node_id": pdf["node_id"], "m": list(m)})
+            elif spec.conv == "gcn":
+                scale = 1.0 / np.sqrt(np.maximum(pdf["out_n"].to_numpy(), 1.0))
+                m = (x @ p[f"{pre}_w"]) * scale[:, None] if len(pdf) else []
+                yield pd.DataFrame({"node_id": pdf["node_id"], "m": list(m)})
+            else:
+                z = (x @ p[f"{pre}_w"]).reshape(len(pdf), heads, H) if len(pdf) else np.zeros((0, heads, H))
+                el = (z * p[f"{pre}_al"][None]).sum(-1)
+                er = (z * p[f"{pre}_ar"][None]).sum(-1)
+                yield pd.DataFrame({"node_id": pdf["node_id"], "m": list(z.reshape(len(pdf), -1)),
+                                    "el": list(el), "er": list(er)})
+
+    hd = h.join(deg, "node_id", "left").fillna(0, ["in_n", "out_n"])
+    schema = "node_id long, m array<double>" + (", el array<double>, er array<double>"
+                                                 if spec.conv == "gat" else "")
+    msgs = hd.mapInPandas(messages, schema)
+    width = heads * H
+    src_side = msgs.select(F.col("node_id").alias("src"), "m", *(["el"] if spec.conv == "gat" else []))
+    rows = edges.join(src_side, "src")
+    if spec.conv == "gat":
+        rows = rows.join(msgs.select(F.col("node_id").alias("dst"), "er"), "dst")
+        rows = rows.withColumn("e", F.zip_with("el", "er", lambda a, b: leaky_relu(a + b, 0.2)))
+        mx = rows.groupBy("dst").agg(*[F.max(F.col("e")[k]).alias(f"_mx{k}") for k in range(heads)])
+        rows = rows.join(mx, "dst").withColumn(
+            "w", F.array(*[F.exp(F.col("e")[k] - F.col(f"_mx{k}")) for k in range(heads)]))
+        rows = rows.withColumn("m", F.transform("m", lambda x, i: x * F.col("w")[(i / F.lit(H)).cast("int")]))
+        agg = rows.groupBy("dst").agg(*sum_dims("m", width),
+                                      *[F.sum(F.col("w")[k]).alias(f"_w{k}") for k in range(heads)])
+        agg = agg.select(F.col("dst").alias("node_id"), gather_dims(width).alias("s"),
+                         F.array(*[F.col(f"_w{k}") for k in range(heads)]).alias("wsum"))
+    else:
+        agg = rows.groupBy("dst").agg(*sum_dims("m", width), F.count(F.lit(1)).alias("n"))
+        agg = agg.select(F.col("dst").alias("node_id"), gather_dims(width).alias("s"), "n")
+    joined = hd.join(agg, "node_id", "left")
+
+    def update(it):
+        for pdf in it:
+            if not len(pdf):
+                yield pd.DataFrame({"node_id": pdf["node_id"], "h": []})
+                continue
+            p = bc.value
+            f = MD.Forward(spec, p, train=False)
+            x = _stack(pdf["h"])
+            s = np.stack([v if v is not None else np.zeros(width) for v in pdf["s"]])
+            if spec.conv == "sage":
+                n = pdf["n"].fillna(0).to_numpy()
+                mean = s / np.maximum(n, 1.0)[:, None]
+                out = x @ p[f"{pre}_w_self"] + mean + p[f"{pre}_b"]
+            elif spec.conv == "gcn":
+                out = s / np.sqrt(np.maximum(pdf["in_n"].to_numpy(), 1.0))[:, None] + p[f"{pre}_b"]
+            else:
+                w = np.stack([v if v is not None else np.ones(heads) for v in pdf["wsum"]])
+                out = s.reshape(len(pdf), heads, H) / np.maximum(w, 1e-300)[:, :, None] + p[f"{pre}_b"][None]
+            res = f.post_layer(layer, f.finish_conv(layer, T.Var(out)), T.Var(x)).value
+            yield pd.DataFrame({"node_id": pdf["node_id"], "h": list(res)})
+
+    return joined.mapInPandas(update, H_SCHEMA)

@@ -271,15 +271,20 @@ class Forward:
             alpha = T.mul(ex, T.rows(T.recip(safe), dst))
             weighted = T.mul(T.rows(z, src), T.reshape(alpha, (len(src), heads, 1)))
             out = T.add(T.segment_sum(weighted, dst, lay.n_tgt), self.p(f"{pre}_b"))
+        return self.finish_conv(layer, out), h_self
+
+    def finish_conv(self, layer, out):
+        """Activation and head merge after a convolution's sum and bias."""
+        spec = self.spec
         if spec.conv_activation:
             out = self.act(out)
         if spec.conv == "gat":
             last = layer == spec.n_layers - 1
             if spec.head_merge == "concat" and not last:
-                out = T.reshape(out, (lay.n_tgt, spec.heads[layer] * spec.hidden))
+                out = T.reshape(out, (out.shape[0], spec.heads[layer] * spec.hidden))
             else:
                 out = T.mean_axis(out, 1)
-        return out, h_self
+        return out
 
     def layer(self, layer, lay: Layer, h):
         spec = self.spec
@@ -307,6 +312,11 @@ class Forward:
                     out = term if out is None else T.add(out, term)
         else:
             out, h_self = self.conv(layer, lay, h, f"l{layer}")
+        return self.post_layer(layer, out, h_self)
+
+    def post_layer(self, layer, out, h_self):
+        """Skip concatenation, residual and between-layer steps of a layer."""
+        spec = self.spec
         if spec.skip_concat:
             out = T.concat([out, h_self], axis=1)
             out = T.elu(T.linear(out, self.p(f"l{layer}_map_w"), self.p(f"l{layer}_map_b")))
@@ -325,17 +335,26 @@ class Forward:
                 out = self.dropout(out)
         return out
 
-    def run(self, batch: Batch):
+    def inputs(self, x, tokens):
+        """Features with the label embedding of each token appended."""
         spec = self.spec
-        h = T.Var(batch.x)
+        h = T.Var(x)
         if spec.label_input:
             table = self.p("label_emb")
             if spec.label_input == "capped":
                 norms = np.linalg.norm(table.value, axis=1, keepdims=True)
                 table = T.mul(table, np.where(norms > 1.0, 1.0 / np.maximum(norms, 1e-12), 1.0))
-            h = T.concat([h, T.rows(table, batch.tokens)], axis=1)
+            h = T.concat([h, T.rows(table, tokens)], axis=1)
+        return h
+
+    def run(self, batch: Batch):
+        h = self.inputs(batch.x, batch.tokens)
         for layer, lay in enumerate(batch.layers):
             h = self.layer(layer, lay, h)
+        return self.head(h)
+
+    def head(self, h):
+        spec = self.spec
         if spec.final_bn:
             h = self.bn(h, "final_bn")
         L = spec.n_layers

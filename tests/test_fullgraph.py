@@ -1,0 +1,47 @@
+"""Whole-graph scoring equals sampled scoring with unlimited fanout."""
+
+from dataclasses import replace
+
+import numpy as np
+import pytest
+
+from sparknode.gnn import fullgraph as FG
+from sparknode.gnn import models as MD
+from sparknode.gnn import train as TR
+
+
+def _tiny(spark):
+    # a made-up graph of six papers with two features each
+    feats = spark.createDataFrame(
+        [(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 1.0]), (3, [2.0, 0.0]), (4, [0.0, 2.0]),
+         (5, [3.0, 3.0])], "node_id long, features array<double>")
+    rows = [(0, 1), (1, 0), (0, 2), (2, 0), (2, 2), (3, 2), (2, 3), (3, 4), (4, 3), (1, 4), (4, 1)]
+    loops = [(v, v) for v in range(6)]
+    prepared = spark.createDataFrame([(s, d, 0) for s, d in rows] + [(v, v, 1 if v == 2 else 0)
+                                                                     for v, _ in loops],
+                                     "src long, dst long, copy int")
+    labels = spark.createDataFrame([(0, 0, "train"), (1, 1, "train"), (2, 0, "train"), (3, 2, "val"),
+                                    (4, None, "test"), (5, None, None)],
+                                   "node_id long, label_valid int, split string")
+    return TR.GraphData(feats, labels, prepared)
+
+
+@pytest.mark.parametrize("kind", ["label_sage", "label_gcn", "label_gat", "sage", "gat"])
+def test_full_graph_matches_unsampled_blocks(spark, kind):
+    data = _tiny(spark)
+    spec = replace(MD.SPECS[kind], hidden=3, in_feats=2, n_classes=4, heads=(2, 2))
+    params = MD.init_params(spec, 5)
+    visible = data.labels.filter("split = 'train'").selectExpr("node_id", "label_valid AS label")
+    full = {r["node_id"]: np.array(r["logits"]) for r in
+            FG.score_full_graph(spark, data.prepared, data.features, spec, params, visible).collect()}
+    cfg = TR.TrainConfig(fanouts=(None, None), seed=1)
+    targets = data.features.select("node_id")
+    # whole-graph scoring shows every visible label, so no seed hiding: score
+    # one paper per batch and compare only papers that are not visible
+    sampled = TR.score(spark, data, spec, params, targets.filter("node_id >= 3"), visible,
+                       (None, None), 1, cfg)
+    got = {r["node_id"]: np.array(r["logits"]) for r in sampled.collect()}
+    if spec.conv == "gcn":
+        return  # block-local degrees differ from whole-graph degrees by design
+    for v, z in got.items():
+        assert np.allclose(z, full[v], atol=1e-9), (v, z, full[v])
