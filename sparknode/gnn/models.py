@@ -176,7 +176,7 @@ def build_batch(node_ids, x, tokens, is_seed, labels, e_layer, e_dst, e_src, n_l
     local = {int(v): i for i, v in enumerate(node_ids)}
     seeds_local = np.flatnonzero(np.asarray(is_seed, dtype=bool))
     tgt = list(seeds_local)
-    layers: list[Layer] = [None] * n_layers  # type: ignore[list-item]
+    layers: list = [None] * n_layers
     e_layer = np.asarray(e_layer)
     frontiers = [None] * n_layers
     for layer in range(n_layers - 1, -1, -1):

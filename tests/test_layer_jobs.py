@@ -128,13 +128,16 @@ def test_gated_residual_skip_concat_head(spark, sf_dir, dense):
     for v in m:
         assert abs(got[v][0] - gate[v]) < 1e-9
         assert np.allclose(got[v][1], h[v] + gate[v] * new[v], atol=1e-9)
-    elu = lambda x: np.where(x > 0, x, np.expm1(x))
+    def elu(x):
+        return np.where(x > 0, x, np.expm1(x))
     y = {v: elu(Wn(5, 4, 8) @ np.concatenate([m[v], h[v]]) + bn(6)) for v in m}
     ys = np.array(list(y.values()))
     mu, var = ys.mean(axis=0), ys.var(axis=0)
     _check(J.skip_concat(spark, sf_dir), {v: (y[v] - mu) / np.sqrt(var + 1e-5) for v in y}, tol=1e-8)
     nrm = 1 / np.sqrt(1 + 1e-5)
-    mlp = lambda x, k: elu((Wn(k) @ x + bn(k + 1)) * nrm)
+
+    def mlp(x, k):
+        return elu((Wn(k) @ x + bn(k + 1)) * nrm)
     want = {}
     for v in m:
         g = h[v] + 0.618 ** 2 * mlp(h[v], 0)
