@@ -61,3 +61,10 @@ def test_gather_batch_rows(spark, sf_dir):
     assert got.filter("features IS NOT NULL AND size(features) <> 366").count() == 0
     assert got.select("batch_id", "node_id").distinct().count() == got.count()
     assert toks.count() >= got.filter("is_seed").count()
+
+
+def test_khop_heavy_path_matches_sql(spark, sf_dir):
+    con = duck(sf_dir)
+    for threshold in (5, 20):
+        assert_same_rows(S.khop_neighborhood_sizes(spark, sf_dir, heavy_degree=threshold), con,
+                         S.KHOP_NEIGHBORHOOD_SIZES_SQL)
