@@ -1,0 +1,43 @@
+"""Training: label leakage, learning on the stored tables, model round trip."""
+
+from collections import Counter
+
+import numpy as np
+from conftest import duck
+
+from sparknode.gnn import train as TR
+from sparknode.plans import train_jobs as J
+from test_fullgraph import _tiny
+
+
+def test_hidden_labels_never_reach_inputs(spark):
+    data = _tiny(spark)
+    cfg = TR.TrainConfig(fanouts=(None, None), batch_size=1)
+    seeds = data.labels.filter("split = 'train'").selectExpr("node_id", "label_valid AS label")
+    batches = TR._epoch_batches(seeds, [0], cfg)
+    nodes, _ = TR.gather(data, batches, (None, None), seeds, "blk", cfg)
+    rows = nodes.collect()
+    assert all(r["token"] == 0 for r in rows if r["is_seed"])
+    labels = {0: 0, 1: 1, 2: 0}
+    for r in rows:
+        if r["node_id"] in labels and not r["is_seed"]:
+            assert r["token"] == labels[r["node_id"]] + 1
+        if r["node_id"] not in labels:
+            assert r["token"] == 0
+
+
+def test_label_sage_learns_and_saves(spark, sf_dir, tmp_path):
+    out = str(tmp_path / "fit")
+    logits = {r["node_id"]: np.array(r["logits"]) for r in J.fit_label_sage(spark, sf_dir, out).collect()}
+    con = duck(sf_dir)
+    val = dict(con.sql("SELECT node_id, label FROM paper_labels WHERE split = 'val' "
+                       "AND label BETWEEN 0 AND 22").fetchall())
+    scored = [v for v in val if v in logits]
+    assert len(scored) >= 0.9 * len(val)
+    assert all(len(z) == 23 and np.all(np.isfinite(z)) for z in logits.values())
+    acc = np.mean([int(np.argmax(logits[v])) == val[v] for v in scored])
+    majority = max(Counter(val[v] for v in scored).values()) / len(scored)
+    assert acc >= 2 * majority
+    spec, params, info = TR.load_model(spark, out + "/model")
+    assert spec.conv == "sage" and info["best_epoch"] is not None
+    assert set(params) >= {"proj_w", "label_emb"}
