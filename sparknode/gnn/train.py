@@ -260,15 +260,29 @@ def score(spark: SparkSession, data: GraphData, spec: MD.ModelSpec, params: dict
     return _cogroup(nodes, edges, _score_fn(spec, bc), SCORE_SCHEMA)
 
 
+EVAL_SCHEMA = TY.StructType([
+    TY.StructField("batch_id", TY.LongType()),
+    TY.StructField("n", TY.LongType()),
+    TY.StructField("correct", TY.LongType()),
+])
+
+
+def _eval_fn(spec: MD.ModelSpec, bc):
+    def run(key, nodes: pd.DataFrame, edges: pd.DataFrame):
+        batch = _batch_from(nodes, edges, spec)
+        pred = MD.batch_logits(spec, bc.value, batch).argmax(axis=1)
+        return pd.DataFrame({"batch_id": [int(key[0])], "n": [len(batch.seeds)],
+                             "correct": [int((pred == batch.labels).sum())]})
+    return run
+
+
 def _evaluate(spark, spec, params, val_nodes, val_edges):
+    """Validation accuracy; each task scores one batch and counts its hits."""
     bc = spark.sparkContext.broadcast(params)
-    scores = _cogroup(val_nodes, val_edges, _score_fn(spec, bc), SCORE_SCHEMA)
-    labels = val_nodes.filter("is_seed").select("node_id", "label")
-    j = scores.join(labels, "node_id")
-    pred = F.array_position(F.col("logits"), F.array_max("logits")) - 1
-    row = j.agg(F.count(F.lit(1)).alias("n"), F.sum((pred == F.col("label")).cast("long")).alias("c")).first()
+    rows = _cogroup(val_nodes, val_edges, _eval_fn(spec, bc), EVAL_SCHEMA).collect()
     bc.destroy()
-    return (row["c"] or 0) / row["n"] if row["n"] else float("nan")
+    n = sum(r["n"] for r in rows)
+    return sum(r["correct"] for r in rows) / n if n else float("nan")
 
 
 def fit(spark: SparkSession, data: GraphData, spec: MD.ModelSpec, cfg: TrainConfig,
@@ -301,7 +315,7 @@ def fit(spark: SparkSession, data: GraphData, spec: MD.ModelSpec, cfg: TrainConf
         batches = _epoch_batches(seeds, chunk, cfg)
         nodes, edges = gather(data, batches, cfg.fanouts, visible_train, "blk", cfg,
                               noise_epoch=cfg.label_noise, relational=spec.relational is not None)
-        ids = sorted(r["batch_id"] for r in batches.select("batch_id").distinct().collect())
+        ids = sorted(r["batch_id"] for r in nodes.filter("is_seed").select("batch_id").distinct().collect())
         for e in chunk:
             mine = [b for b in ids if b // BATCH_SPAN == e]
             losses, correct, total = [], 0, 0
