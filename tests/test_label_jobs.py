@@ -20,6 +20,7 @@ CASES = [
     (S.sample_blocks, S.SAMPLE_BLOCKS_SQL),
     (S.batch_label_tokens, S.BATCH_LABEL_TOKENS_SQL),
     (S.khop_neighborhood_sizes, S.KHOP_NEIGHBORHOOD_SIZES_SQL),
+    (S.frontier_sizes, S.FRONTIER_SIZES_SQL),
 ]
 
 
