@@ -37,3 +37,10 @@ def uniform(*parts) -> Column:
 def h32_py(text: str) -> int:
     """Python twin of :func:`h32` for driver-side checks."""
     return int(hashlib.md5(text.encode("utf-8")).hexdigest()[:8], 16)
+
+
+def fast_h32(*parts) -> Column:
+    """A cheaper keyed hash in [0, 2**32) (xxhash64 of the parts), for
+    internal draws that no external tool needs to reproduce."""
+    cols = [p if isinstance(p, Column) else F.lit(p) for p in parts]
+    return F.pmod(F.xxhash64(*cols), F.lit(2 ** 32))

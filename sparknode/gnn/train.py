@@ -3,8 +3,8 @@
 Per chunk of epochs, Spark shuffles the seeds, cuts batches, samples every
 batch's blocks, gathers the inputs (features, label tokens with the batch's
 own seeds hidden, optional label noise) and checkpoints them partitioned by
-batch.  Each optimizer step is one job: the step's batches are cogrouped
-(nodes with their block rows), every task runs its batch's forward and
+batch.  Each optimizer step is one job that reads only its batches' folders,
+groups them so every task holds one batch whole, runs its forward and
 backward pass against the broadcast weights and returns a gradient; the
 driver averages the few gradients of the step, applies Adam and updates the
 batch-norm running statistics.  Only weights, gradients and scalar metrics
@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as TY
 
-from sparknode.functions.hashing import h32, uniform
+from sparknode.functions.hashing import fast_h32, h32, uniform
 from sparknode.functions.ranking import hash_rank
 from sparknode.gnn import models as MD
 from sparknode.operators import sampling as SA
-from sparknode.session import checkpoint_dir
+from sparknode.session import checkpoint_dir, work_dir
 
 log = logging.getLogger("sparknode.train")
 BATCH_SPAN = 1 << 20  # batch keys: epoch * BATCH_SPAN + batch index
@@ -90,7 +90,7 @@ def _epoch_batches(seeds: DataFrame, epochs: list[int], cfg: TrainConfig) -> Dat
     """Seeds shuffled per epoch by a keyed hash and cut into batches; the
     batch key ``gid`` encodes the epoch and the batch index."""
     e = seeds.withColumn("epoch", F.explode(F.array(*[F.lit(x) for x in epochs])))
-    keyed = e.withColumn("_h", h32(cfg.seed, "shuffle", F.col("epoch"), F.col("node_id")))
+    keyed = e.withColumn("_h", fast_h32(cfg.seed, "shuffle", F.col("epoch"), F.col("node_id")))
     ranked = hash_rank(keyed, ["epoch"], "_h", ["node_id"], few_keys=True)
     return ranked.select(
         "node_id", "label", "epoch",
@@ -105,19 +105,21 @@ def _fixed_batches(targets: DataFrame, batch_size: int, tag: str, seed: int) ->
                          (F.col("rank0") / F.lit(batch_size)).cast("long").alias("batch_id"))
 
 
-def gather(data: GraphData, batches: DataFrame, fanouts, visible: DataFrame, tag: str,
-           cfg: TrainConfig, noise_epoch: bool = False, relational: bool = False):
+def gather_packed(data: GraphData, batches: DataFrame, fanouts, visible: DataFrame, tag: str,
+                  cfg: TrainConfig, noise_epoch: bool = False, relational: bool = False) -> DataFrame:
     """Sample blocks for every batch and attach features and label tokens.
 
     ``visible`` lists (node_id, label) whose labels may be shown; a batch's own
-    seeds are always hidden.  Returns checkpointed (nodes, edges) tables
-    partitioned by ``batch_id``.
+    seeds are always hidden.  Node rows (``kind = 'n'``) and block rows
+    (``kind = 'e'``) of a batch share one table, hash-partitioned on
+    ``batch_id``, sorted by it within each partition and checkpointed, so a
+    task can read a batch whole without any further shuffle.
     """
     spark = batches.sparkSession
     checkpoint_dir(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = SA.sample_blocks(data.prepared, batches.select("batch_id", "node_id"), list(fanouts),
-                              seed=cfg.seed, tag=tag)
+                              seed=cfg.seed, tag=tag, hash_fn=fast_h32)
     inputs = SA.block_inputs(blocks, batches)
     seed_info = batches.select("batch_id", "node_id", F.lit(True).alias("is_seed"),
                                F.col("label").alias("seed_label"))
@@ -136,13 +138,50 @@ def gather(data: GraphData, batches: DataFrame, fanouts, visible: DataFrame, tag
         draw = F.lit(1) + F.pmod(h32(cfg.seed, "noisy", epoch, F.col("node_id")), F.lit(23))
         nodes = nodes.withColumn("token", F.when(u < cfg.noise_rate, draw).otherwise(F.col("token"))
                                  .cast("int"))
-    cols = ["batch_id", "layer", "dst", "src"] + (["rel"] if relational else [])
     if relational:
         blocks = blocks.join(data.prepared.select("src", "dst", "copy", "rel"), ["src", "dst", "copy"])
-    edges = blocks.select(*cols)
-    nodes = nodes.repartition(n, "batch_id").checkpoint(eager=True)
-    edges = edges.repartition(n, "batch_id").checkpoint(eager=True)
-    return nodes, edges
+    edges = blocks.select("batch_id", F.col("layer").cast("int"), "dst", "src",
+                          *(["rel"] if relational else []))
+    path = work_dir(spark, f"batches-{tag}")
+    for name, df in (("nodes", nodes), ("edges", edges)):
+        df.repartition(n, "batch_id").write.mode("overwrite").partitionBy("batch_id") \
+            .parquet(f"{path}/{name}")
+    return Packed(spark.read.parquet(f"{path}/nodes"), spark.read.parquet(f"{path}/edges"), path)
+
+
+@dataclass
+class Packed:
+    """A gathered set of batches: node rows and block rows, each written with
+    one folder per ``batch_id`` so that a step reads only its own batches."""
+    nodes: DataFrame
+    edges: DataFrame
+    path: str
+
+    def only(self, ids) -> "Packed":
+        cond = F.col("batch_id").isin(list(ids))
+        return Packed(self.nodes.filter(cond), self.edges.filter(cond), self.path)
+
+    def drop(self) -> None:
+        """Remove the folder this module wrote for these batches."""
+        spark = self.nodes.sparkSession
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def gather(data: GraphData, batches: DataFrame, fanouts, visible: DataFrame, tag: str,
+           cfg: TrainConfig, noise_epoch: bool = False, relational: bool = False):
+    """The gathered (nodes, edges) tables of :func:`gather_packed`."""
+    packed = gather_packed(data, batches, fanouts, visible, tag, cfg, noise_epoch, relational)
+    return packed.nodes, packed.edges
+
+
+def per_batch(packed: Packed, fn, schema) -> DataFrame:
+    """Run ``fn(key, nodes, edges)`` once per batch: node rows and block rows
+    are cogrouped by ``batch_id``, so each task holds one batch whole, bounded
+    by the batch size and fanouts."""
+    return packed.nodes.groupBy("batch_id").cogroup(packed.edges.groupBy("batch_id")) \
+        .applyInPandas(fn, schema)
 
 
 # ---------------------------------------------------------------- tasks
@@ -163,6 +202,9 @@ SCORE_SCHEMA = TY.StructType([
 
 
 def _batch_from(nodes: pd.DataFrame, edges: pd.DataFrame, spec: MD.ModelSpec) -> MD.Batch:
+    # fixed row order, so dropout masks and sums do not depend on shuffle order
+    nodes = nodes.sort_values("node_id", kind="stable").reset_index(drop=True)
+    edges = edges.sort_values(["layer", "dst", "src"], kind="stable").reset_index(drop=True)
     x = np.stack(nodes["features"].to_numpy()) if len(nodes) else np.zeros((0, spec.in_feats))
     return MD.build_batch(nodes["node_id"].to_numpy(), x, nodes["token"].to_numpy(),
                           nodes["is_seed"].to_numpy(), nodes["label"].to_numpy(),
@@ -245,19 +287,15 @@ def _apply_moments(params, moments, momentum=0.1):
             params[f"{name}_rv"] = (1 - momentum) * params[f"{name}_rv"] + momentum * var
 
 
-def _cogroup(nodes, edges, fn, schema):
-    return nodes.groupBy("batch_id").cogroup(edges.groupBy("batch_id")).applyInPandas(fn, schema)
-
-
 def score(spark: SparkSession, data: GraphData, spec: MD.ModelSpec, params: dict,
           targets: DataFrame, visible: DataFrame, fanouts, batch_size: int, cfg: TrainConfig,
           tag: str = "score") -> DataFrame:
     """Logits of ``targets`` from sampled blocks (``None`` fanouts keep all rows)."""
     batches = _fixed_batches(targets.select("node_id", F.lit(-1).alias("label")), batch_size, tag, cfg.seed)
-    nodes, edges = gather(data, batches, fanouts, visible, tag, cfg,
-                          relational=spec.relational is not None)
+    packed = gather_packed(data, batches, fanouts, visible, tag, cfg,
+                           relational=spec.relational is not None)
     bc = spark.sparkContext.broadcast(params)
-    return _cogroup(nodes, edges, _score_fn(spec, bc), SCORE_SCHEMA)
+    return per_batch(packed, _score_fn(spec, bc), SCORE_SCHEMA)
 
 
 EVAL_SCHEMA = TY.StructType([
@@ -276,10 +314,10 @@ def _eval_fn(spec: MD.ModelSpec, bc):
     return run
 
 
-def _evaluate(spark, spec, params, val_nodes, val_edges):
-    """Validation accuracy; each task scores one batch and counts its hits."""
+def _evaluate(spark, spec, params, val_packed):
+    """Validation accuracy; each task scores its batches and counts hits."""
     bc = spark.sparkContext.broadcast(params)
-    rows = _cogroup(val_nodes, val_edges, _eval_fn(spec, bc), EVAL_SCHEMA).collect()
+    rows = per_batch(val_packed, _eval_fn(spec, bc), EVAL_SCHEMA).collect()
     bc.destroy()
     n = sum(r["n"] for r in rows)
     return sum(r["correct"] for r in rows) / n if n else float("nan")
@@ -298,12 +336,12 @@ def fit(spark: SparkSession, data: GraphData, spec: MD.ModelSpec, cfg: TrainConf
     seeds = lab.filter(F.col("split").isin(*train_splits)).select(
         "node_id", F.col("label_valid").alias("label"))
     visible_train = seeds
-    val_nodes = val_edges = None
+    val_packed = None
     if cfg.need_val:
         val_t = lab.filter(F.col("split") == "val").select("node_id", F.col("label_valid").alias("label"))
         vb = _fixed_batches(val_t, cfg.batch_size, "valbatch", cfg.seed)
-        val_nodes, val_edges = gather(data, vb, cfg.fanouts, seeds, "val", cfg,
-                                      relational=spec.relational is not None)
+        val_packed = gather_packed(data, vb, cfg.fanouts, seeds, "val", cfg,
+                                   relational=spec.relational is not None)
     best = best_so_far
     best_params = {k: v.copy() for k, v in params.items()}
     best_epoch = stop_epoch = None
@@ -313,9 +351,9 @@ def fit(spark: SparkSession, data: GraphData, spec: MD.ModelSpec, cfg: TrainConf
     while epoch < cfg.epochs and stop_epoch is None:
         chunk = list(range(epoch, min(cfg.epochs, epoch + cfg.epochs_per_chunk)))
         batches = _epoch_batches(seeds, chunk, cfg)
-        nodes, edges = gather(data, batches, cfg.fanouts, visible_train, "blk", cfg,
-                              noise_epoch=cfg.label_noise, relational=spec.relational is not None)
-        ids = sorted(r["batch_id"] for r in nodes.filter("is_seed").select("batch_id").distinct().collect())
+        packed = gather_packed(data, batches, cfg.fanouts, visible_train, "blk", cfg,
+                               noise_epoch=cfg.label_noise, relational=spec.relational is not None)
+        ids = sorted(r["batch_id"] for r in packed.nodes.filter("is_seed").select("batch_id").distinct().collect())
         for e in chunk:
             mine = [b for b in ids if b // BATCH_SPAN == e]
             losses, correct, total = [], 0, 0
@@ -323,8 +361,7 @@ def fit(spark: SparkSession, data: GraphData, spec: MD.ModelSpec, cfg: TrainConf
                 step_ids = mine[s:s + cfg.parallel_batches]
                 bc = spark.sparkContext.broadcast(params)
                 fn = _step_fn(spec, bc, cfg.seed)
-                rows = _cogroup(nodes.filter(F.col("batch_id").isin(step_ids)),
-                                edges.filter(F.col("batch_id").isin(step_ids)), fn, STEP_SCHEMA).collect()
+                rows = per_batch(packed.only(step_ids), fn, STEP_SCHEMA).collect()
                 bc.destroy()
                 rows = sorted(rows, key=lambda r: r["batch_id"])
                 n_tot = sum(r["n"] for r in rows)
@@ -338,7 +375,7 @@ def fit(spark: SparkSession, data: GraphData, spec: MD.ModelSpec, cfg: TrainConf
             record = {"epoch": e, "train_loss": float(np.mean(losses)) if losses else math.nan,
                       "train_accuracy": correct / total if total else math.nan}
             if cfg.need_val and e >= cfg.val_from:
-                acc = _evaluate(spark, spec, params, val_nodes, val_edges)
+                acc = _evaluate(spark, spec, params, val_packed)
                 record["val_accuracy"] = acc
                 if best is None or (not math.isnan(acc) and acc >= best):
                     best, best_epoch, counter = acc, e, 0
@@ -351,6 +388,7 @@ def fit(spark: SparkSession, data: GraphData, spec: MD.ModelSpec, cfg: TrainConf
             log.info("epoch %s: %s", e, record)
             if stop_epoch is not None:
                 break
+        packed.drop()
         epoch = chunk[-1] + 1
     if not cfg.need_val or best_epoch is None:
         best_params = params
