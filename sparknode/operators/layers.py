@@ -158,10 +158,21 @@ def relation_outputs(typed: DataFrame, h: DataFrame, w_self: dict, w_nb: dict, b
         for r in rels])
 
 
-def relation_sum(outputs: DataFrame, rels) -> DataFrame:
-    total = F.col(f"o_{rels[0]}")
-    for r in rels[1:]:
-        total = vadd(total, F.col(f"o_{r}"))
+def relation_sum(outputs: DataFrame, rels, how: str = "sum") -> DataFrame:
+    """Reduce per-relation outputs element-wise: ``sum``, ``mean``, ``max``,
+    ``min``, or ``stack`` (concatenated in relation order)."""
+    cols = [F.col(f"o_{r}") for r in rels]
+    if how == "stack":
+        return outputs.select("node_id", F.concat(*cols).alias("value"))
+    reducers = {"sum": lambda a, b: a + b, "mean": lambda a, b: a + b,
+                "max": lambda a, b: F.greatest(a, b), "min": lambda a, b: F.least(a, b)}
+    if how not in reducers:
+        raise ValueError(f"unknown relation aggregate {how!r}")
+    total = cols[0]
+    for c in cols[1:]:
+        total = F.zip_with(total, c, reducers[how])
+    if how == "mean":
+        total = vscale(total, 1.0 / len(cols))
     return outputs.select("node_id", total.alias("value"))
 
 

@@ -172,3 +172,13 @@ def test_batch_norm_and_running_stats(spark, sf_dir, dense):
     for d in range(4):
         assert abs(rs[d]["running_mean"] - mean[d]) < 1e-9
         assert abs(rs[d]["running_var"] - var[d]) < 1e-9
+
+
+def test_relation_aggregates(spark, sf_dir, dense):
+    from sparknode.operators import layers as LY
+    outs = _relation_outputs(dense)
+    x = J.LayerInputs(spark, sf_dir)
+    wide = J._relation_outputs(x)
+    for how, fn in [("mean", lambda o: sum(o) / 3), ("max", lambda o: np.max(o, axis=0)),
+                    ("min", lambda o: np.min(o, axis=0)), ("stack", lambda o: np.concatenate(o))]:
+        _check(LY.relation_sum(wide, J.RELS, how), {v: fn(o) for v, o in outs.items()})
