@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from sparknode.functions.vectors import gather_dims, leaky_relu, sum_dims
 from sparknode.gnn import models as MD
 from sparknode.gnn import tensor as T
-from sparknode.operators.layers import graph_degrees
 from sparknode.session import checkpoint_dir
 
 H_SCHEMA = "node_id long, h array<double>"
@@ -31,9 +30,8 @@ def _stack(col) -> np.ndarray:
 def score_full_graph(spark: SparkSession, prepared: DataFrame, features: DataFrame,
                      spec: MD.ModelSpec, params: dict, visible: DataFrame) -> DataFrame:
     """Logits of every node with features; ``visible (node_id, label)`` are
-    the labels shown as input tokens."""
-    if spec.relational:
-        raise ValueError("multi-relation models are scored on sampled blocks")
+    the labels shown as input tokens.  Multi-relation models need the
+    prepared rows' ``rel`` bits (1 cite, 2 cite_by, 4 added loop)."""
     checkpoint_dir(spark)
     bc = spark.sparkContext.broadcast(params)
     tok = features.join(visible.select("node_id", F.col("label").alias("_l")), "node_id", "left") \
@@ -46,10 +44,17 @@ def score_full_graph(spark: SparkSession, prepared: DataFrame, features: DataFra
             yield pd.DataFrame({"node_id": pdf["node_id"], "h": list(h)})
 
     h = tok.mapInPandas(inputs, H_SCHEMA).checkpoint(eager=True)
-    edges = prepared.select("src", "dst")
-    deg = graph_degrees(edges)
+    n_rel = len(MD.RELATIONS) if spec.relational else 1
+    if spec.relational:
+        which = F.array_compact(F.array(*[
+            F.when(F.col("rel").bitwiseAND(F.lit(1 << k)) != 0, F.lit(k)) for k in range(n_rel)]))
+        edges = prepared.select("src", "dst", F.explode(which).alias("r"))
+    else:
+        edges = prepared.select("src", "dst", F.lit(0).alias("r"))
+    edges = edges.checkpoint(eager=True)
+    deg = _relation_degrees(edges, n_rel)
     for layer in range(spec.n_layers):
-        h = _layer(spec, bc, layer, h, edges, deg).checkpoint(eager=True)
+        h = _layer(spec, bc, layer, h, edges, deg, n_rel).checkpoint(eager=True)
 
     def head(it):
         for pdf in it:
@@ -60,51 +65,75 @@ def score_full_graph(spark: SparkSession, prepared: DataFrame, features: DataFra
     return h.mapInPandas(head, "node_id long, logits array<double>")
 
 
-def _layer(spec, bc, layer, h, edges, deg) -> DataFrame:
+def _relation_degrees(edges: DataFrame, n_rel: int) -> DataFrame:
+    """Per node, in- and out-row counts of each relation, as arrays."""
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("dst").alias("node_id"), F.col("r"), F.lit(1).alias("i"), F.lit(0).alias("o")),
+        F.struct(F.col("src").alias("node_id"), F.col("r"), F.lit(0).alias("i"), F.lit(1).alias("o")),
+    )).alias("c")).select("c.*")
+    return ends.groupBy("node_id").agg(
+        F.array(*[F.sum(F.when(F.col("r") == k, F.col("i")).otherwise(0)) for k in range(n_rel)]).alias("in_n"),
+        F.array(*[F.sum(F.when(F.col("r") == k, F.col("o")).otherwise(0)) for k in range(n_rel)]).alias("out_n"))
+
+
+def _layer(spec, bc, layer, h, edges, deg, n_rel) -> DataFrame:
     H = spec.hidden
     heads = spec.heads[layer] if spec.conv == "gat" else 1
-    pre = f"l{layer}"
+    width = heads * H
+    prefixes = [f"l{layer}_{r}" for r in MD.RELATIONS] if spec.relational else [f"l{layer}"]
+    gat = spec.conv == "gat"
 
     def messages(it):
         for pdf in it:
             p = bc.value
             x = _stack(pdf["h"])
-            if spec.conv == "sage":
-                m = x @ p[f"{pre}_w_nb"] if len(pdf) else []
-                yield pd.DataFrame({"node_id": pdf["node_id"], "m": list(m)})
-            elif spec.conv == "gcn":
-                scale = 1.0 / np.sqrt(np.maximum(pdf["out_n"].to_numpy(), 1.0))
-                m = (x @ p[f"{pre}_w"]) * scale[:, None] if len(pdf) else []
-                yield pd.DataFrame({"node_id": pdf["node_id"], "m": list(m)})
-            else:
-                z = (x @ p[f"{pre}_w"]).reshape(len(pdf), heads, H) if len(pdf) else np.zeros((0, heads, H))
-                el = (z * p[f"{pre}_al"][None]).sum(-1)
-                er = (z * p[f"{pre}_ar"][None]).sum(-1)
-                yield pd.DataFrame({"node_id": pdf["node_id"], "m": list(z.reshape(len(pdf), -1)),
-                                    "el": list(el), "er": list(er)})
-
-    hd = h.join(deg, "node_id", "left").fillna(0, ["in_n", "out_n"])
-    schema = "node_id long, m array<double>" + (", el array<double>, er array<double>"
-                                                 if spec.conv == "gat" else "")
+            n = len(pdf)
+            out_n = np.stack(pdf["out_n"].to_numpy()) if n else np.zeros((0, n_rel))
+            ms, els, ers = [], [], []
+            for k, pre in enumerate(prefixes):
+                if not n:
+                    break
+                if spec.conv == "sage":
+                    ms.append(x @ p[f"{pre}_w_nb"])
+                elif spec.conv == "gcn":
+                    ms.append((x @ p[f"{pre}_w"]) / np.sqrt(np.maximum(out_n[:, k], 1.0))[:, None])
+                else:
+                    z = (x @ p[f"{pre}_w"]).reshape(n, heads, H)
+                    ms.append(z.reshape(n, -1))
+                    els.append((z * p[f"{pre}_al"][None]).sum(-1))
+                    ers.append((z * p[f"{pre}_ar"][None]).sum(-1))
+            out = {"node_id": pdf["node_id"], "m": list(np.concatenate(ms, axis=1)) if n else []}
+            if gat:
+                out["el"] = list(np.concatenate(els, axis=1)) if n else []
+                out["er"] = list(np.concatenate(ers, axis=1)) if n else []
+            yield pd.DataFrame(out)
+
+    zeros = F.array(*[F.lit(0)] * n_rel)
+    hd = (h.join(deg, "node_id", "left")
+          .withColumn("in_n", F.coalesce("in_n", zeros)).withColumn("out_n", F.coalesce("out_n", zeros)))
+    schema = "node_id long, m array<double>" + (", el array<double>, er array<double>" if gat else "")
     msgs = hd.mapInPandas(messages, schema)
-    width = heads * H
-    src_side = msgs.select(F.col("node_id").alias("src"), "m", *(["el"] if spec.conv == "gat" else []))
-    rows = edges.join(src_side, "src")
-    if spec.conv == "gat":
+    start = F.col("r") * width + 1
+    rows = edges.join(msgs.select(F.col("node_id").alias("src"), "m", *(["el"] if gat else [])), "src")
+    rows = rows.withColumn("m", F.slice("m", start, F.lit(width)))
+    keys = ["dst", "r"]
+    if gat:
         rows = rows.join(msgs.select(F.col("node_id").alias("dst"), "er"), "dst")
-        rows = rows.withColumn("e", F.zip_with("el", "er", lambda a, b: leaky_relu(a + b, 0.2)))
-        mx = rows.groupBy("dst").agg(*[F.max(F.col("e")[k]).alias(f"_mx{k}") for k in range(heads)])
-        rows = rows.join(mx, "dst").withColumn(
+        hs = F.col("r") * heads + 1
+        rows = rows.withColumn("e", F.zip_with(F.slice("el", hs, F.lit(heads)), F.slice("er", hs, F.lit(heads)),
+                                               lambda a, b: leaky_relu(a + b, 0.2)))
+        mx = rows.groupBy(*keys).agg(*[F.max(F.col("e")[k]).alias(f"_mx{k}") for k in range(heads)])
+        rows = rows.join(mx, keys).withColumn(
             "w", F.array(*[F.exp(F.col("e")[k] - F.col(f"_mx{k}")) for k in range(heads)]))
         rows = rows.withColumn("m", F.transform("m", lambda x, i: x * F.col("w")[(i / F.lit(H)).cast("int")]))
-        agg = rows.groupBy("dst").agg(*sum_dims("m", width),
-                                      *[F.sum(F.col("w")[k]).alias(f"_w{k}") for k in range(heads)])
-        agg = agg.select(F.col("dst").alias("node_id"), gather_dims(width).alias("s"),
-                         F.array(*[F.col(f"_w{k}") for k in range(heads)]).alias("wsum"))
+        extra = [F.array(*[F.sum(F.col("w")[k]) for k in range(heads)]).alias("wsum")]
     else:
-        agg = rows.groupBy("dst").agg(*sum_dims("m", width), F.count(F.lit(1)).alias("n"))
-        agg = agg.select(F.col("dst").alias("node_id"), gather_dims(width).alias("s"), "n")
-    joined = hd.join(agg, "node_id", "left")
+        extra = [F.lit(None).cast("array<double>").alias("wsum")]
+    agg = rows.groupBy(*keys).agg(*sum_dims("m", width), F.count(F.lit(1)).alias("n"), *extra)
+    agg = agg.select("dst", "r", F.struct(gather_dims(width).alias("s"), "n", "wsum").alias("a"))
+    per_node = agg.groupBy("dst").agg(*[
+        F.first(F.when(F.col("r") == k, F.col("a")), ignorenulls=True).alias(f"a{k}") for k in range(n_rel)])
+    joined = hd.join(per_node.withColumnRenamed("dst", "node_id"), "node_id", "left")
 
     def update(it):
         for pdf in it:
@@ -114,17 +143,22 @@ def _layer(spec, bc, layer, h, edges, deg) -> DataFrame:
             p = bc.value
             f = MD.Forward(spec, p, train=False)
             x = _stack(pdf["h"])
-            s = np.stack([v if v is not None else np.zeros(width) for v in pdf["s"]])
-            if spec.conv == "sage":
-                n = pdf["n"].fillna(0).to_numpy()
-                mean = s / np.maximum(n, 1.0)[:, None]
-                out = x @ p[f"{pre}_w_self"] + mean + p[f"{pre}_b"]
-            elif spec.conv == "gcn":
-                out = s / np.sqrt(np.maximum(pdf["in_n"].to_numpy(), 1.0))[:, None] + p[f"{pre}_b"]
-            else:
-                w = np.stack([v if v is not None else np.ones(heads) for v in pdf["wsum"]])
-                out = s.reshape(len(pdf), heads, H) / np.maximum(w, 1e-300)[:, :, None] + p[f"{pre}_b"][None]
-            res = f.post_layer(layer, f.finish_conv(layer, T.Var(out)), T.Var(x)).value
+            in_n = np.stack(pdf["in_n"].to_numpy())
+            outs = []
+            for k, pre in enumerate(prefixes):
+                cells = pdf[f"a{k}"]
+                s = np.stack([c["s"] if c is not None else np.zeros(width) for c in cells])
+                n = np.array([c["n"] if c is not None else 0 for c in cells], dtype=float)
+                if spec.conv == "sage":
+                    out = x @ p[f"{pre}_w_self"] + s / np.maximum(n, 1.0)[:, None] + p[f"{pre}_b"]
+                elif spec.conv == "gcn":
+                    out = s / np.sqrt(np.maximum(in_n[:, k], 1.0))[:, None] + p[f"{pre}_b"]
+                else:
+                    w = np.stack([c["wsum"] if c is not None else np.ones(heads) for c in cells])
+                    out = s.reshape(len(pdf), heads, H) / np.maximum(w, 1e-300)[:, :, None] + p[f"{pre}_b"][None]
+                outs.append(f.finish_conv(layer, T.Var(out)))
+            out = f.combine_relations(layer, outs) if spec.relational else outs[0]
+            res = f.post_layer(layer, out, T.Var(x)).value
             yield pd.DataFrame({"node_id": pdf["node_id"], "h": list(res)})
 
     return joined.mapInPandas(update, H_SCHEMA)

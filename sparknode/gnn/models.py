@@ -295,25 +295,30 @@ class Forward:
                 sel = np.flatnonzero(lay.rel & bit)
                 o, h_self = self.conv(layer, lay, h, f"l{layer}_{r}", sel)
                 outs.append(o)
-            if spec.relational == "concat":
-                out = T.concat(outs, axis=1)
-            else:
-                scores = [T.add(T.matmul(o, self.p(f"l{layer}_rel_w")), self.p(f"l{layer}_rel_b"))
-                          for o in outs]
-                s = T.concat(scores, axis=1)
-                mx = s.value.max(axis=1, keepdims=True)
-                ex = T.exp(T.add(s, -mx))
-                tot = T.recip(T.matmul(ex, np.ones((len(outs), 1))))
-                beta = T.mul(ex, tot)
-                out = None
-                for i, o in enumerate(outs):
-                    b = T.matmul(beta, np.eye(len(outs))[:, [i]])
-                    term = T.mul(o, b)
-                    out = term if out is None else T.add(out, term)
+            out = self.combine_relations(layer, outs)
         else:
             out, h_self = self.conv(layer, lay, h, f"l{layer}")
         return self.post_layer(layer, out, h_self)
 
+    def combine_relations(self, layer, outs):
+        """Concatenate per-relation outputs, or weigh them by a softmax over
+        one linear score per relation."""
+        if self.spec.relational == "concat":
+            return T.concat(outs, axis=1)
+        scores = [T.add(T.matmul(o, self.p(f"l{layer}_rel_w")), self.p(f"l{layer}_rel_b"))
+                  for o in outs]
+        s = T.concat(scores, axis=1)
+        mx = s.value.max(axis=1, keepdims=True)
+        ex = T.exp(T.add(s, -mx))
+        tot = T.recip(T.matmul(ex, np.ones((len(outs), 1))))
+        beta = T.mul(ex, tot)
+        out = None
+        for i, o in enumerate(outs):
+            b = T.matmul(beta, np.eye(len(outs))[:, [i]])
+            term = T.mul(o, b)
+            out = term if out is None else T.add(out, term)
+        return out
+
     def post_layer(self, layer, out, h_self):
         """Skip concatenation, residual and between-layer steps of a layer."""
         spec = self.spec

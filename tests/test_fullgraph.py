@@ -26,10 +26,23 @@ def _tiny(spark):
     return TR.GraphData(feats, labels, prepared)
 
 
-@pytest.mark.parametrize("kind", ["label_sage", "label_gcn", "label_gat", "sage", "gat"])
+@pytest.mark.parametrize("kind", ["label_sage", "label_gcn", "label_gat", "sage", "gat",
+                                  "relational_sage", "relational_gat"])
 def test_full_graph_matches_unsampled_blocks(spark, kind):
     data = _tiny(spark)
-    spec = replace(MD.SPECS[kind], hidden=3, in_feats=2, n_classes=4, heads=(2, 2))
+    spec = replace(MD.SPECS[kind], hidden=3, in_feats=2, n_classes=4,
+                   heads=MD.SPECS[kind].heads if MD.SPECS[kind].relational else (2, 2))
+    if spec.relational:
+        # made-up relation bits: rows of the tiny graph as cite, cite_by or both
+        bits = {(0, 1): 1, (1, 0): 2, (0, 2): 3, (2, 0): 3, (2, 2): 3, (3, 2): 1, (2, 3): 2,
+                (3, 4): 1, (4, 3): 2, (1, 4): 1, (4, 1): 2}
+        from pyspark.sql import functions as F
+        rel = F.create_map(*[x for (a, b), v in bits.items() for x in (F.lit(f"{a}:{b}"), F.lit(v))])
+        key = F.concat_ws(":", "src", "dst")
+        prepared = data.prepared.withColumn(
+            "rel", F.when((F.col("src") == F.col("dst")) & ((F.col("copy") == 1) | (F.col("src") != 2)), 4)
+            .otherwise(rel[key]).cast("int"))
+        data = TR.GraphData(data.features, data.labels, prepared)
     params = MD.init_params(spec, 5)
     visible = data.labels.filter("split = 'train'").selectExpr("node_id", "label_valid AS label")
     full = {r["node_id"]: np.array(r["logits"]) for r in
