@@ -32,3 +32,23 @@ def test_restart_neither_loses_nor_repeats(spark, sf_dir):
         assert_same_rows(got, con, J.STREAMING_CITATION_INTAKE_SQL)
         deg = J.streaming_degree_upsert(spark, sf_dir, out)
         assert_same_rows(deg, con, G.NODE_DEGREES_SQL)
+
+
+def test_stream_from_a_growing_folder(spark, sf_dir, tmp_path):
+    """Rows arriving as new files in a table folder are appended exactly once."""
+    import pyarrow.parquet as pq
+
+    src = tmp_path / "tables"
+    (src / "citations.parquet").mkdir(parents=True)
+    table = pq.read_table(f"{sf_dir}/citations.parquet")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), src / "citations.parquet" / "part-0.parquet")
+    import shutil
+    shutil.copy(f"{sf_dir}/paper_labels.parquet", src / "paper_labels.parquet")
+    out = str(tmp_path / "out")
+    first = J.streaming_citation_intake(spark, str(src), out).count()
+    pq.write_table(table.slice(half), src / "citations.parquet" / "part-1.parquet")
+    con = duck(sf_dir)
+    assert_same_rows(J.streaming_citation_intake(spark, str(src), out), con,
+                     J.STREAMING_CITATION_INTAKE_SQL)
+    assert 0 < first
