@@ -73,6 +73,23 @@ class GraphData:
     features: DataFrame
     labels: DataFrame
     prepared: DataFrame
+    in_rows: DataFrame | None = None
+    in_deg: DataFrame | None = None
+
+    def indexed(self, min_hub_rows: int = 10_000) -> "GraphData":
+        """The same data with every node's in-rows numbered, for sampling in
+        O(fanout) per target however many rows a hub has.  Graphs whose
+        largest in-degree is at most ``min_hub_rows`` keep the plain sampler,
+        which hashes every candidate but needs fewer stages."""
+        if self.in_rows is not None:
+            return self
+        top = self.prepared.groupBy("dst").agg(F.count(F.lit(1)).alias("n")) \
+            .agg(F.max("n").alias("m")).first()["m"]
+        if (top or 0) <= min_hub_rows:
+            return self
+        rows, deg = SA.index_in_rows(self.prepared)
+        return GraphData(self.features, self.labels, self.prepared,
+                         rows.checkpoint(eager=True), deg.checkpoint(eager=True))
 
 
 @dataclass
@@ -118,8 +135,12 @@ def gather_packed(data: GraphData, batches: DataFrame, fanouts, visible: DataFra
     spark = batches.sparkSession
     checkpoint_dir(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = SA.sample_blocks(data.prepared, batches.select("batch_id", "node_id"), list(fanouts),
-                              seed=cfg.seed, tag=tag, hash_fn=fast_h32)
+    if data.in_rows is not None:
+        blocks = SA.sample_blocks_indexed(data.in_rows, data.in_deg, batches.select("batch_id", "node_id"),
+                                          list(fanouts), seed=cfg.seed, tag=tag)
+    else:
+        blocks = SA.sample_blocks(data.prepared, batches.select("batch_id", "node_id"), list(fanouts),
+                                  seed=cfg.seed, tag=tag, hash_fn=fast_h32)
     inputs = SA.block_inputs(blocks, batches)
     seed_info = batches.select("batch_id", "node_id", F.lit(True).alias("is_seed"),
                                F.col("label").alias("seed_label"))

@@ -1,0 +1,43 @@
+"""Indexed sampling: rows are real in-rows, sizes are exact, choices uniform."""
+
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from sparknode.operators import sampling as SA
+from sparknode.session import checkpoint_dir
+
+
+def _graph(spark):
+    # made-up graph: node 0 is a hub with 60 in-rows, node 1 has 5, node 2 has 12
+    rows = [(i, 0, 0) for i in range(100, 160)] + [(i, 1, 0) for i in range(200, 205)] \
+        + [(i, 2, 0) for i in range(300, 312)]
+    return spark.createDataFrame(rows, "src long, dst long, copy int")
+
+
+def test_indexed_sample_sizes_and_rows(spark):
+    checkpoint_dir(spark)
+    g = _graph(spark)
+    in_rows, in_deg = SA.index_in_rows(g)
+    batches = spark.createDataFrame([(b, v) for b in range(3) for v in (0, 1, 2)],
+                                    "batch_id long, node_id long")
+    blocks = SA.sample_blocks_indexed(in_rows, in_deg, batches, [4], tag="t").collect()
+    per = Counter((r["batch_id"], r["dst"]) for r in blocks)
+    assert all(per[(b, 0)] == 4 and per[(b, 1)] == 4 and per[(b, 2)] == 4 for b in range(3))
+    real = {(r["src"], r["dst"]) for r in g.collect()}
+    assert all((r["src"], r["dst"]) in real for r in blocks)
+    assert len({(r["batch_id"], r["dst"], r["src"]) for r in blocks}) == len(blocks)
+
+
+def test_indexed_sample_is_uniform(spark):
+    checkpoint_dir(spark)
+    g = _graph(spark)
+    in_rows, in_deg = SA.index_in_rows(g)
+    n_batches = 600
+    batches = spark.range(n_batches).select(F.col("id").alias("batch_id"), F.lit(0).cast("long").alias("node_id"))
+    blocks = SA.sample_blocks_indexed(in_rows, in_deg, batches, [5], tag="u").collect()
+    counts = Counter(r["src"] for r in blocks)
+    expected = n_batches * 5 / 60
+    assert set(counts) <= set(range(100, 160))
+    assert all(abs(c - expected) <= 4 * expected ** 0.5 + 2 for c in counts.values())
+    assert len(counts) == 60
