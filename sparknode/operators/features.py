@@ -1,8 +1,8 @@
 """Feature engineering: validation, moments, z-scores, PCA and assembly.
 
-Per-dimension statistics are partial aggregates over ``posexplode`` rows, so
-the shuffle carries one row per (partition, dimension) however many papers
-there are.  Only the fitted statistics (a few numbers per dimension) reach the
+Per-dimension statistics are one vector aggregate with map-side partial
+states, so the shuffle carries one small state per partition however many
+papers there are.  Only the fitted statistics (a few numbers per dimension) reach the
 driver, to be applied as literal arrays in a narrow map.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,12 +53,22 @@ def embedding_vectors(embedding_sets: DataFrame, nodes: DataFrame, set_id: int =
 
 
 def moments(df: DataFrame, col: str = "features") -> DataFrame:
-    """``(dim, n, mean, std)`` per dimension, population deviation."""
-    return (df.select(F.posexplode(col).alias("dim", "x"))
-            .groupBy("dim")
-            .agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"),
-                 F.stddev_pop("x").alias("std"))
-            .select(F.col("dim").cast("int"), "n", "mean", "std"))
+    """``(dim, n, mean, std)`` per dimension, population deviation.
+
+    One vector aggregate (Spark ML's ``Summarizer``) folds whole vectors per
+    partition and merges the partial states, so no row is exploded per
+    dimension and the shuffle carries one small state per partition.
+    """
+    stats = df.select(Summarizer.metrics("mean", "variance", "count").summary(
+        array_to_vector(col)).alias("s"))
+    n = F.col("s.count")
+    pop_var = F.transform(vector_to_array("s.variance"),
+                          lambda v: F.greatest(v * (n - 1) / n, F.lit(0.0)))
+    return (stats.select(n.alias("n"), F.arrays_zip(vector_to_array("s.mean").alias("m"),
+                                                     pop_var.alias("v")).alias("z"))
+            .select("n", F.posexplode("z").alias("dim", "mv"))
+            .select(F.col("dim").cast("int"), F.col("n").cast("long"),
+                    F.col("mv.m").alias("mean"), F.sqrt("mv.v").alias("std")))
 
 
 def fit_moments(df: DataFrame, col: str) -> tuple[list[float], list[float]]:
