@@ -58,13 +58,18 @@ def citation_intake(stream: DataFrame, nodes: DataFrame, out: str) -> None:
     _run(writer, os.path.join(out, "_checkpoint_intake"))
 
 
-def degree_upsert(stream: DataFrame, nodes: DataFrame, out: str) -> None:
+DEGREE_BUCKETS = 64
+
+
+def degree_upsert(stream: DataFrame, nodes: DataFrame, out: str, n_buckets: int = DEGREE_BUCKETS) -> None:
     """Keep ``out/degrees`` current: running per-node totals from a stateful
     aggregation are merged into the table by ``node_id`` each micro-batch.
 
-    Each batch writes a new version ``v=<batch id>`` from the previous one;
-    replaying a batch rebuilds the same version, so restarts never double
-    count.
+    The table is split into ``n_buckets`` hash buckets of ``node_id``.  A
+    micro-batch writes new versions of only the buckets it touches, under
+    ``v=<batch id>/bucket=<b>``, each built from that bucket's previous
+    version; replaying a batch rebuilds the same files, so restarts never
+    double count, and readers take each bucket's latest complete version.
     """
     spark = stream.sparkSession
     table = os.path.join(out, "degrees")
@@ -75,27 +80,68 @@ def degree_upsert(stream: DataFrame, nodes: DataFrame, out: str) -> None:
     )).alias("c")).select("c.*")
     totals = contrib.groupBy("node_id").agg(F.sum("i").cast("long").alias("in_degree"),
                                             F.sum("o").cast("long").alias("out_degree"))
-    base = os.path.join(table, "v=-1")
-    if not _exists(spark, base):
-        nodes.select("node_id", F.lit(0).cast("long").alias("in_degree"),
-                     F.lit(0).cast("long").alias("out_degree")).write.mode("overwrite").parquet(base)
+    bucket = F.pmod(F.xxhash64("node_id"), F.lit(n_buckets)).cast("int")
+    if not _exists(spark, os.path.join(table, "v=-1", "_SUCCESS")):
+        (nodes.select("node_id", F.lit(0).cast("long").alias("in_degree"),
+                      F.lit(0).cast("long").alias("out_degree"), bucket.alias("bucket"))
+         .repartition(n_buckets, "bucket").write.mode("overwrite").partitionBy("bucket")
+         .parquet(os.path.join(table, "v=-1")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = _latest_version(spark, table, below=batch_id)
-        current = spark.read.parquet(os.path.join(table, f"v={prev}"))
-        upd = batch.select("node_id", F.col("in_degree").alias("_i"), F.col("out_degree").alias("_o"))
-        merged = current.join(upd, "node_id", "left").select(
+        upd = batch.select("node_id", F.col("in_degree").alias("_i"), F.col("out_degree").alias("_o"),
+                           bucket.alias("bucket"))
+        touched = sorted(r["bucket"] for r in upd.select("bucket").distinct().collect())
+        if not touched:
+            return
+        latest = _bucket_versions(spark, table, below=batch_id)
+        current = _read_buckets(spark, table, {b: latest[b] for b in touched})
+        merged = current.join(upd.drop("bucket"), "node_id", "left").select(
             "node_id", F.coalesce("_i", "in_degree").alias("in_degree"),
-            F.coalesce("_o", "out_degree").alias("out_degree"))
-        merged.write.mode("overwrite").parquet(os.path.join(table, f"v={batch_id}"))
+            F.coalesce("_o", "out_degree").alias("out_degree"), "bucket")
+        (merged.repartition(len(touched), "bucket").write.mode("overwrite").partitionBy("bucket")
+         .parquet(os.path.join(table, f"v={batch_id}")))
 
     writer = totals.writeStream.outputMode("update").foreachBatch(merge)
     _run(writer, os.path.join(out, "_checkpoint_degrees"))
 
 
+def _read_buckets(spark: SparkSession, table: str, versions: dict) -> DataFrame:
+    """Union of chosen bucket versions, each with its ``bucket`` column."""
+    parts = [spark.read.parquet(os.path.join(table, f"v={v}", f"bucket={b}"))
+             .withColumn("bucket", F.lit(b)) for b, v in sorted(versions.items())]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _bucket_versions(spark: SparkSession, table: str, below: int | None = None) -> dict:
+    """Latest complete version of every bucket (optionally before a batch)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    latest: dict[int, int] = {}
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if not name.startswith("v="):
+            continue
+        v = int(name[2:])
+        if below is not None and v >= below:
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            continue
+        for sub in fs.listStatus(st.getPath()):
+            sub_name = sub.getPath().getName()
+            if sub_name.startswith("bucket="):
+                b = int(sub_name[len("bucket="):])
+                latest[b] = max(latest.get(b, v), v)
+    return latest
+
+
 def latest_degrees(spark: SparkSession, out: str) -> DataFrame:
     table = os.path.join(out, "degrees")
-    return spark.read.parquet(os.path.join(table, f"v={_latest_version(spark, table)}"))
+    return _read_buckets(spark, table, _bucket_versions(spark, table)) \
+        .select("node_id", "in_degree", "out_degree")
 
 
 def daily_intake(stream: DataFrame, out: str) -> None:
@@ -204,17 +250,3 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _latest_version(spark: SparkSession, table: str, below: int | None = None) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(table)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            v = int(name[2:])
-            if below is None or v < below:
-                versions.append(v)
-    return max(versions)
