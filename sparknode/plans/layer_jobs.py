@@ -18,6 +18,8 @@ from sparknode.operators import graph as G
 from sparknode.operators import layers as LY
 from sparknode.operators import sampling as SA
 from sparknode.plans.common import Tables
+from sparknode.plans.feature_jobs import BASE_CTE
+from sparknode.plans.graph_jobs import NODES_CTE
 
 WIDTH = 4
 RELS = list(G.RELATIONS)
@@ -47,6 +49,31 @@ class LayerInputs:
         return G.typed_edges(self.edges, self.nodes)
 
 
+def _w_sql(k: int, i: int, j: str) -> str:
+    """SQL for the formula weight ``W_k[i][j]``."""
+    return f"(((7 * {i} + 3 * {j} + 5 * {k}) % 11) - 5) / 10.0"
+
+
+# Papers with a base vector, their first four values, and the prepared graph
+# (distinct pairs both ways plus one loop per paper) on those papers.
+LAYER_CTES = f"""{NODES_CTE}, {BASE_CTE},
+h AS (SELECT node_id, x[1:4] AS h FROM base),
+hedges AS (SELECT src, dst FROM citations
+           WHERE src IN (SELECT node_id FROM h) AND dst IN (SELECT node_id FROM h)),
+prep AS (SELECT src, dst FROM (SELECT src, dst FROM hedges UNION SELECT dst, src FROM hedges)
+         UNION ALL SELECT node_id, node_id FROM h),
+nb AS (SELECT p.dst AS node_id, [avg(s.h[1]), avg(s.h[2]), avg(s.h[3]), avg(s.h[4])] AS m
+       FROM prep p JOIN h s ON s.node_id = p.src GROUP BY p.dst)"""
+
+NEIGHBOR_MEAN_SQL = f"WITH {LAYER_CTES} SELECT node_id, m AS value FROM nb"
+
+SAGE_CONV_SQL = f"""WITH {LAYER_CTES}
+SELECT node_id, list_transform(range(4), lambda i: {_w_sql(2, "i", "0")}
+         + list_sum(list_transform(range(4), lambda j:
+             {_w_sql(0, "i", "j")} * h[j + 1] + {_w_sql(1, "i", "j")} * m[j + 1]))) AS value
+FROM nb JOIN h USING (node_id)"""
+
+
 def neighbor_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     x = LayerInputs(spark, data_dir)
     return LY.neighbor_mean(x.graph, x.h, WIDTH).select("node_id", F.col("m").alias("value"))

@@ -182,3 +182,10 @@ def test_relation_aggregates(spark, sf_dir, dense):
     for how, fn in [("mean", lambda o: sum(o) / 3), ("max", lambda o: np.max(o, axis=0)),
                     ("min", lambda o: np.min(o, axis=0)), ("stack", lambda o: np.concatenate(o))]:
         _check(LY.relation_sum(wide, J.RELS, how), {v: fn(o) for v, o in outs.items()})
+
+
+def test_layer_sql_oracles(spark, sf_dir):
+    from conftest import assert_same_rows
+    con = duck(sf_dir)
+    assert_same_rows(J.neighbor_mean(spark, sf_dir), con, J.NEIGHBOR_MEAN_SQL, tol=1e-9)
+    assert_same_rows(J.sage_conv(spark, sf_dir), con, J.SAGE_CONV_SQL, tol=1e-9)
