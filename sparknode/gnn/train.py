@@ -134,7 +134,6 @@ def gather_packed(data: GraphData, batches: DataFrame, fanouts, visible: DataFra
     """
     spark = batches.sparkSession
     checkpoint_dir(spark)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if data.in_rows is not None:
         blocks = SA.sample_blocks_indexed(data.in_rows, data.in_deg, batches.select("batch_id", "node_id"),
                                           list(fanouts), seed=cfg.seed, tag=tag)
@@ -165,7 +164,8 @@ def gather_packed(data: GraphData, batches: DataFrame, fanouts, visible: DataFra
                           *(["rel"] if relational else []))
     path = work_dir(spark, f"batches-{tag}")
     for name, df in (("nodes", nodes), ("edges", edges)):
-        df.repartition(n, "batch_id").write.mode("overwrite").partitionBy("batch_id") \
+        # no fixed count: adaptive execution sizes this shuffle to the data
+        df.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id") \
             .parquet(f"{path}/{name}")
     return Packed(spark.read.parquet(f"{path}/nodes"), spark.read.parquet(f"{path}/edges"), path)
 
@@ -197,12 +197,16 @@ def gather(data: GraphData, batches: DataFrame, fanouts, visible: DataFrame, tag
     return packed.nodes, packed.edges
 
 
-def per_batch(packed: Packed, fn, schema) -> DataFrame:
+def per_batch(packed: Packed, fn, schema, n_parts: int | None = None) -> DataFrame:
     """Run ``fn(key, nodes, edges)`` once per batch: node rows and block rows
     are cogrouped by ``batch_id``, so each task holds one batch whole, bounded
-    by the batch size and fanouts."""
-    return packed.nodes.groupBy("batch_id").cogroup(packed.edges.groupBy("batch_id")) \
-        .applyInPandas(fn, schema)
+    by the batch size and fanouts.  ``n_parts`` sizes the grouping shuffle
+    (default: the session's parallelism), since a step holds few batches."""
+    spark = packed.nodes.sparkSession
+    n = n_parts or spark.sparkContext.defaultParallelism
+    nodes = packed.nodes.repartition(n, "batch_id")
+    edges = packed.edges.repartition(n, "batch_id")
+    return nodes.groupBy("batch_id").cogroup(edges.groupBy("batch_id")).applyInPandas(fn, schema)
 
 
 # ---------------------------------------------------------------- tasks
@@ -382,7 +386,7 @@ def fit(spark: SparkSession, data: GraphData, spec: MD.ModelSpec, cfg: TrainConf
                 step_ids = mine[s:s + cfg.parallel_batches]
                 bc = spark.sparkContext.broadcast(params)
                 fn = _step_fn(spec, bc, cfg.seed)
-                rows = per_batch(packed.only(step_ids), fn, STEP_SCHEMA).collect()
+                rows = per_batch(packed.only(step_ids), fn, STEP_SCHEMA, len(step_ids)).collect()
                 bc.destroy()
                 rows = sorted(rows, key=lambda r: r["batch_id"])
                 n_tot = sum(r["n"] for r in rows)
