@@ -33,6 +33,8 @@ class ModelSpec:
     head: str = "residual"             # residual | plain
     relational: str | None = None      # None | attention | concat
     dropout: float = 0.1
+    feat_drop: float = 0.0             # attention layers: dropout on inputs
+    attn_drop: float = 0.0             # attention layers: dropout on coefficients
     hidden: int = 64
     n_layers: int = 2
     n_classes: int = 23
@@ -58,7 +60,8 @@ SPECS = {
                                 skip_concat=True, residual="sum", between=("dropout",),
                                 final_bn=False, head="plain"),
     "relational_gat": ModelSpec(conv="gat", label_input="capped", relational="attention", heads=(1, 1),
-                                skip_concat=True, between=("dropout",), final_bn=False, dropout=0.2),
+                                skip_concat=True, between=("dropout",), final_bn=False, dropout=0.0,
+                                feat_drop=0.2, attn_drop=0.2),
 }
 
 
@@ -227,8 +230,8 @@ class Forward:
         return T.batch_norm_eval(x, self.p(f"{name}_g"), self.p(f"{name}_b"),
                                  self.p(f"{name}_rm").value, self.p(f"{name}_rv").value)
 
-    def dropout(self, x):
-        rate = self.spec.dropout
+    def dropout(self, x, rate=None):
+        rate = self.spec.dropout if rate is None else rate
         if not self.train or rate <= 0:
             return x
         keep = (self.rng.random(x.shape) >= rate) / (1.0 - rate)
@@ -259,7 +262,8 @@ class Forward:
         else:
             heads = spec.heads[layer]
             H = spec.hidden
-            z = T.reshape(T.matmul(h, self.p(f"{pre}_w")), (lay.n_prev, heads, H))
+            z = T.reshape(T.matmul(self.dropout(h, spec.feat_drop), self.p(f"{pre}_w")),
+                          (lay.n_prev, heads, H))
             el = _head_dot(z, self.p(f"{pre}_al"))
             er = _head_dot(T.rows(z, lay.self_pos), self.p(f"{pre}_ar"))
             e = T.leaky_relu(T.add(T.rows(el, src), T.rows(er, dst)), 0.2)
@@ -268,7 +272,7 @@ class Forward:
             ex = T.exp(T.add(e, -mx[dst]))
             tot = T.segment_sum(ex, dst, lay.n_tgt)
             safe = T.add(tot, (tot.value == 0).astype(float))
-            alpha = T.mul(ex, T.rows(T.recip(safe), dst))
+            alpha = self.dropout(T.mul(ex, T.rows(T.recip(safe), dst)), spec.attn_drop)
             weighted = T.mul(T.rows(z, src), T.reshape(alpha, (len(src), heads, 1)))
             out = T.add(T.segment_sum(weighted, dst, lay.n_tgt), self.p(f"{pre}_b"))
         return self.finish_conv(layer, out), h_self

@@ -27,7 +27,8 @@ def small_batch(rng, n_feats, relational=False):
 @pytest.mark.parametrize("kind", sorted(MD.SPECS))
 def test_gradients_match_finite_differences(kind):
     rng = np.random.default_rng(1)
-    spec = replace(MD.SPECS[kind], hidden=4, in_feats=5, dropout=0.0, heads=(2, 2)
+    spec = replace(MD.SPECS[kind], hidden=4, in_feats=5, dropout=0.0, feat_drop=0.0, attn_drop=0.0,
+                   heads=(2, 2)
                    if MD.SPECS[kind].heads != (1, 1) else (1, 1))
     params = MD.init_params(spec, seed=3)
     batch = small_batch(rng, 5, relational=spec.relational is not None)
@@ -52,3 +53,26 @@ def test_gradients_match_finite_differences(kind):
             assert abs(num - g.reshape(-1)[i]) <= 1e-4 * max(1.0, abs(num)), (name, i, num, g.reshape(-1)[i])
             checked += 1
     assert checked > 10
+
+
+def test_attention_dropouts_keep_gradients_exact():
+    """With fixed masks, gradients of the dropped-out model still match."""
+    rng = np.random.default_rng(2)
+    spec = replace(MD.SPECS["relational_gat"], hidden=4, in_feats=5)
+    params = MD.init_params(spec, seed=4)
+    batch = small_batch(rng, 5, relational=True)
+
+    def loss_of(p):
+        fwd = MD.Forward(spec, p, train=True, rng=np.random.default_rng(7))
+        return T.loge_cross_entropy(fwd.run(batch), batch.labels.astype(np.int64), MD.LOGE_EPS)[0].value
+
+    _, _, grads, _ = MD.batch_gradient(spec, params, batch, np.random.default_rng(7))
+    flat = params["l0_cite_w"].reshape(-1)
+    for i in range(3):
+        old = flat[i]
+        flat[i] = old + 1e-6
+        up = loss_of(params)
+        flat[i] = old - 1e-6
+        down = loss_of(params)
+        flat[i] = old
+        assert abs((up - down) / 2e-6 - grads["l0_cite_w"].reshape(-1)[i]) < 1e-5
