@@ -74,6 +74,19 @@ SELECT node_id, list_transform(range(4), lambda i: {_w_sql(2, "i", "0")}
 FROM nb JOIN h USING (node_id)"""
 
 
+GCN_CONV_SQL = f"""WITH {LAYER_CTES},
+deg AS (SELECT node_id, (SELECT count(*) FROM prep WHERE src = h.node_id) AS out_n,
+               (SELECT count(*) FROM prep WHERE dst = h.node_id) AS in_n FROM h),
+agg AS (SELECT p.dst AS node_id,
+               [sum(s.h[1] / sqrt(a.out_n * b.in_n)), sum(s.h[2] / sqrt(a.out_n * b.in_n)),
+                sum(s.h[3] / sqrt(a.out_n * b.in_n)), sum(s.h[4] / sqrt(a.out_n * b.in_n))] AS a
+        FROM prep p JOIN h s ON s.node_id = p.src
+        JOIN deg a ON a.node_id = p.src JOIN deg b ON b.node_id = p.dst GROUP BY p.dst)
+SELECT node_id, list_transform(range(4), lambda i: {_w_sql(1, "i", "0")}
+         + list_sum(list_transform(range(4), lambda j: {_w_sql(0, "i", "j")} * a[j + 1]))) AS value
+FROM agg"""
+
+
 def neighbor_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     x = LayerInputs(spark, data_dir)
     return LY.neighbor_mean(x.graph, x.h, WIDTH).select("node_id", F.col("m").alias("value"))

@@ -189,3 +189,4 @@ def test_layer_sql_oracles(spark, sf_dir):
     con = duck(sf_dir)
     assert_same_rows(J.neighbor_mean(spark, sf_dir), con, J.NEIGHBOR_MEAN_SQL, tol=1e-9)
     assert_same_rows(J.sage_conv(spark, sf_dir), con, J.SAGE_CONV_SQL, tol=1e-9)
+    assert_same_rows(J.gcn_conv(spark, sf_dir), con, J.GCN_CONV_SQL, tol=1e-9)
