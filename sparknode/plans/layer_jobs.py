@@ -87,6 +87,30 @@ SELECT node_id, list_transform(range(4), lambda i: {_w_sql(1, "i", "0")}
 FROM agg"""
 
 
+ATTENTION_CTES = f"""{LAYER_CTES},
+prepc AS (SELECT src, dst, 0 AS copy FROM (SELECT src, dst FROM hedges UNION SELECT dst, src FROM hedges)
+          UNION ALL
+          SELECT node_id, node_id,
+                 CASE WHEN node_id IN (SELECT src FROM hedges WHERE src = dst) THEN 1 ELSE 0 END FROM h),
+z AS (SELECT node_id, list_transform(range(4), lambda i:
+        list_sum(list_transform(range(4), lambda j: {_w_sql(0, "i", "j")} * h[j + 1]))) AS z FROM h),
+zs AS (SELECT node_id, z,
+              list_sum(list_transform(range(4), lambda j: {_w_sql(1, "0", "j")} * z[j + 1])) AS sl,
+              list_sum(list_transform(range(4), lambda j: {_w_sql(2, "0", "j")} * z[j + 1])) AS sr FROM z),
+e AS (SELECT p.src, p.dst, p.copy, a.z,
+             CASE WHEN a.sl + b.sr > 0 THEN a.sl + b.sr ELSE 0.2 * (a.sl + b.sr) END AS e
+      FROM prepc p JOIN zs a ON a.node_id = p.src JOIN zs b ON b.node_id = p.dst),
+ex AS (SELECT src, dst, copy, z, exp(e - max(e) OVER (PARTITION BY dst)) AS x FROM e),
+att AS (SELECT src, dst, copy, z, x / sum(x) OVER (PARTITION BY dst) AS alpha FROM ex)"""
+
+EDGE_SOFTMAX_SQL = f"WITH {ATTENTION_CTES} SELECT src, dst, copy::INTEGER AS copy, alpha FROM att"
+
+GAT_CONV_SQL = f"""WITH {ATTENTION_CTES},
+agg AS (SELECT dst AS node_id, [sum(alpha * z[1]), sum(alpha * z[2]), sum(alpha * z[3]), sum(alpha * z[4])] AS a
+        FROM att GROUP BY dst)
+SELECT node_id, list_transform(range(4), lambda i: {_w_sql(3, "i", "0")} + a[i + 1]) AS value FROM agg"""
+
+
 def neighbor_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     x = LayerInputs(spark, data_dir)
     return LY.neighbor_mean(x.graph, x.h, WIDTH).select("node_id", F.col("m").alias("value"))

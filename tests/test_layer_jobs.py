@@ -190,3 +190,5 @@ def test_layer_sql_oracles(spark, sf_dir):
     assert_same_rows(J.neighbor_mean(spark, sf_dir), con, J.NEIGHBOR_MEAN_SQL, tol=1e-9)
     assert_same_rows(J.sage_conv(spark, sf_dir), con, J.SAGE_CONV_SQL, tol=1e-9)
     assert_same_rows(J.gcn_conv(spark, sf_dir), con, J.GCN_CONV_SQL, tol=1e-9)
+    assert_same_rows(J.edge_softmax(spark, sf_dir), con, J.EDGE_SOFTMAX_SQL, tol=1e-9)
+    assert_same_rows(J.gat_conv(spark, sf_dir), con, J.GAT_CONV_SQL, tol=1e-9)
