@@ -111,6 +111,24 @@ agg AS (SELECT dst AS node_id, [sum(alpha * z[1]), sum(alpha * z[2]), sum(alpha
 SELECT node_id, list_transform(range(4), lambda i: {_w_sql(3, "i", "0")} + a[i + 1]) AS value FROM agg"""
 
 
+RELATION_CONV_SQL = f"""WITH {LAYER_CTES},
+rel AS (SELECT src, dst, 0 AS r FROM (SELECT DISTINCT src, dst FROM hedges)
+        UNION ALL SELECT dst, src, 1 FROM (SELECT DISTINCT src, dst FROM hedges)
+        UNION ALL SELECT node_id, node_id, 2 FROM h),
+rm AS (SELECT p.dst AS node_id, p.r, [avg(s.h[1]), avg(s.h[2]), avg(s.h[3]), avg(s.h[4])] AS m
+       FROM rel p JOIN h s ON s.node_id = p.src GROUP BY p.dst, p.r),
+mm AS (SELECT node_id, list_transform(range(4), lambda i:
+         list_sum(list_transform(range(4), lambda j: {_w_sql("(3 * r + 1)", "i", "j")} * m[j + 1]))) AS v
+       FROM rm),
+msum AS (SELECT node_id, [sum(v[1]), sum(v[2]), sum(v[3]), sum(v[4])] AS v FROM mm GROUP BY node_id)
+SELECT node_id, list_transform(range(4), lambda i:
+         list_sum(list_transform(range(3), lambda q:
+           list_sum(list_transform(range(4), lambda j: {_w_sql("(3 * q)", "i", "j")} * h[j + 1]))
+           + {_w_sql("(3 * q + 2)", "i", "0")}))
+         + coalesce(v[i + 1], 0)) AS value
+FROM h LEFT JOIN msum USING (node_id)"""
+
+
 def neighbor_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     x = LayerInputs(spark, data_dir)
     return LY.neighbor_mean(x.graph, x.h, WIDTH).select("node_id", F.col("m").alias("value"))

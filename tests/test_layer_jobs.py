@@ -192,3 +192,4 @@ def test_layer_sql_oracles(spark, sf_dir):
     assert_same_rows(J.gcn_conv(spark, sf_dir), con, J.GCN_CONV_SQL, tol=1e-9)
     assert_same_rows(J.edge_softmax(spark, sf_dir), con, J.EDGE_SOFTMAX_SQL, tol=1e-9)
     assert_same_rows(J.gat_conv(spark, sf_dir), con, J.GAT_CONV_SQL, tol=1e-9)
+    assert_same_rows(J.relation_conv(spark, sf_dir), con, J.RELATION_CONV_SQL, tol=1e-9)
