@@ -129,6 +129,34 @@ SELECT node_id, list_transform(range(4), lambda i:
 FROM h LEFT JOIN msum USING (node_id)"""
 
 
+GATED_RESIDUAL_SQL = f"""WITH {LAYER_CTES},
+sg AS (SELECT node_id, h, list_transform(range(4), lambda i: {_w_sql(2, "i", "0")}
+         + list_sum(list_transform(range(4), lambda j:
+             {_w_sql(0, "i", "j")} * h[j + 1] + {_w_sql(1, "i", "j")} * m[j + 1]))) AS nw
+       FROM nb JOIN h USING (node_id)),
+g AS (SELECT node_id, h, nw, 1 / (1 + exp(-(list_sum(list_transform(range(4), lambda j:
+        {_w_sql(4, "0", "j")} * nw[j + 1])) + {_w_sql(4, "1", "0")}))) AS gate FROM sg)
+SELECT node_id, gate, list_transform(range(4), lambda i: h[i + 1] + gate * nw[i + 1]) AS value FROM g"""
+
+
+def _mlp_sql(k: int, x: str) -> str:
+    """``ELU((W_k x + b_(k+1)) / sqrt(1 + 1e-5))`` as a DuckDB list expression."""
+    pre = (f"(({_w_sql(k + 1, 'i', '0')} + list_sum(list_transform(range(4), lambda j: "
+           f"{_w_sql(k, 'i', 'j')} * {x}[j + 1]))) / sqrt(1 + 1e-5))")
+    return f"list_transform(range(4), lambda i: CASE WHEN {pre} > 0 THEN {pre} ELSE exp({pre}) - 1 END)"
+
+
+CLASSIFIER_HEAD_SQL = f"""WITH {NODES_CTE}, {BASE_CTE},
+h AS (SELECT node_id, x[1:4] AS h FROM base),
+g AS (SELECT node_id, list_transform(range(4), lambda i: h[i + 1] + 0.618 ^ 2 * y[i + 1]) AS g
+      FROM (SELECT node_id, h, {_mlp_sql(0, "h")} AS y FROM h)),
+f AS (SELECT node_id, list_transform(range(4), lambda i: g[i + 1] + 0.618 ^ 3 * y[i + 1]) AS f
+      FROM (SELECT node_id, g, {_mlp_sql(2, "g")} AS y FROM g))
+SELECT node_id, list_transform(range(23), lambda i: {_w_sql(5, "i", "0")}
+         + list_sum(list_transform(range(4), lambda j: {_w_sql(4, "i", "j")} * f[j + 1]))) AS logits
+FROM f"""
+
+
 def neighbor_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     x = LayerInputs(spark, data_dir)
     return LY.neighbor_mean(x.graph, x.h, WIDTH).select("node_id", F.col("m").alias("value"))

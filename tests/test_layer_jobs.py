@@ -193,3 +193,5 @@ def test_layer_sql_oracles(spark, sf_dir):
     assert_same_rows(J.edge_softmax(spark, sf_dir), con, J.EDGE_SOFTMAX_SQL, tol=1e-9)
     assert_same_rows(J.gat_conv(spark, sf_dir), con, J.GAT_CONV_SQL, tol=1e-9)
     assert_same_rows(J.relation_conv(spark, sf_dir), con, J.RELATION_CONV_SQL, tol=1e-9)
+    assert_same_rows(J.gated_residual(spark, sf_dir), con, J.GATED_RESIDUAL_SQL, tol=1e-9)
+    assert_same_rows(J.classifier_head(spark, sf_dir), con, J.CLASSIFIER_HEAD_SQL, tol=1e-9)
