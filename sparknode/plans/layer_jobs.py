@@ -20,6 +20,8 @@ from sparknode.operators import sampling as SA
 from sparknode.plans.common import Tables
 from sparknode.plans.feature_jobs import BASE_CTE
 from sparknode.plans.graph_jobs import NODES_CTE
+from sparknode.plans.label_jobs import LAB_CTE
+from sparknode.plans.sampling_jobs import SEEDS_CTE
 
 WIDTH = 4
 RELS = list(G.RELATIONS)
@@ -157,6 +159,31 @@ SELECT node_id, list_transform(range(23), lambda i: {_w_sql(5, "i", "0")}
 FROM f"""
 
 
+def _dims(expr: str, agg: str, over: str = "") -> str:
+    """``[agg(expr[1]) over, ..., agg(expr[4]) over]``."""
+    return "[" + ", ".join(f"{agg}({expr}[{d}]){over}" for d in range(1, 5)) + "]"
+
+
+BATCH_NORM_SQL = f"""WITH {NODES_CTE}, {BASE_CTE}, {LAB_CTE}, {SEEDS_CTE},
+h AS (SELECT node_id, x[1:4] AS h FROM base),
+sh AS (SELECT s.batch_id, s.node_id, h.h FROM seeds s JOIN h USING (node_id)),
+st AS (SELECT batch_id, {_dims("h", "avg")} AS mu, {_dims("h", "var_pop")} AS v FROM sh GROUP BY batch_id)
+SELECT batch_id, node_id,
+       list_transform(range(4), lambda i: (h[i + 1] - mu[i + 1]) / sqrt(v[i + 1] + 1e-5)) AS value
+FROM sh JOIN st USING (batch_id)"""
+
+_ELU_Y = ("list_transform(range(4), lambda i: CASE WHEN {p} > 0 THEN {p} ELSE exp({p}) - 1 END)")
+_SKIP_PRE = (f"({_w_sql(6, 'i', '0')} + list_sum(list_transform(range(8), lambda j: "
+             f"{_w_sql(5, 'i', 'j')} * list_concat(m, h)[j + 1])))")
+
+SKIP_CONCAT_SQL = f"""WITH {LAYER_CTES},
+yy AS (SELECT node_id, {_ELU_Y.format(p=_SKIP_PRE)} AS y FROM nb JOIN h USING (node_id)),
+ys AS (SELECT node_id, y, {_dims("y", "avg", " OVER ()")} AS mu, {_dims("y", "var_pop", " OVER ()")} AS v
+       FROM yy)
+SELECT node_id, list_transform(range(4), lambda i: (y[i + 1] - mu[i + 1]) / sqrt(v[i + 1] + 1e-5)) AS value
+FROM ys"""
+
+
 def neighbor_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     x = LayerInputs(spark, data_dir)
     return LY.neighbor_mean(x.graph, x.h, WIDTH).select("node_id", F.col("m").alias("value"))

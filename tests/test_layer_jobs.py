@@ -195,3 +195,5 @@ def test_layer_sql_oracles(spark, sf_dir):
     assert_same_rows(J.relation_conv(spark, sf_dir), con, J.RELATION_CONV_SQL, tol=1e-9)
     assert_same_rows(J.gated_residual(spark, sf_dir), con, J.GATED_RESIDUAL_SQL, tol=1e-9)
     assert_same_rows(J.classifier_head(spark, sf_dir), con, J.CLASSIFIER_HEAD_SQL, tol=1e-9)
+    assert_same_rows(J.batch_norm(spark, sf_dir), con, J.BATCH_NORM_SQL, tol=1e-8)
+    assert_same_rows(J.skip_concat(spark, sf_dir), con, J.SKIP_CONCAT_SQL, tol=1e-8)
