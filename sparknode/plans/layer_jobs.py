@@ -113,15 +113,17 @@ agg AS (SELECT dst AS node_id, [sum(alpha * z[1]), sum(alpha * z[2]), sum(alpha
 SELECT node_id, list_transform(range(4), lambda i: {_w_sql(3, "i", "0")} + a[i + 1]) AS value FROM agg"""
 
 
-RELATION_CONV_SQL = f"""WITH {LAYER_CTES},
+RELATION_CTES = f"""{LAYER_CTES},
 rel AS (SELECT src, dst, 0 AS r FROM (SELECT DISTINCT src, dst FROM hedges)
         UNION ALL SELECT dst, src, 1 FROM (SELECT DISTINCT src, dst FROM hedges)
         UNION ALL SELECT node_id, node_id, 2 FROM h),
 rm AS (SELECT p.dst AS node_id, p.r, [avg(s.h[1]), avg(s.h[2]), avg(s.h[3]), avg(s.h[4])] AS m
        FROM rel p JOIN h s ON s.node_id = p.src GROUP BY p.dst, p.r),
-mm AS (SELECT node_id, list_transform(range(4), lambda i:
+mm AS (SELECT node_id, r, list_transform(range(4), lambda i:
          list_sum(list_transform(range(4), lambda j: {_w_sql("(3 * r + 1)", "i", "j")} * m[j + 1]))) AS v
-       FROM rm),
+       FROM rm)"""
+
+RELATION_CONV_SQL = f"""WITH {RELATION_CTES},
 msum AS (SELECT node_id, [sum(v[1]), sum(v[2]), sum(v[3]), sum(v[4])] AS v FROM mm GROUP BY node_id)
 SELECT node_id, list_transform(range(4), lambda i:
          list_sum(list_transform(range(3), lambda q:
@@ -184,6 +186,20 @@ SELECT node_id, list_transform(range(4), lambda i: (y[i + 1] - mu[i + 1]) / sqrt
 FROM ys"""
 
 
+RELATION_ATTENTION_SQL = f"""WITH {RELATION_CTES},
+hq AS (SELECT node_id, h, unnest(range(3)) AS q FROM h),
+oo AS (SELECT hq.node_id, hq.q, list_transform(range(4), lambda i:
+         list_sum(list_transform(range(4), lambda j: {_w_sql("(3 * q)", "i", "j")} * h[j + 1]))
+         + {_w_sql("(3 * q + 2)", "i", "0")} + coalesce(mm.v[i + 1], 0)) AS o
+       FROM hq LEFT JOIN mm ON mm.node_id = hq.node_id AND mm.r = hq.q),
+sc AS (SELECT node_id, o, list_sum(list_transform(range(4), lambda j: {_w_sql(9, "0", "j")} * o[j + 1]))
+                          + {_w_sql(9, "1", "0")} AS s FROM oo),
+be AS (SELECT node_id, o, exp(s - max(s) OVER (PARTITION BY node_id)) AS x FROM sc),
+bb AS (SELECT node_id, o, x / sum(x) OVER (PARTITION BY node_id) AS beta FROM be)
+SELECT node_id, [sum(beta * o[1]), sum(beta * o[2]), sum(beta * o[3]), sum(beta * o[4])] AS value
+FROM bb GROUP BY node_id"""
+
+
 def neighbor_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     x = LayerInputs(spark, data_dir)
     return LY.neighbor_mean(x.graph, x.h, WIDTH).select("node_id", F.col("m").alias("value"))
