@@ -200,6 +200,24 @@ SELECT node_id, [sum(beta * o[1]), sum(beta * o[2]), sum(beta * o[3]), sum(beta
 FROM bb GROUP BY node_id"""
 
 
+BATCH_NORM_RUNNING_STATS_SQL = f"""WITH RECURSIVE {NODES_CTE}, {BASE_CTE}, {LAB_CTE}, {SEEDS_CTE},
+h AS (SELECT node_id, x[1:4] AS h FROM base),
+sh AS (SELECT s.batch_id, h.h FROM seeds s JOIN h USING (node_id)),
+st AS (SELECT (row_number() OVER (ORDER BY batch_id) - 1)::BIGINT AS k, count(*) AS n,
+              {_dims("h", "avg")} AS mu, {_dims("h", "var_samp")} AS v
+       FROM sh GROUP BY batch_id),
+run(k, mean, var) AS (
+  SELECT -1::BIGINT, [0.0, 0.0, 0.0, 0.0]::DOUBLE[], [1.0, 1.0, 1.0, 1.0]::DOUBLE[]
+  UNION ALL
+  SELECT st.k, list_transform(range(4), lambda i: 0.9 * run.mean[i + 1] + 0.1 * st.mu[i + 1]),
+         CASE WHEN st.n >= 2 THEN list_transform(range(4), lambda i: 0.9 * run.var[i + 1] + 0.1 * st.v[i + 1])
+              ELSE run.var END
+  FROM run JOIN st ON st.k = run.k + 1),
+last AS (SELECT mean, var FROM run ORDER BY k DESC LIMIT 1)
+SELECT d::INTEGER AS dim, mean[d + 1] AS running_mean, var[d + 1] AS running_var
+FROM (SELECT mean, var, unnest(range(4)) AS d FROM last)"""
+
+
 def neighbor_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     x = LayerInputs(spark, data_dir)
     return LY.neighbor_mean(x.graph, x.h, WIDTH).select("node_id", F.col("m").alias("value"))

@@ -198,3 +198,5 @@ def test_layer_sql_oracles(spark, sf_dir):
     assert_same_rows(J.batch_norm(spark, sf_dir), con, J.BATCH_NORM_SQL, tol=1e-8)
     assert_same_rows(J.skip_concat(spark, sf_dir), con, J.SKIP_CONCAT_SQL, tol=1e-8)
     assert_same_rows(J.relation_attention(spark, sf_dir), con, J.RELATION_ATTENTION_SQL, tol=1e-9)
+    assert_same_rows(J.batch_norm_running_stats(spark, sf_dir), con, J.BATCH_NORM_RUNNING_STATS_SQL,
+                     tol=1e-9)
