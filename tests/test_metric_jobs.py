@@ -134,3 +134,12 @@ def test_warm_start_chains(spark):
     assert got == {"a": ("a", 0, False), "b": ("a", 1, False), "c": ("a", 2, False),
                    "d": (None, 1, True), "e": (None, 1, True), "f": (None, 1, True),
                    "g": (None, 0, True)}
+
+
+def test_history_rules_match_recursive_sql(spark, sf_dir, odd_dir):
+    for d in (sf_dir, odd_dir):
+        con = duck(d)
+        assert_same_rows(J.early_stopping(spark, d), con, J.EARLY_STOPPING_SQL)
+        assert_same_rows(J.loss_early_stopping(spark, d), con, J.LOSS_EARLY_STOPPING_SQL)
+        assert_same_rows(J.best_run_selection(spark, d), con, J.BEST_RUN_SELECTION_SQL)
+        assert_same_rows(J.cv_summary(spark, d), con, J.CV_SUMMARY_SQL)
