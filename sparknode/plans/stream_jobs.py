@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sparknode.plans.common import Tables, output_dir, report
 from sparknode.plans.graph_jobs import GRAPH_CTES
+from sparknode.plans.metric_jobs import walk_sql
 from sparknode.streaming import intake as S
 
 
@@ -61,3 +62,8 @@ def streaming_early_stopping_monitor(spark: SparkSession, data_dir: str,
     out = output_dir(spark, "streaming_early_stopping_monitor", out_dir)
     S.early_stopping_monitor(S.read_stream(spark, data_dir, "train_log"), out)
     return S.monitor_status(spark, out)
+
+
+STREAMING_EARLY_STOPPING_MONITOR_SQL = walk_sql("accuracy", "o.v >= w.best") + """
+SELECT run_id, best_epoch::INTEGER AS best_epoch, best AS best_accuracy,
+       stop_epoch::INTEGER AS stop_epoch FROM final"""

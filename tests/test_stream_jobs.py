@@ -22,6 +22,8 @@ def test_stream_jobs_match_batch_results(spark, sf_dir):
     want = {r["run_id"]: (r["run_id"], r["best_epoch"], r["best_accuracy"], r["stop_epoch"])
             for r in M.early_stopping(spark, sf_dir).collect()}
     assert got == want
+    assert_same_rows(J.streaming_early_stopping_monitor(spark, sf_dir, os.path.join(out, "e")), con,
+                     J.STREAMING_EARLY_STOPPING_MONITOR_SQL)
 
 
 def test_restart_neither_loses_nor_repeats(spark, sf_dir):
