@@ -143,3 +143,16 @@ def test_history_rules_match_recursive_sql(spark, sf_dir, odd_dir):
         assert_same_rows(J.loss_early_stopping(spark, d), con, J.LOSS_EARLY_STOPPING_SQL)
         assert_same_rows(J.best_run_selection(spark, d), con, J.BEST_RUN_SELECTION_SQL)
         assert_same_rows(J.cv_summary(spark, d), con, J.CV_SUMMARY_SQL)
+
+
+def test_warm_start_chains_match_recursive_sql(spark, sf_dir, odd_dir):
+    import duckdb
+    for d in (sf_dir, odd_dir):
+        assert_same_rows(J.warm_start_chains(spark, d), duck(d), J.WARM_START_CHAINS_SQL)
+    # made-up runs with a chain, a missing link, a cycle and a self link
+    con = duckdb.connect()
+    con.execute("""CREATE TABLE train_runs AS SELECT * FROM (VALUES ('a', NULL), ('b', 'a'), ('c', 'b'),
+                   ('d', 'zz'), ('e', 'f'), ('f', 'e'), ('g', 'g')) t(run_id, warm_start_from)""")
+    runs = spark.createDataFrame(con.sql("SELECT * FROM train_runs").fetchall(),
+                                 "run_id string, warm_start_from string")
+    assert_same_rows(J.trace_warm_starts(runs), con, J.WARM_START_CHAINS_SQL)
