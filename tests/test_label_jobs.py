@@ -21,6 +21,7 @@ CASES = [
     (S.batch_label_tokens, S.BATCH_LABEL_TOKENS_SQL),
     (S.khop_neighborhood_sizes, S.KHOP_NEIGHBORHOOD_SIZES_SQL),
     (S.frontier_sizes, S.FRONTIER_SIZES_SQL),
+    (S.gather_batch, S.GATHER_BATCH_SQL),
 ]
 
 
