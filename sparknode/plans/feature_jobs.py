@@ -38,6 +38,7 @@ def _emb(t: Tables, set_id: int = 1) -> DataFrame:
 
 
 def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-dimension count, mean and population deviation of the valid base features."""
     return FE.moments(_base(Tables(spark, data_dir)), "features")
 
 
@@ -48,6 +49,7 @@ FROM long GROUP BY dim"""
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base features z-scored per dimension over all papers with a valid vector."""
     return FE.standardize(_base(Tables(spark, data_dir)), "features")
 
 
@@ -56,10 +58,12 @@ SELECT node_id, z AS features FROM zs"""
 
 
 def pca_features(spark: SparkSession, data_dir: str, k: int = 196) -> DataFrame:
+    """The 196 leading principal components of the base features, centred and sign-fixed."""
     return FE.pca(_base(Tables(spark, data_dir)), "features", k)
 
 
 def concat_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Base features followed by the first embedding set, for papers that have both."""
     t = Tables(spark, data_dir)
     out = output_dir(spark, "concat_features", out_dir)
     base, emb = _base(t), _emb(t)

@@ -53,6 +53,7 @@ WHERE src IN (SELECT node_id FROM nodes) AND dst IN (SELECT node_id FROM nodes)"
 
 
 def to_bidirected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undirected citation graph: every edge both ways, each pair once."""
     t = Tables(spark, data_dir)
     return G.to_bidirected(t.edges)
 
@@ -61,6 +62,7 @@ TO_BIDIRECTED_SQL = f"{GRAPH_CTES}, {SYM_CTE} SELECT src, dst FROM sym"
 
 
 def add_self_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Citation edges between known papers, repeats kept, plus one (v, v) row per paper."""
     t = Tables(spark, data_dir)
     return G.add_self_loops(t.edges, t.nodes)
 
@@ -85,6 +87,7 @@ PREPARED_GRAPH_SQL = f"{GRAPH_CTES}, {SYM_CTE}, {PREPARED_CTE} SELECT src, dst F
 
 
 def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In- and out-degree of every paper; also the count features."""
     t = Tables(spark, data_dir)
     return G.degrees(t.edges, t.nodes)
 
@@ -93,6 +96,7 @@ NODE_DEGREES_SQL = f"{GRAPH_CTES}, {DEGREES_CTE} SELECT node_id, in_degree, out_
 
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes of the citation graph: papers, edges, distinct pairs, self-citations, dangling and isolated."""
     t = Tables(spark, data_dir)
     return G.graph_summary(t.citations.select("src", "dst"), t.nodes)
 
@@ -109,6 +113,7 @@ SELECT (SELECT count(*) FROM nodes) AS n_nodes,
 
 
 def typed_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The graph as cite, cite_by and self_loop relations for multi-relation models."""
     t = Tables(spark, data_dir)
     return G.typed_edges(t.edges, t.nodes)
 
@@ -120,6 +125,7 @@ UNION ALL SELECT node_id, node_id, 'self_loop' FROM nodes"""
 
 
 def degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many papers have each in- and out-degree."""
     t = Tables(spark, data_dir)
     return G.degree_histogram(G.degrees(t.edges, t.nodes))
 
@@ -131,11 +137,13 @@ SELECT 'out', out_degree, count(*) FROM degrees GROUP BY 1, 2"""
 
 
 def degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate degree quantiles (0.5 to 0.999) for sizing fanouts and spotting skew."""
     t = Tables(spark, data_dir)
     return G.degree_quantiles(G.degrees(t.edges, t.nodes))
 
 
 def top_cited_papers(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The most cited papers with external ids and citation counts."""
     t = Tables(spark, data_dir)
     return G.top_cited(G.degrees(t.edges, t.nodes), t.paper_ids, k)
 
@@ -151,6 +159,7 @@ WHERE r.rank <= 100"""
 
 
 def class_homophily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per citing category, how many non-loop citations stay within the category."""
     t = Tables(spark, data_dir)
     return G.class_homophily(t.edges, t.labels)
 

@@ -68,6 +68,7 @@ SELECT node_id, min(paper_id) AS paper_id FROM usable GROUP BY node_id HAVING co
 
 
 def split_masks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, validation, test and train-plus-validation flags per paper."""
     return SP.split_masks(Tables(spark, data_dir).labels)
 
 
@@ -81,6 +82,7 @@ FROM lab"""
 
 
 def stratified_kfold(spark: SparkSession, data_dir: str, fold: int = 0, k: int = 10) -> DataFrame:
+    """Ten stratified folds over train and val papers with a keyed shuffle; one fold validates."""
     return SP.stratified_kfold(Tables(spark, data_dir).labels, k=k, fold=fold)
 
 
@@ -98,6 +100,7 @@ FROM ranked JOIN offs USING (label)"""
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of papers per split, labelled papers, and train/val papers lacking a label."""
     return SP.split_summary(Tables(spark, data_dir).labels)
 
 
@@ -113,6 +116,7 @@ FROM lab"""
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Papers per split and category, with each category's share of the split."""
     return SP.class_balance(Tables(spark, data_dir).labels)
 
 
@@ -123,6 +127,7 @@ SELECT split, label, n, n::DOUBLE / sum(n) OVER (PARTITION BY split) AS share FR
 
 
 def label_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation and scoring label tokens (label + 1 when visible, 0 when hidden)."""
     return SP.phase_tokens(Tables(spark, data_dir).labels)
 
 
@@ -136,6 +141,7 @@ FROM lab"""
 
 
 def label_tokens_collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same tokens in the literal encoding where a hidden label shares class 0's token."""
     return SP.phase_tokens(Tables(spark, data_dir).labels, encoding="collapsed")
 
 
@@ -150,6 +156,7 @@ FROM lab"""
 
 def perturb_labels(spark: SparkSession, data_dir: str, rate: float = 0.15,
                    epoch: int = 0) -> DataFrame:
+    """Scoring tokens with about 15% replaced by a keyed uniform class token."""
     tokens = SP.phase_tokens(Tables(spark, data_dir).labels) \
         .select("node_id", F.col("score_token").alias("token"))
     return SP.perturb_tokens(tokens, rate=rate, epoch=epoch)
@@ -166,6 +173,7 @@ FROM tok"""
 
 
 def embed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each paper's scoring label token and its norm-capped embedding row."""
     tokens = SP.phase_tokens(Tables(spark, data_dir).labels) \
         .select("node_id", F.col("score_token").alias("token"))
     return SP.embed_labels(tokens, SP.formula_label_table(spark)).select("node_id", "token", "label_vec")

@@ -219,27 +219,32 @@ FROM (SELECT mean, var, unnest(range(4)) AS d FROM last)"""
 
 
 def neighbor_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of the neighbours' first four features over the prepared graph."""
     x = LayerInputs(spark, data_dir)
     return LY.neighbor_mean(x.graph, x.h, WIDTH).select("node_id", F.col("m").alias("value"))
 
 
 def sage_conv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One mean-aggregation layer with fixed formula weights."""
     x = LayerInputs(spark, data_dir)
     return LY.sage_conv(x.graph, x.h, W(0), W(1), b(2))
 
 
 def gcn_conv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One graph convolution with symmetric degree normalization and fixed formula weights."""
     x = LayerInputs(spark, data_dir)
     return LY.gcn_conv(x.graph, x.h, W(0), b(1))
 
 
 def edge_softmax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attention weight of every prepared-graph row, normalized over its target's in-rows."""
     x = LayerInputs(spark, data_dir)
     out = LY.edge_softmax(x.graph, x.h, W(0), W(1)[0], W(2)[0])
     return out.select("src", "dst", F.col("copy").cast("int"), "alpha")
 
 
 def gat_conv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One attention head over the prepared graph with fixed formula weights."""
     x = LayerInputs(spark, data_dir)
     return LY.gat_conv(x.graph, x.h, W(0), W(1)[0], W(2)[0], b(3))
 
@@ -252,10 +257,12 @@ def _relation_outputs(x: LayerInputs) -> DataFrame:
 
 
 def relation_conv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean aggregation with separate weights for cite, cite_by and self_loop, summed."""
     return LY.relation_sum(_relation_outputs(LayerInputs(spark, data_dir)), RELS)
 
 
 def relation_attention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-relation layer outputs combined by a softmax over relation scores."""
     outs = _relation_outputs(LayerInputs(spark, data_dir))
     return LY.relation_attention(outs, RELS, W(9)[0], W(9)[1][0])
 
@@ -266,11 +273,13 @@ def _seed_h(x: LayerInputs) -> DataFrame:
 
 
 def batch_norm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalize each seed's first four features with its batch's own mean and population variance."""
     x = LayerInputs(spark, data_dir)
     return LY.batch_norm_train(_seed_h(x), WIDTH).select("batch_id", "node_id", "value")
 
 
 def batch_norm_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running mean and variance after feeding the seed batches in order, momentum 0.1."""
     x = LayerInputs(spark, data_dir)
     seeds = _seed_h(x)
     stats = seeds.groupBy("batch_id").agg(
@@ -281,6 +290,7 @@ def batch_norm_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gated_residual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean-aggregation layer added to its input through a per-paper sigmoid gate."""
     x = LayerInputs(spark, data_dir)
     new = LY.sage_conv(x.graph, x.h, W(0), W(1), b(2)).withColumnRenamed("value", "new")
     j = x.h.join(new, "node_id")
@@ -289,6 +299,7 @@ def gated_residual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skip_concat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbour mean and own vector concatenated, projected, ELU, normalized over all papers."""
     x = LayerInputs(spark, data_dir)
     m = LY.neighbor_mean(x.graph, x.h, WIDTH)
     j = x.h.join(m, "node_id")

@@ -21,6 +21,7 @@ from sparknode.streaming import intake as S
 
 def streaming_citation_intake(spark: SparkSession, data_dir: str,
                               out_dir: str | None = None) -> DataFrame:
+    """Append arriving citation rows between known papers; quarantine the rest."""
     t = Tables(spark, data_dir)
     out = output_dir(spark, "streaming_citation_intake", out_dir)
     S.citation_intake(S.read_stream(spark, data_dir, "citations"), t.nodes, out)
@@ -39,6 +40,7 @@ WHERE src IN (SELECT node_id FROM nodes) AND dst IN (SELECT node_id FROM nodes)"
 
 def streaming_degree_upsert(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
+    """Keep per-paper degrees current as citation rows stream in."""
     t = Tables(spark, data_dir)
     out = output_dir(spark, "streaming_degree_upsert", out_dir)
     S.degree_upsert(S.read_stream(spark, data_dir, "citations"), t.nodes, out)
@@ -47,6 +49,7 @@ def streaming_degree_upsert(spark: SparkSession, data_dir: str,
 
 def daily_citation_intake(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
+    """Rows, citing and cited papers per UTC day of arrival, counted over a stream."""
     out = output_dir(spark, "daily_citation_intake", out_dir)
     S.daily_intake(S.read_stream(spark, data_dir, "citations"), out)
     return S.daily_counts(spark, out)
@@ -59,6 +62,7 @@ FROM citations GROUP BY 1"""
 
 def streaming_early_stopping_monitor(spark: SparkSession, data_dir: str,
                                      out_dir: str | None = None) -> DataFrame:
+    """Follow validation logs as a stream and keep each run's best and stop epoch."""
     out = output_dir(spark, "streaming_early_stopping_monitor", out_dir)
     S.early_stopping_monitor(S.read_stream(spark, data_dir, "train_log"), out)
     return S.monitor_status(spark, out)
