@@ -64,6 +64,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job's tables."""
     base = spark.conf.get("sparknode.output.dir", None) or os.path.join(
-        checkpoint_dir(spark).replace("file:", ""), "sparknode-out")
+        checkpoint_dir(spark), "sparknode-out")
     path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
     return path
