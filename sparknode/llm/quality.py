@@ -17,59 +17,64 @@ BUCKETS = 1 << 16
 PRIOR = 10  # n-grams that each bucket is taken to have in both, before counting
 
 
+def word_hashes(words):
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
 def _repeated_words(hashes):
     """Words lying in three-word windows that occur twice or more.
 
-    Windows are sorted together with their positions, so that equal ones are
-    neighbours.  Sorted again by position, each repeated window adds the words
-    up to the next one, three at most.
+    If any window repeats, windows are sorted together with their positions, so
+    that equal ones are neighbours.  Sorted again by position, each repeated
+    window adds the words up to the next one, three at most.
     """
-    windows = F.transform(F.slice(hashes, 1, F.size(hashes) - 2), lambda x, i: F.struct(
-        F.xxhash64(x, F.get(hashes, i + 1), F.get(hashes, i + 2)).alias("w"), i.alias("i")))
-    repeated = let(F.sort_array(windows), lambda s: F.transform(F.filter(
-        s, lambda x, i: (x["w"] == F.get(s, i + 1)["w"]) | (x["w"] == F.get(s, i - 1)["w"])),
-        lambda x: x["i"]))
-    added = let(F.sort_array(repeated), lambda p: F.transform(
-        p, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(p, i + 1) - x, F.lit(3)))))
-    return F.when(F.size(hashes) < 4, F.lit(0)).otherwise(
-        F.aggregate(added, F.lit(0), lambda a, x: a + x))
-
-
-def text_counts(df: DataFrame, text_col: str = "text") -> DataFrame:
+    def repeated(windows):
+        placed = F.transform(windows, lambda w, i: F.struct(w.alias("w"), i.alias("i")))
+        return let(F.sort_array(placed), lambda s: F.sort_array(F.transform(F.filter(
+            s, lambda x, i: (x["w"] == F.get(s, i + 1)["w"]) | (x["w"] == F.get(s, i - 1)["w"])),
+            lambda x: x["i"])))
+
+    def covered(places):
+        return F.aggregate(F.transform(places, lambda x, i: F.least(
+            F.lit(3), F.coalesce(F.get(places, i + 1) - x, F.lit(3)))), F.lit(0), lambda a, x: a + x)
+
+    windows = F.transform(F.slice(hashes, 1, F.size(hashes) - 2),
+                          lambda x, i: F.xxhash64(x, F.get(hashes, i + 1), F.get(hashes, i + 2)))
+    return F.when(F.size(hashes) < 4, F.lit(0)).otherwise(let(windows, lambda w: F.when(
+        F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(let(repeated(w), covered))))
+
+
+def text_counts(df: DataFrame, text_col: str = "text", hashes=None) -> DataFrame:
     """Add the counts that the fixed rules use: n_words, word_chars, n_symbols,
-    n_dup_lines, n_repeat_words and base_failed.  A null text has no words."""
+    n_dup_lines, n_repeat_words and base_failed.  A null text has no words.
+    ``hashes`` may give the word hashes of the text if they are at hand."""
+    if hashes is None:
+        return text_counts(df.withColumn("_hashes", word_hashes(words_of(F.col(text_col)))),
+                           text_col, F.col("_hashes")).drop("_hashes")
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
-    hashes = F.transform(words_of(F.col(text_col)), lambda w: F.xxhash64(w))
-    return (df.withColumn("_hashes", hashes).withColumn("_lines", lines)
-            .withColumn("n_words", F.size("_hashes").cast("long"))
-            .withColumn("word_chars", (F.length(text) - F.regexp_count(text, F.lit(GAP))).cast("long"))
-            .withColumn("n_symbols", F.regexp_count(text, F.lit(SYMBOLS)).cast("long"))
-            .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines")))
-                        .cast("long"))
-            .withColumn("n_repeat_words", let(F.col("_hashes"), _repeated_words).cast("long"))
-            .withColumn("base_failed", (F.col("n_words") < 50)
-                        | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-            .drop("_hashes", "_lines"))
-
-
-def token_hashes(text):
-    """Hashes of a text's tokens: runs of letters and digits, and runs of other
-    characters that are not spaces."""
-    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")),
-                                  F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"), F.lit(0))
-    return F.transform(tokens, lambda t: F.xxhash64(t))
+    counted = (df.withColumn("_lines", lines)
+               .withColumn("n_words", F.size(hashes).cast("long"))
+               .withColumn("word_chars", (F.length(text) - F.regexp_count(text, F.lit(GAP))).cast("long"))
+               .withColumn("n_symbols", F.regexp_count(text, F.lit(SYMBOLS)).cast("long"))
+               .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
+               .withColumn("n_repeat_words", _repeated_words(hashes).cast("long")))
+    return counted.withColumn("base_failed", (F.col("n_words") < 50)
+                              | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))) \
+        .drop("_lines")
 
 
-def _bucket(*hashes):
-    return F.xxhash64(*hashes).bitwiseAND(BUCKETS - 1).cast("int")
+def _bucket(hash_):
+    return hash_.bitwiseAND(BUCKETS - 1).cast("int")
 
 
-def ngram_buckets(hashes):
-    """Buckets of the tokens and of the pairs of neighbouring tokens."""
-    return let(hashes, lambda h: F.concat(
-        F.transform(h, lambda x: _bucket(x)),
-        F.transform(F.slice(h, 2, F.size(h)), lambda x, i: _bucket(F.get(h, i), x))))
+def ngram_hashes(hashes, text):
+    """Hashes of a text's n-grams: its single words, given by their hashes, and
+    the pairs of neighbouring runs of marks, which show menus, shouting and
+    stray symbols.  The last run is followed by none."""
+    marks = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\p{L}\p{N}\s]+"), F.lit(0))
+    return F.concat(hashes, let(marks, lambda m: F.transform(
+        m, lambda x, i: F.xxhash64(x, F.get(m, i + 1)))))
 
 
 def bucket_ratios(docs: DataFrame, labels: DataFrame, trusted_limit: int) -> DataFrame:
@@ -79,8 +84,9 @@ def bucket_ratios(docs: DataFrame, labels: DataFrame, trusted_limit: int) -> Dat
     holds zeros if no document is trusted."""
     good = trusted_ids(labels, trusted_limit).withColumn("_trusted", F.lit(1))
     counts = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left") \
-        .select("_trusted", F.explode(ngram_buckets(token_hashes(F.col("text")))).alias("bucket")) \
-        .groupBy("bucket").agg(F.count("*").alias("n"), F.count("_trusted").alias("good"))
+        .select("_trusted", F.explode(ngram_hashes(
+            word_hashes(words_of(F.col("text"))), F.col("text"))).alias("_hash")) \
+        .groupBy(_bucket(F.col("_hash")).alias("bucket")).agg(F.count("*").alias("n"), F.count("_trusted").alias("good"))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     filled = every.join(counts, "bucket", "left").fillna(0)
     cells = filled.agg(F.try_divide(F.sum("good"), F.sum("n")).alias("share"),
@@ -104,8 +110,12 @@ def quality_rules(docs: DataFrame, labels: DataFrame, least_ratio: float = -0.5,
     (ratios,), = bucket_ratios(docs, labels, trusted_limit).collect()
     # one string instead of one literal per bucket; Spark folds it to a constant array
     ratios = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
-    scored = text_counts(docs).withColumn("score", let(
-        ngram_buckets(token_hashes(F.col("text"))), lambda b: F.when(
-        F.size(b) == 0, F.lit(0.0)).otherwise(
-        F.aggregate(b, F.lit(0.0), lambda a, x: a + F.get(ratios, x)) / F.size(b))))
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_ratio))
+
+    def mean_ratio(hashes):
+        total = F.aggregate(hashes, F.lit(0.0), lambda a, x: a + F.get(ratios, _bucket(x)))
+        return F.when(F.size(hashes) == 0, F.lit(0.0)).otherwise(total / F.size(hashes))
+
+    rows = docs.withColumn("_hashes", word_hashes(words_of(F.col("text"))))
+    scored = text_counts(rows, hashes=F.col("_hashes")) \
+        .withColumn("score", let(ngram_hashes(F.col("_hashes"), F.col("text")), mean_ratio))
+    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_ratio)).drop("_hashes")
