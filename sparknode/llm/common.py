@@ -46,6 +46,28 @@ def words_of(text):
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
 
 
+SIEVE_BITS = 1 << 20
+
+
+def sieve(df: DataFrame, column: str):
+    """A test that passes every value of ``column`` and few others, to thin out a
+    large table before a join.  It keeps one bit per hash value, so its size is
+    fixed; with more values than bits it passes more, and the join still decides.
+    """
+    place = F.xxhash64(column).bitwiseAND(SIEVE_BITS - 1)
+    cells = dict(df.groupBy(F.shiftright(place, 5).alias("cell")).agg(F.bit_or(F.call_function(
+        "shiftleft", F.lit(1).cast("long"), place.bitwiseAND(31).cast("int")))).collect())
+    # one string instead of one literal per cell; Spark folds it to a constant array
+    table = F.split(F.lit(",".join(str(cells.get(c, 0)) for c in range(SIEVE_BITS >> 5))), ",") \
+        .cast("array<long>")
+
+    def passes(value):
+        at = F.xxhash64(value).bitwiseAND(SIEVE_BITS - 1)
+        return F.getbit(F.get(table, F.shiftright(at, 5).cast("int")), at.bitwiseAND(31).cast("int")) == 1
+
+    return passes
+
+
 def trusted_ids(labels: DataFrame, limit: int) -> DataFrame:
     """Ids of at most ``limit`` documents labelled as good quality, the same
     ones in every run.  The bound makes the result safe to broadcast."""

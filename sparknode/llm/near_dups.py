@@ -4,7 +4,8 @@
    band keys.  Texts with equal sets are one class from here on.
 2. Classes that share a band key are candidates.  Instead of all pairs in a
    band, each class is compared with the smallest one, its hub.  Classes that
-   the hub leaves unconnected are then compared with the rest of the band.
+   the hub leaves unconnected are then compared with those of the band that
+   could still be similar, given the shingles that each has to itself.
 3. Signatures of a pair are compared batch by batch.  The pair is dropped once
    the posterior chance that it reaches the threshold falls below ``MISS``.
 4. Survivors are confirmed on their full shingle sets, and links are joined up
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparknode.llm.common import Workspace
+from sparknode.llm.common import Workspace, sieve
 from sparknode.llm.components import connected_components
 from sparknode.llm.shingles import mix, shingle_sets
 
@@ -120,6 +121,29 @@ def prune(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return signed.select("a", "b", "signature_a", "signature_b").mapInArrow(run, "a long, b long")
 
 
+def texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """``wanted`` with the texts of its doc_id.  There are as many ids as the
+    corpus has near-copies, so neither side is broadcast."""
+    passes = sieve(wanted, "doc_id")
+    return docs.select("doc_id", "text").filter(passes(F.col("doc_id"))) \
+        .join(wanted.hint("merge"), "doc_id")
+
+
+def own_shingles(wanted: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """(doc_id, own): how many shingles of each wanted document no other one has."""
+    def run(batches):
+        for batch in batches:
+            for doc_id, shingles in zip(batch.column(0).to_pylist(),
+                                        shingle_sets(batch.column(1), shingle_words)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(shingles), doc_id, np.int64)), pa.array(shingles.view(np.int64))],
+                    ["doc_id", "shingle"])
+
+    return texts_of(wanted, docs).select("doc_id", "text").mapInArrow(run, "doc_id long, shingle long") \
+        .groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")) \
+        .filter("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("own"))
+
+
 def confirm(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Pairs (a, b) that reach the similarity on their full shingle sets.
 
@@ -133,7 +157,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int)
         F.lit(1).alias("role"))
     heads = hubs.select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
                         F.col("a").alias("doc_id"), F.lit(0).alias("role"))
-    texts = docs.select("doc_id", "text").join(members.unionByName(heads), "doc_id") \
+    texts = texts_of(members.unionByName(heads), docs) \
         .select("a", "doc_id", "role", "text", "part") \
         .repartition("a", "part").sortWithinPartitions("a", "part", "role")
 
@@ -176,17 +200,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     first = space.save(ids.join(classes, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("class_id")), "classes")
     copies = space.save(first.filter("doc_id != class_id").select("doc_id"), "copies")
-    distinct = sketches.filter("digest is not null and doc_id is not null") \
-        .join(copies, "doc_id", "left_anti")
 
-    keys = distinct.select("doc_id", F.explode("bands").alias("band"))
+    # A copy has the bands of its class, and is left out once they are matched.
+    keys = sketches.filter("doc_id is not null").select("doc_id", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("top")) \
         .filter("hub != top").select("band", "hub")
-    crowded = space.save(keys.join(shared, "band"), "bands")
+    crowded = space.save(keys.join(shared, "band").join(copies, "doc_id", "left_anti"), "bands")
     stars = crowded.filter("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
 
     def verify(pairs, name):
-        likely = space.save(prune(pairs.distinct(), distinct, percent), f"{name}-likely")
+        likely = space.save(prune(pairs.distinct(), sketches, percent), f"{name}-likely")
         return space.save(confirm(likely, docs, shingle_words, percent), f"{name}-links")
 
     links = verify(stars, "hub")
@@ -197,18 +220,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         labels = joined.select(F.col("node").alias(node), F.col("component").alias("_c"))
         return df.join(labels, node, "left").withColumn(out, F.coalesce("_c", node)).drop("_c")
 
-    members = named(named(crowded, "doc_id", "component"), "hub", "hub_component") \
-        .join(distinct.select("doc_id", "n_shingles"), "doc_id")
-    members = space.save(members, "members")
+    members = space.save(named(named(crowded, "doc_id", "component"), "hub", "hub_component"), "members")
     left_out = members.filter("component != hub_component")
-    x, y = left_out.alias("x"), members.alias("y")
+    open_bands = members.join(left_out.select("band").distinct(), "band", "left_semi")
+    open_ids = space.save(open_bands.select("doc_id").distinct(), "open")
+    sizes = space.save(open_ids.join(sketches.select("doc_id", "n_shingles"), "doc_id").join(
+        own_shingles(open_ids, docs, shingle_words), "doc_id", "left").fillna(0, ["own"]), "sizes")
+    # Two sets have at most the shingles in common that neither has to itself.
+    x = left_out.join(sizes, "doc_id").filter(
+        100 * (F.col("n_shingles") - F.col("own")) >= percent * F.col("n_shingles")).alias("x")
+    y = open_bands.join(sizes, "doc_id").alias("y")
+    common = F.least(F.col("x.n_shingles") - F.col("x.own"), F.col("y.n_shingles") - F.col("y.own"))
     rest = x.join(y, (F.col("x.band") == F.col("y.band"))
                   & (F.col("x.component") != F.col("y.component"))
                   & (F.col("y.doc_id") != F.col("y.hub"))
                   & ((F.col("y.component") == F.col("y.hub_component"))
                      | (F.col("x.doc_id") < F.col("y.doc_id")))
-                  & (100 * F.col("x.n_shingles") >= percent * F.col("y.n_shingles"))
-                  & (100 * F.col("y.n_shingles") >= percent * F.col("x.n_shingles"))) \
+                  & (100 * common >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles") - common))) \
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     links = links.union(verify(rest, "rest"))
     groups = connected_components(links, space, "groups")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparknode.llm.common import Workspace, let
+from sparknode.llm.common import Workspace, let, sieve
 
 # Possessive quantifiers and the checks in front keep every search linear in
 # the text; neither changes what is matched.
@@ -22,7 +22,6 @@ CARD = r"[0-9](?:[ -]?[0-9]){15,}+"  # shorter runs of digits can hold no card n
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 TERM = r"\p{L}{3,}+"
 
-SIEVE_BITS = 1 << 20
 WINDOW_CHARS = 80
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
@@ -84,23 +83,6 @@ def _terms_near(text, span):
             F.get(words, i - 1), F.get(words, i + 1)).alias("sides"))))
 
 
-def _sieve(terms: DataFrame):
-    """A test that passes every term of ``terms`` and few others: one bit per
-    hash value, so its size is fixed."""
-    place = F.xxhash64("term").bitwiseAND(SIEVE_BITS - 1)
-    cells = dict(terms.groupBy(F.shiftright(place, 5).alias("cell")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(31).cast("int")))).collect())
-    # one string instead of one literal per cell; Spark folds it to a constant array
-    table = F.split(F.lit(",".join(str(cells.get(c, 0)) for c in range(SIEVE_BITS >> 5))), ",") \
-        .cast("array<long>")
-
-    def passes(word):
-        at = F.xxhash64(word).bitwiseAND(SIEVE_BITS - 1)
-        return F.getbit(F.get(table, F.shiftright(at, 5).cast("int")), at.bitwiseAND(31).cast("int")) == 1
-
-    return passes
-
-
 def revealing_terms(docs: DataFrame, space: Workspace, share: float, least_texts: int) -> DataFrame | None:
     """(text_key, terms): the revealing terms in each text that has any.
 
@@ -123,7 +105,7 @@ def revealing_terms(docs: DataFrame, space: Workspace, share: float, least_texts
     if pairs.isEmpty():
         return None
     terms = pairs.select("term").distinct()
-    passes = _sieve(terms)
+    passes = sieve(terms, "term")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
     held = texts.select("text_key", F.explode(F.filter(words, passes)).alias("term")).distinct()
     held = space.save(held.join(terms, "term"), "held")
