@@ -27,8 +27,9 @@ from sparknode.llm.common import Workspace, sieve
 from sparknode.llm.components import connected_components
 from sparknode.llm.shingles import mix, shingle_sets
 
-BANDS, ROWS = 42, 6   # a pair at similarity 0.8 shares no band with chance 3e-6
-BATCH = 36            # signature values compared at a time
+# At similarity 0.8, a pair shares fewer than SHARED bands with chance 9e-6.
+BANDS, ROWS, SHARED = 56, 6, 3
+BATCH = 42            # signature values compared at a time
 MISS = 1e-7           # chance at which a pair that reaches the threshold may be dropped
 MEMBERS_PER_TASK_KEY = 512
 
@@ -145,7 +146,8 @@ def own_shingles(wanted: DataFrame, docs: DataFrame, shingle_words: int) -> Data
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Pairs (a, b) that reach the similarity on their full shingle sets.
+    """Compare the full shingle sets of pairs (a, b): adds ``near``, whether they
+    reach the similarity, and ``apart``, their Jaccard distance.
 
     Texts are streamed past the text of their hub ``a``.  A hub with many
     partners is repeated under several keys, so they spread over tasks.
@@ -164,22 +166,20 @@ def confirm(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int)
     def run(batches):
         hub = None
         for batch in batches:
-            near = []
+            near, apart = [], []
             for role, own in zip(batch.column(2).to_pylist(),
                                  shingle_sets(batch.column(3), shingle_words)):
                 if not role:
                     hub = own
-                    near.append(False)
-                    continue
-                low, high = sorted((len(own), len(hub)))
-                if 100 * low < percent * high:
-                    near.append(False)
-                    continue
                 common = len(np.intersect1d(own, hub, assume_unique=True))
-                near.append(100 * common >= percent * (low + high - common))
-            yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
+                total = len(own) + len(hub) - common
+                near.append(100 * common >= percent * total)
+                apart.append(1 - common / total)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(near, pa.bool_()), pa.array(apart, pa.float64())],
+                ["a", "b", "near", "apart"]).filter(pa.array(np.array(batch.column(2)) == 1))
 
-    return texts.mapInArrow(run, "a long, b long")
+    return texts.mapInArrow(run, "a long, b long, near boolean, apart double")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -210,9 +210,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     def verify(pairs, name):
         likely = space.save(prune(pairs.distinct(), sketches, percent), f"{name}-likely")
-        return space.save(confirm(likely, docs, shingle_words, percent), f"{name}-links")
+        return space.save(confirm(likely, docs, shingle_words, percent), f"{name}-compared")
 
-    links = verify(stars, "hub")
+    by_hub = verify(stars, "hub")
+    links = by_hub.filter("near").select("a", "b")
     joined = connected_components(links, space, "joined-by-hubs")
 
     # What a hub did not connect may still be linked to others of its band.
@@ -220,25 +221,33 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         labels = joined.select(F.col("node").alias(node), F.col("component").alias("_c"))
         return df.join(labels, node, "left").withColumn(out, F.coalesce("_c", node)).drop("_c")
 
-    members = space.save(named(named(crowded, "doc_id", "component"), "hub", "hub_component"), "members")
+    members = named(named(crowded, "doc_id", "component"), "hub", "hub_component") \
+        .join(by_hub.select(F.col("a").alias("hub"), F.col("b").alias("doc_id"), "apart"),
+              ["hub", "doc_id"], "left")
+    members = space.save(members, "members")
     left_out = members.filter("component != hub_component")
     open_bands = members.join(left_out.select("band").distinct(), "band", "left_semi")
     open_ids = space.save(open_bands.select("doc_id").distinct(), "open")
-    sizes = space.save(open_ids.join(sketches.select("doc_id", "n_shingles"), "doc_id").join(
+    sizes = space.save(open_ids.join(sketches.select("doc_id", "n_shingles", "bands"), "doc_id").join(
         own_shingles(open_ids, docs, shingle_words), "doc_id", "left").fillna(0, ["own"]), "sizes")
     # Two sets have at most the shingles in common that neither has to itself.
+    # Jaccard distance is a metric, so similar sets are about as far from their hub.
     x = left_out.join(sizes, "doc_id").filter(
         100 * (F.col("n_shingles") - F.col("own")) >= percent * F.col("n_shingles")).alias("x")
     y = open_bands.join(sizes, "doc_id").alias("y")
     common = F.least(F.col("x.n_shingles") - F.col("x.own"), F.col("y.n_shingles") - F.col("y.own"))
+    both = F.array_intersect("x.bands", "y.bands")
     rest = x.join(y, (F.col("x.band") == F.col("y.band"))
                   & (F.col("x.component") != F.col("y.component"))
                   & (F.col("y.doc_id") != F.col("y.hub"))
                   & ((F.col("y.component") == F.col("y.hub_component"))
                      | (F.col("x.doc_id") < F.col("y.doc_id")))
-                  & (100 * common >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles") - common))) \
+                  & (100 * common >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles") - common))
+                  & F.coalesce(F.abs(F.col("x.apart") - F.col("y.apart")) <= 1 - percent / 100 + 1e-9, F.lit(True))
+                  # a pair is met once, in the first band that it shares
+                  & (F.get(both, F.lit(0)) == F.col("x.band")) & (F.size(both) >= SHARED)) \
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-    links = links.union(verify(rest, "rest"))
+    links = links.union(verify(rest, "rest").filter("near").select("a", "b"))
     groups = connected_components(links, space, "groups")
     return first.join(groups.toDF("class_id", "component"), "class_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id")) \
