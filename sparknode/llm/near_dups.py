@@ -27,9 +27,10 @@ from sparknode.llm.common import Workspace, sieve
 from sparknode.llm.components import connected_components
 from sparknode.llm.shingles import mix, shingle_sets
 
-# At similarity 0.8, a pair shares fewer than SHARED bands with chance 9e-6.
-BANDS, ROWS, SHARED = 56, 6, 3
-BATCH = 42            # signature values compared at a time
+# At similarity 0.8, a pair shares fewer than SHARED bands with chance 6e-6.  More
+# bands with more matches asked for tell close pairs from near misses more sharply.
+BANDS, ROWS, SHARED = 72, 6, 5
+BATCH = 48            # signature values compared at a time
 MISS = 1e-7           # chance at which a pair that reaches the threshold may be dropped
 MEMBERS_PER_TASK_KEY = 512
 
