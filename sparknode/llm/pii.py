@@ -97,11 +97,20 @@ def revealing_terms(docs: DataFrame, space: Workspace, share: float, least_texts
                 F.explode(_terms_near(F.col("text"), F.col("span"))).alias("near")) \
         .select("text_key", "entity", "near.*")
     near = space.save(near.distinct(), "near")
+    n_texts = texts.select("text_key").distinct().count()
+
+    def texts_with(df, key):
+        return df.groupBy(key).agg(F.count_distinct("text_key").alias(f"n_{key}"))
+
+    # mutual information of entity and term, against the entity's own information
+    reveals = F.log2(F.col("n_both") * n_texts / (F.col("n_entity") * F.col("n_term"))) \
+        >= share * F.log2(n_texts / F.col("n_entity"))
     pairs = near.groupBy("entity", "term").agg(F.count_distinct("text_key").alias("n_both"),
                                                F.count_distinct("sides").alias("n_sides")) \
-        .filter((F.col("n_both") >= least_texts) & (2 * F.col("n_sides") >= F.col("n_both"))
-                & (F.col("n_sides") >= least_texts))
-    pairs = space.save(pairs, "pairs")
+        .filter((2 * F.col("n_sides") >= F.col("n_both")) & (F.col("n_sides") >= least_texts))
+    # A term that fails on its texts near entities alone fails on all its texts too.
+    pairs = pairs.join(texts_with(near, "entity"), "entity").join(texts_with(near, "term"), "term")
+    pairs = space.save(pairs.filter(reveals).drop("n_term"), "pairs")
     if pairs.isEmpty():
         return None
     terms = pairs.select("term").distinct()
@@ -109,13 +118,8 @@ def revealing_terms(docs: DataFrame, space: Workspace, share: float, least_texts
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
     held = texts.select("text_key", F.explode(F.filter(words, passes)).alias("term")).distinct()
     held = space.save(held.join(terms, "term"), "held")
-    n_texts = texts.select("text_key").distinct().count()
-    n_term = held.groupBy("term").agg(F.count("*").alias("n_term"))
-    n_entity = near.groupBy("entity").agg(F.count_distinct("text_key").alias("n_entity"))
-    mutual = F.log2(F.col("n_both") * n_texts / (F.col("n_entity") * F.col("n_term")))
-    revealing = pairs.join(n_entity, "entity").join(n_term, "term") \
-        .filter((mutual > 0) & (mutual >= share * F.log2(n_texts / F.col("n_entity")))) \
-        .select("term").distinct()
+    revealing = pairs.join(texts_with(held, "term"), "term") \
+        .filter(reveals & (F.col("n_entity") < n_texts)).select("term").distinct()
     return space.save(held.join(revealing, "term").groupBy("text_key")
                       .agg(F.collect_set("term").alias("terms")), "revealing")
 
