@@ -148,7 +148,9 @@ def daily_intake(stream: DataFrame, out: str) -> None:
     """Per UTC day of ``loaded_at``: rows, and distinct citing and cited
     papers.  Row counts are per-batch deltas; distinct papers pass a
     streaming de-duplication (exact state) before being counted."""
-    day = F.to_date(F.col("loaded_at")).alias("day")
+    # days since 1970 in UTC, whatever the session's time zone is
+    days = F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), days).alias("day")
 
     def rows_delta(batch: DataFrame, batch_id: int) -> None:
         (batch.groupBy(day).agg(F.count(F.lit(1)).alias("n"))
