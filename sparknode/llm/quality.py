@@ -14,6 +14,7 @@ from sparknode.llm.common import GAP, WORD, let, trusted_ids, words_of
 
 SYMBOLS = "[#*$%&|<>]"
 BUCKETS = 1 << 16
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 PRIOR = 10  # n-grams that each bucket is taken to have in both, before counting
 
 
@@ -44,24 +45,30 @@ def _repeated_words(hashes):
         F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(let(repeated(w), covered))))
 
 
-def text_counts(df: DataFrame, text_col: str = "text", hashes=None) -> DataFrame:
-    """Add the counts that the fixed rules use: n_words, word_chars, n_symbols,
-    n_dup_lines, n_repeat_words and base_failed.  A null text has no words.
-    ``hashes`` may give the word hashes of the text if they are at hand."""
-    if hashes is None:
-        return text_counts(df.withColumn("_hashes", word_hashes(words_of(F.col(text_col)))),
-                           text_col, F.col("_hashes")).drop("_hashes")
-    text = F.coalesce(F.col(text_col), F.lit(""))
+def _counts(text, hashes) -> dict:
+    """The counts that the fixed rules use, from a text and its word hashes."""
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
-    counted = (df.withColumn("_lines", lines)
-               .withColumn("n_words", F.size(hashes).cast("long"))
-               .withColumn("word_chars", (F.length(text) - F.regexp_count(text, F.lit(GAP))).cast("long"))
-               .withColumn("n_symbols", F.regexp_count(text, F.lit(SYMBOLS)).cast("long"))
-               .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-               .withColumn("n_repeat_words", _repeated_words(hashes).cast("long")))
-    return counted.withColumn("base_failed", (F.col("n_words") < 50)
-                              | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))) \
-        .drop("_lines")
+    counts = {
+        "n_words": F.size(hashes),
+        "word_chars": F.length(text) - F.regexp_count(text, F.lit(GAP)),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
+        "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
+        "n_repeat_words": _repeated_words(hashes),
+    }
+    return {name: value.cast("long") for name, value in counts.items()}
+
+
+def _judged(text, score, least_ratio: float):
+    """All results for a text, as one struct.  Values that are used repeatedly are
+    bound to lambda variables: as columns, a later filter on the verdict would
+    make Spark compute them again for every word."""
+    def verdict(v):
+        failed = (v["n_words"] < 50) | (100 * v["n_repeat_words"] > 50 * v["n_words"])
+        return F.struct(*[v[name].alias(name) for name in (*COUNTS, "score")], failed.alias("base_failed"),
+                        (~failed & (v["score"] >= least_ratio)).alias("kept"))
+
+    return let(word_hashes(words_of(text)), lambda h: let(F.struct(
+        *[value.alias(name) for name, value in _counts(text, h).items()], score(h).alias("score")), verdict))
 
 
 def _bucket(hash_):
@@ -100,12 +107,13 @@ def quality_rules(docs: DataFrame, labels: DataFrame, least_ratio: float = -0.5,
                   trusted_limit: int = 20_000) -> DataFrame:
     """Judge every document of ``docs`` (doc_id, text and any other columns).
 
-    Adds the counts of :func:`text_counts`, ``score`` and ``kept``; columns of
-    these names are replaced.  ``score`` is the log-likelihood ratio per n-gram
-    between the trusted documents (labelled quality 1, at most
-    ``trusted_limit``) and the corpus.  A document is kept if the fixed rules
-    pass and its score is at least ``least_ratio``.  A text without n-grams
-    scores 0 and fails the fixed rules.
+    Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words (words in
+    three-word windows found twice or more), base_failed, score and kept; columns
+    of these names are replaced.  ``score`` is the log-likelihood ratio per n-gram
+    between the trusted documents (labelled quality 1, at most ``trusted_limit``)
+    and the corpus.  The fixed rules fail texts of under 50 words and texts with
+    over half of their words repeated.  A document is kept if they pass and its
+    score is at least ``least_ratio``.  A null text has no words, scores 0 and fails.
     """
     (ratios,), = bucket_ratios(docs, labels, trusted_limit).collect()
     # one string instead of one literal per bucket; Spark folds it to a constant array
@@ -115,7 +123,8 @@ def quality_rules(docs: DataFrame, labels: DataFrame, least_ratio: float = -0.5,
         total = F.aggregate(hashes, F.lit(0.0), lambda a, x: a + F.get(ratios, _bucket(x)))
         return F.when(F.size(hashes) == 0, F.lit(0.0)).otherwise(total / F.size(hashes))
 
-    rows = docs.withColumn("_hashes", word_hashes(words_of(F.col("text"))))
-    scored = text_counts(rows, hashes=F.col("_hashes")) \
-        .withColumn("score", let(ngram_hashes(F.col("_hashes"), F.col("text")), mean_ratio))
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_ratio)).drop("_hashes")
+    text = F.coalesce("text", F.lit(""))
+    judged = _judged(text, lambda h: let(ngram_hashes(h, text), mean_ratio), least_ratio)
+    names = (*COUNTS, "base_failed", "score", "kept")
+    return docs.withColumn("_judged", judged) \
+        .withColumns({name: F.col(f"_judged.{name}") for name in names}).drop("_judged")
