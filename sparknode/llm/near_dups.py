@@ -32,6 +32,7 @@ from sparknode.llm.shingles import mix, shingle_sets
 BANDS, ROWS, SHARED = 72, 6, 5
 BATCH = 48            # signature values compared at a time
 MISS = 1e-7           # chance at which a pair that reaches the threshold may be dropped
+LOW_BITS = 4          # bits of each signature value that the join of left-out classes compares
 MEMBERS_PER_TASK_KEY = 512
 
 _random = np.random.default_rng(80)
@@ -57,43 +58,72 @@ def band_keys(lowest: np.ndarray) -> np.ndarray:
     return mix(rows.sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
+def low_bits(lowest: np.ndarray) -> np.ndarray:
+    """The last bits of all signature values, packed into 64-bit words."""
+    places = np.arange(0, 64, LOW_BITS, dtype=np.uint64)
+    values = (lowest & np.uint32(2 ** LOW_BITS - 1)).astype(np.uint64).reshape(-1, len(places))
+    return (values << places).sum(axis=1, dtype=np.uint64).view(np.int64)
+
+
 def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Set size, set digest, signature (16 bits a value) and band keys per document."""
+    """Set size, set digest, signature (16 bits a value), its last bits and band
+    keys per document."""
     def run(batches):
         for batch in batches:
-            sizes, digests, signatures, bands = [], [], [], []
+            sizes, digests, signatures, lows, bands = [], [], [], [], []
             for shingles in shingle_sets(batch.column(1), shingle_words):
                 sizes.append(len(shingles))
                 if not len(shingles):
-                    digests.append(None), signatures.append(None), bands.append([])
+                    digests.append(None), signatures.append(None), lows.append(None), bands.append([])
                     continue
                 lowest = minhash(shingles)
                 digests.append(blake2b(shingles.tobytes(), digest_size=16).digest())
                 signatures.append(lowest.astype("<u2").tobytes())
+                lows.append(low_bits(lowest))
                 bands.append(band_keys(lowest))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()),
                  pa.array(digests, pa.binary()), pa.array(signatures, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "digest", "signature", "bands"])
+                 pa.array(lows, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "digest", "signature", "low", "bands"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, digest binary, signature binary, bands array<long>")
+        run, "doc_id long, n_shingles long, digest binary, signature binary, low array<long>, "
+             "bands array<long>")
+
+
+def fewest_of(n: int, chance: float) -> int:
+    """The fewest matches of ``n`` values at which they may still match with at
+    least this chance: with a flat prior, the posterior after m matches is
+    Beta(m + 1, n - m + 1), whose upper tail is a binomial sum."""
+    tail, m = 0.0, -1
+    while tail < MISS:
+        m += 1
+        tail += comb(n + 1, m) * chance ** m * (1 - chance) ** (n + 1 - m)
+    return m
 
 
 @lru_cache(maxsize=8)
 def fewest_matches(percent: int) -> tuple[int, ...]:
     """After each batch, the fewest equal signature values at which a pair may
-    still reach the similarity: with a flat prior, the posterior after m of n
-    matches is Beta(m + 1, n - m + 1), whose upper tail is a binomial sum."""
-    t, least = percent / 100, []
-    for n in range(BATCH, BANDS * ROWS + 1, BATCH):
-        tail, m = 0.0, -1
-        while tail < MISS:
-            m += 1
-            tail += comb(n + 1, m) * t ** m * (1 - t) ** (n + 1 - m)
-        least.append(m)
-    return tuple(least)
+    still reach the similarity."""
+    return tuple(fewest_of(n, percent / 100) for n in range(BATCH, BANDS * ROWS + 1, BATCH))
+
+
+def low_bits_allow(left: str, right: str, percent: int):
+    """Whether the last bits of two signatures leave the similarity possible.
+    Different values agree in them with chance 2 ** -LOW_BITS.  As a column, the
+    test can be part of a join, which then never writes the pairs it rules out."""
+    ones = sum(1 << at for at in range(0, 64, LOW_BITS))
+    ones -= (ones >> 63) << 64
+    equal = F.lit(0)
+    for word in range(BANDS * ROWS * LOW_BITS // 64):
+        differ = F.col(left)[word].bitwiseXOR(F.col(right)[word])
+        for shift in (1, 2):
+            differ = differ.bitwiseOR(F.shiftrightunsigned(differ, shift))
+        equal = equal + F.bit_count(F.bitwise_not(differ).bitwiseAND(F.lit(ones)))
+    similar = percent / 100
+    return equal >= fewest_of(BANDS * ROWS, similar + (1 - similar) / 2 ** LOW_BITS)
 
 
 def plausible(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
@@ -229,7 +259,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     left_out = members.filter("component != hub_component")
     open_bands = members.join(left_out.select("band").distinct(), "band", "left_semi")
     open_ids = space.save(open_bands.select("doc_id").distinct(), "open")
-    sizes = space.save(open_ids.join(sketches.select("doc_id", "n_shingles", "bands"), "doc_id").join(
+    sizes = space.save(open_ids.join(sketches.select("doc_id", "n_shingles", "low", "bands"), "doc_id").join(
         own_shingles(open_ids, docs, shingle_words), "doc_id", "left").fillna(0, ["own"]), "sizes")
     # Two sets have at most the shingles in common that neither has to itself.
     # Jaccard distance is a metric, so similar sets are about as far from their hub.
@@ -245,6 +275,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                      | (F.col("x.doc_id") < F.col("y.doc_id")))
                   & (100 * common >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles") - common))
                   & F.coalesce(F.abs(F.col("x.apart") - F.col("y.apart")) <= 1 - percent / 100 + 1e-9, F.lit(True))
+                  & low_bits_allow("x.low", "y.low", percent)
                   # a pair is met once, in the first band that it shares
                   & (F.get(both, F.lit(0)) == F.col("x.band")) & (F.size(both) >= SHARED)) \
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
