@@ -23,6 +23,9 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        # A join's partitioning on one key must not serve a grouping on more keys:
+        # a hub paper's rows would then stay in one task.
+        spark.conf.set("spark.sql.requireAllClusterKeysForDistribution", "true")
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -55,10 +58,11 @@ class Tables:
             .select("node_id", "paper_id").distinct()
 
 
-def materialize(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet and return the written table (cuts lineage)."""
-    df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet and return the written table (cuts lineage).  A
+    ``path`` that exists is an error, so no earlier output is lost."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -69,6 +73,6 @@ def report(spark: SparkSession, path: str, name: str, **counts) -> dict:
     """Log a job's counts and store them as a one-line JSON text table."""
     log.info("%s: %s", name, counts)
     text = json.dumps(counts, default=str, sort_keys=True)
-    spark.createDataFrame([(text,)], "report string").coalesce(1).write.mode("overwrite") \
+    spark.createDataFrame([(text,)], "report string").coalesce(1).write \
         .text(f"{path}/_report_{name}")
     return counts

@@ -128,7 +128,7 @@ def feature_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     t = Tables(spark, data_dir)
     out = output_dir(spark, "feature_ingest", out_dir)
     tagged = FE.tag_vectors(t.read("paper_features"), "features", t.nodes, FE.BASE_WIDTH)
-    tagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(out + "/quarantine")
+    tagged.filter(F.col("reason").isNotNull()).write.parquet(out + "/quarantine")
     clean = (tagged.filter(F.col("reason").isNull())
              .select("node_id", F.col("features").cast("array<double>").alias("features"))
              .dropDuplicates(["node_id"]))
@@ -157,7 +157,7 @@ def embedding_set_ingest(spark: SparkSession, data_dir: str, set_id: int = 1,
         raise ValueError(f"embedding set {set_id} is empty")
     width = FE.EMBED_WIDTH
     tagged = FE.tag_vectors(chosen.select("node_id", "embedding"), "embedding", t.nodes, width)
-    tagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(out + "/quarantine")
+    tagged.filter(F.col("reason").isNotNull()).write.parquet(out + "/quarantine")
     clean = (tagged.filter(F.col("reason").isNull())
              .select("node_id", F.col("embedding").cast("array<double>").alias("embedding"))
              .dropDuplicates(["node_id"]))

@@ -38,7 +38,7 @@ def graph_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out = output_dir(spark, "graph_ingest", out_dir)
     tagged = G.tag_dangling(t.citations, t.nodes).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-    tagged.write.mode("overwrite").partitionBy("outcome").parquet(out + "/citations")
+    tagged.write.partitionBy("outcome").parquet(out + "/citations")
     written = spark.read.parquet(out + "/citations")
     counts = {r["outcome"]: r["n"] for r in
               written.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -79,7 +79,7 @@ def prepared_graph(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = output_dir(spark, "prepared_graph", out_dir)
     n = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (t.prepared.repartition(n, "dst").sortWithinPartitions("dst", "src")
-     .write.mode("overwrite").parquet(out + "/prepared"))
+     .write.parquet(out + "/prepared"))
     return spark.read.parquet(out + "/prepared").select("src", "dst")
 
 

@@ -24,7 +24,7 @@ def label_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         .alias("label"), "split")
     result = materialize(clean, out + "/nodes")
     bad = result.filter(F.col("split").isin("train", "val") & F.col("label").isNull())
-    bad.write.mode("overwrite").parquet(out + "/quarantine")
+    bad.write.parquet(out + "/quarantine")
     per_split = {str(r["split"]): r["n"] for r in
                  result.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     report(spark, out, "label_ingest", per_split=per_split,
@@ -52,7 +52,7 @@ def paper_id_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     quarantine = (tagged.filter(F.col("reason").isNotNull())
                   .unionByName(usable.filter(F.col("_n") > 1).select(
                       "node_id", "paper_id", F.lit("conflicting ids").alias("reason"))))
-    quarantine.write.mode("overwrite").parquet(out + "/quarantine")
+    quarantine.write.parquet(out + "/quarantine")
     shared = result.groupBy("paper_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").count()
     report(spark, out, "paper_id_ingest", rows=result.count(),
            quarantined=spark.read.parquet(out + "/quarantine").count(),

@@ -61,6 +61,14 @@ RUN_LOGITS = T.StructType([
     T.StructField("logits", T.ArrayType(T.FloatType())),
 ])
 
+FOLD_LOGITS = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("model", T.StringType()),
+    T.StructField("fold", T.IntegerType()),
+    T.StructField("node_id", T.LongType()),
+    T.StructField("logits", T.ArrayType(T.FloatType())),
+])
+
 SCHEMAS = {
     "paper_labels": PAPER_LABELS,
     "paper_ids": PAPER_IDS,
@@ -70,4 +78,5 @@ SCHEMAS = {
     "train_runs": TRAIN_RUNS,
     "train_log": TRAIN_LOG,
     "run_logits": RUN_LOGITS,
+    "fold_logits": FOLD_LOGITS,
 }
