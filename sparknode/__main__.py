@@ -12,12 +12,12 @@ import argparse
 import inspect
 import sys
 
-from sparknode.plans import (feature_jobs, graph_jobs, label_jobs, layer_jobs, metric_jobs,
+from sparknode.plans import (ensemble_jobs, feature_jobs, graph_jobs, label_jobs, layer_jobs, metric_jobs,
                              sampling_jobs, stream_jobs, submission_jobs, train_jobs, walk_jobs)
 from sparknode.session import build_session
 
 MODULES = (graph_jobs, feature_jobs, label_jobs, sampling_jobs, layer_jobs, metric_jobs,
-           submission_jobs, walk_jobs, stream_jobs, train_jobs)
+           submission_jobs, walk_jobs, stream_jobs, train_jobs, ensemble_jobs)
 
 
 def jobs() -> dict:

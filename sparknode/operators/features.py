@@ -90,9 +90,10 @@ def standardize(df: DataFrame, col: str = "features", out: str | None = None) ->
     return apply_standardize(df, col, mean, std, out)
 
 
-def pca(df: DataFrame, col: str = "features", k: int = 196) -> DataFrame:
+def pca(df: DataFrame, col: str = "features", k: int = 196, least: float = 0.0) -> DataFrame:
     """Project centred vectors on the top-k covariance eigenvectors, each
     signed so that its largest-magnitude entry is positive (no whitening).
+    Components whose eigenvalue is under ``least`` of the largest are 0.
 
     The covariance is a distributed Gram aggregation inside Spark ML; only the
     d x k component matrix comes back to fix signs.
@@ -105,6 +106,8 @@ def pca(df: DataFrame, col: str = "features", k: int = 196) -> DataFrame:
     comps = model.pc.toArray()  # d x k
     signs = [1.0 if comps[int(np.argmax(np.abs(comps[:, j]))), j] >= 0 else -1.0
              for j in range(comps.shape[1])]
+    shares = model.explainedVariance.toArray()
+    signs = [0.0 if share < least * shares[0] else sign for sign, share in zip(signs, shares)]
     sign_a = F.lit(signs)
     projected = model.transform(centred)
     return (projected.withColumn(col, F.transform(vector_to_array("_p"),
@@ -125,25 +128,35 @@ def degree_block(deg: DataFrame) -> DataFrame:
                                          F.col("out_degree").cast("double")).alias("deg"))
 
 
-def assemble(base: DataFrame, emb: DataFrame, deg: DataFrame, recipe: str = "default",
-             pca_k: int = 196) -> DataFrame:
-    """Model input vectors for nodes having both a base vector and an embedding.
+def join_blocks(base: DataFrame, emb: DataFrame | None, deg: DataFrame) -> DataFrame:
+    """(node_id, base, emb, deg) of the nodes that have a base vector and, unless
+    ``emb`` is None, an embedding."""
+    joined = base.select("node_id", F.col("features").alias("base"))
+    if emb is None:
+        joined = joined.withColumn("emb", F.array().cast("array<double>"))
+    else:
+        joined = joined.join(emb.select("node_id", F.col("embedding").alias("emb")), "node_id")
+    return joined.join(degree_block(deg), "node_id")
+
+
+def assemble(blocks: DataFrame, recipe: str = "default", pca_k: int = 196) -> DataFrame:
+    """Model input vectors from the table of :func:`join_blocks`, which is read
+    once per fit and is best written first.
 
     ``default``: standardize(base ‖ emb) ‖ degrees.
     ``alt``: standardize(base ‖ degrees) ‖ emb (embeddings unscaled).
-    ``pca``: standardize(pca(base) ‖ emb) ‖ degrees, PCA fitted on those nodes.
+    ``pca``: standardize(pca(base) ‖ emb) ‖ degrees.
+    ``alt_pca``: pca(standardize(base) ‖ degrees) ‖ emb.
     """
-    both = base.join(emb.select("node_id"), "node_id", "left_semi")
-    e = emb.join(base.select("node_id"), "node_id", "left_semi")
-    d = degree_block(deg)
-    if recipe == "default":
-        x = standardize(concat_blocks(both, e, "features", "embedding", "x"), "x")
-        return concat_blocks(x, d, "x", "deg")
-    if recipe == "alt":
-        x = standardize(concat_blocks(both, d, "features", "deg", "x"), "x")
-        return concat_blocks(x, e, "x", "embedding")
     if recipe == "pca":
-        reduced = pca(both, "features", pca_k)
-        x = standardize(concat_blocks(reduced, e, "features", "embedding", "x"), "x")
-        return concat_blocks(x, d, "x", "deg")
-    raise ValueError(f"unknown recipe {recipe!r}")
+        blocks = pca(blocks, "base", pca_k)
+    if recipe in ("default", "pca"):
+        x, rest = standardize(blocks.withColumn("x", F.concat("base", "emb")), "x"), "deg"
+    elif recipe == "alt":
+        x, rest = standardize(blocks.withColumn("x", F.concat("base", "deg")), "x"), "emb"
+    elif recipe == "alt_pca":
+        x = standardize(blocks, "base").withColumn("x", F.concat("base", "deg"))
+        x, rest = pca(x, "x", pca_k, least=1e-9), "emb"
+    else:
+        raise ValueError(f"unknown recipe {recipe!r}")
+    return x.select("node_id", F.concat("x", rest).alias("features"))

@@ -92,41 +92,67 @@ def gcn_conv(edges: DataFrame, h: DataFrame, weight, bias, col: str = "h",
     return j.select("node_id", vadd(agg, F.array(*[F.lit(float(b)) for b in bias])).alias("value"))
 
 
-def attention_scores(edges: DataFrame, h: DataFrame, weight, a_l, a_r, col: str = "h",
-                     slope: float = 0.2) -> tuple[DataFrame, DataFrame]:
-    """Per edge ``e = LeakyReLU(a_l.z_u + a_r.z_v)`` with ``z = W h``; returns
-    (edges with ``e`` and the source's ``_z``, node table with ``z``)."""
-    z = h.select("node_id", linear(col, weight).alias("z"))
-    z = z.select("node_id", "z", dot("z", a_l).alias("sl"), dot("z", a_r).alias("sr"))
-    e = (edges.join(z.select(F.col("node_id").alias("src"), F.col("z").alias("_z"), "sl"), "src")
-         .join(z.select(F.col("node_id").alias("dst"), "sr"), "dst")
-         .withColumn("e", leaky_relu(F.col("sl") + F.col("sr"), slope)).drop("sl", "sr"))
-    return e, z
+def _attention(edges: DataFrame, h: DataFrame, heads, col: str, slope: float) -> tuple[DataFrame, DataFrame]:
+    """Edges with their source's ``_z`` and ``_sl`` (one entry per head), and per
+    target ``_sr`` and ``_top``, the largest score into it.
+
+    A head is ``(W, a_l, a_r)`` and scores an edge ``LeakyReLU(a_l.z_u + a_r.z_v)``
+    with ``z = W h``.  That grows with the source's term, so the largest score into
+    a node follows from the largest source term, a partial aggregate.
+    """
+    z = h.select("node_id", F.array(*[linear(col, w) for w, _, _ in heads]).alias("_z"))
+    z = z.select("node_id", "_z",
+                 F.array(*[dot(F.col("_z")[k], a) for k, (_, a, _) in enumerate(heads)]).alias("_sl"),
+                 F.array(*[dot(F.col("_z")[k], a) for k, (_, _, a) in enumerate(heads)]).alias("_sr"))
+    sent = edges.join(z.select(F.col("node_id").alias("src"), "_z", "_sl"), "src")
+    top = sent.groupBy("dst").agg(F.array(*[F.max(F.col("_sl")[k]) for k in range(len(heads))]).alias("_t"))
+    goals = top.join(z.select(F.col("node_id").alias("dst"), "_sr"), "dst").select(
+        "dst", "_sr", F.zip_with("_t", "_sr", lambda t, r: leaky_relu(t + r, slope)).alias("_top"))
+    return sent, goals
+
+
+def _shares(slope: float):
+    """Per head, the exponential of an edge's score less the target's largest."""
+    scores = F.zip_with("_sl", "_sr", lambda x, y: leaky_relu(x + y, slope))
+    return F.zip_with(scores, "_top", lambda e, m: F.exp(e - m))
 
 
-def _shift_by_max(e: DataFrame) -> DataFrame:
-    mx = e.groupBy("dst").agg(F.max("e").alias("_m"))
-    return e.join(mx, "dst").withColumn("_ex", F.exp(F.col("e") - F.col("_m")))
+def _salted_sum(rows: DataFrame, sums: dict) -> DataFrame:
+    """Sums per ``dst``, first over parts of its rows, so that the join before may
+    split a hub's rows over tasks."""
+    parts = rows.withColumn("_part", F.pmod(F.xxhash64("src"), F.lit(16))).groupBy("dst", "_part") \
+        .agg(*[F.sum(c).alias(name) for name, c in sums.items()])
+    return parts.groupBy("dst").agg(*[F.sum(name).alias(name) for name in sums])
 
 
-def edge_softmax(edges: DataFrame, h: DataFrame, weight, a_l, a_r, col: str = "h") -> DataFrame:
+def edge_softmax(edges: DataFrame, h: DataFrame, weight, a_l, a_r, col: str = "h",
+                 slope: float = 0.2) -> DataFrame:
     """Attention weight of every edge, normalized over the target's in-edges."""
-    e, _ = attention_scores(edges, h, weight, a_l, a_r, col)
-    ex = _shift_by_max(e)
-    tot = ex.groupBy("dst").agg(F.sum("_ex").alias("_t"))
+    sent, goals = _attention(edges, h, [(weight, a_l, a_r)], col, slope)
+    total = _salted_sum(sent.join(goals, "dst").withColumn("_ex", _shares(slope)[0]), {"_sum": F.col("_ex")})
     keep = [c for c in edges.columns if c not in ("src", "dst")]
-    return ex.join(tot, "dst").select("src", "dst", *keep, (F.col("_ex") / F.col("_t")).alias("alpha"))
+    return sent.join(goals.join(total, "dst"), "dst").select(
+        "src", "dst", *keep, (_shares(slope)[0] / F.col("_sum")).alias("alpha"))
+
+
+def gat_heads(edges: DataFrame, h: DataFrame, heads, biases, col: str = "h", slope: float = 0.2) -> DataFrame:
+    """``(node_id, heads)``: for every head ``(W, a_l, a_r)`` the vector
+    ``b + sum alpha_uv z_u``, normalized after summing."""
+    sent, goals = _attention(edges, h, heads, col, slope)
+    rows = sent.join(goals, "dst").withColumn("_ex", _shares(slope))
+    width = len(heads[0][0])
+    sums = {f"_t{k}": F.col("_ex")[k] for k in range(len(heads))}
+    sums |= {f"_s{k}_{i}": F.col("_ex")[k] * F.col("_z")[k][i] for k in range(len(heads)) for i in range(width)}
+    total = _salted_sum(rows, sums)
+    return total.select(F.col("dst").alias("node_id"), F.array(*[
+        F.array(*[F.col(f"_s{k}_{i}") / F.col(f"_t{k}") + F.lit(float(bias[i])) for i in range(width)])
+        for k, bias in enumerate(biases)]).alias("heads"))
 
 
 def gat_conv(edges: DataFrame, h: DataFrame, weight, a_l, a_r, bias, col: str = "h") -> DataFrame:
-    """One attention head: ``b + sum alpha_uv z_u``, normalized after summing."""
-    width = len(weight)
-    e, _ = attention_scores(edges, h, weight, a_l, a_r, col)
-    ex = _shift_by_max(e).withColumn("_wz", F.transform("_z", lambda x: x * F.col("_ex")))
-    agg = ex.groupBy("dst").agg(*sum_dims("_wz", width), F.sum("_ex").alias("_t"))
-    b = F.array(*[F.lit(float(x)) for x in bias])
-    return agg.select(F.col("dst").alias("node_id"),
-                      vadd(gather_dims(width, scale=F.lit(1.0) / F.col("_t")), b).alias("value"))
+    """One attention head."""
+    return gat_heads(edges, h, [(weight, a_l, a_r)], [bias], col).select(
+        "node_id", F.col("heads")[0].alias("value"))
 
 
 def relation_messages(typed: DataFrame, h: DataFrame, w_nb: dict, rels, col: str = "h") -> DataFrame:
@@ -202,13 +228,17 @@ def batch_norm_train(df: DataFrame, width: int, by: str = "batch_id", col: str =
     return j.select(*[c for c in df.columns if c != col], F.array(*vals).alias("value"))
 
 
-def global_norm(df: DataFrame, width: int, col: str, eps: float = BN_EPS) -> DataFrame:
-    """Normalize each dimension over all rows (population variance)."""
+def global_norm(df: DataFrame, width: int, col: str, eps: float = BN_EPS, scale=None, shift=None) -> DataFrame:
+    """Normalize each dimension over all rows (population variance), then apply
+    a learned ``scale`` and ``shift`` per dimension."""
+    scale, shift = scale or [1.0] * width, shift or [0.0] * width
     row = df.agg(*[F.avg(F.col(col)[i]).alias(f"m{i}") for i in range(width)],
                  *[F.var_pop(F.col(col)[i]).alias(f"v{i}") for i in range(width)]).first()
+    if row["m0"] is None:  # no rows
+        return df.withColumn("value", F.col(col))
     mean = [row[f"m{i}"] for i in range(width)]
-    inv = [1.0 / float(np.sqrt(row[f"v{i}"] + eps)) for i in range(width)]
-    return df.withColumn("value", F.array(*[(F.col(col)[i] - F.lit(mean[i])) * F.lit(inv[i])
+    inv = [scale[i] / float(np.sqrt(row[f"v{i}"] + eps)) for i in range(width)]
+    return df.withColumn("value", F.array(*[(F.col(col)[i] - F.lit(mean[i])) * F.lit(inv[i]) + F.lit(shift[i])
                                            for i in range(width)]))
 
 

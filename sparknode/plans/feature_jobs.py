@@ -9,6 +9,7 @@ from sparknode.operators import features as FE
 from sparknode.operators import graph as G
 from sparknode.plans.common import Tables, materialize, output_dir, report
 from sparknode.plans.graph_jobs import DEGREES_CTE, EDGES_CTE, NODES_CTE
+from sparknode.session import work_dir
 
 FINITE = "list_bool_and(list_transform({c}, lambda x: NOT isnan(x) AND NOT isinf(x)))"
 BASE_CTE = f"""base AS (
@@ -81,13 +82,21 @@ CONCAT_FEATURES_SQL = f"""WITH {NODES_CTE}, {BASE_CTE}, {EMB_CTE}
 SELECT node_id, list_concat(x, e) AS features FROM base JOIN emb USING (node_id)"""
 
 
+def feature_blocks(t: Tables, set_id: int | None = 1) -> DataFrame:
+    """The joined input blocks, written once for all fits.  ``set_id`` chooses the
+    embedding set; None leaves embeddings out, and a set without rows is an error."""
+    emb = None if set_id is None else _emb(t, set_id)
+    if emb is not None and emb.isEmpty():
+        raise ValueError(f"embedding set {set_id} has no rows")
+    return materialize(FE.join_blocks(_base(t), emb, G.degrees(t.edges, t.nodes)),
+                       work_dir(t.spark, "feature-blocks"))
+
+
 def _assemble(spark: SparkSession, data_dir: str, recipe: str, out_dir: str | None,
-              name: str) -> DataFrame:
+              name: str, set_id: int | None = 1) -> DataFrame:
     t = Tables(spark, data_dir)
     out = output_dir(spark, name, out_dir)
-    deg = G.degrees(t.edges, t.nodes)
-    vectors = FE.assemble(_base(t), _emb(t), deg, recipe)
-    result = materialize(vectors, out + "/features")
+    result = materialize(FE.assemble(feature_blocks(t, set_id), recipe), out + "/features")
     _report_missing(spark, t, result, out, name)
     return result
 
@@ -109,6 +118,13 @@ def assemble_features_pca(spark: SparkSession, data_dir: str,
     return _assemble(spark, data_dir, "pca", out_dir, "assemble_features_pca")
 
 
+def assemble_features_alt_pca(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              set_id: int | None = 2) -> DataFrame:
+    """Alternative input with standardized base features and raw degrees reduced to 196
+    principal components, then the unscaled embedding of the chosen set, if any."""
+    return _assemble(spark, data_dir, "alt_pca", out_dir, "assemble_features_alt_pca", set_id)
+
+
 _ASSEMBLY_CTES = f"""{NODES_CTE}, {EDGES_CTE}, {DEGREES_CTE}, {BASE_CTE}, {EMB_CTE},
 both_ AS (SELECT node_id, x, e, [in_degree::DOUBLE, out_degree::DOUBLE] AS d
           FROM base JOIN emb USING (node_id) JOIN degrees USING (node_id))"""

@@ -73,12 +73,12 @@ SELECT src, dst FROM edges UNION ALL SELECT node_id, node_id FROM nodes"""
 
 def prepared_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                    n_buckets: int | None = None) -> DataFrame:
-    """The training graph, written hash-partitioned and sorted by ``dst`` so
-    that the per-layer joins on the target read co-located files."""
+    """The training graph, written in ranges of ``dst`` and sorted, so that a filter on
+    targets skips files; the rows of a hub may spread over several ranges."""
     t = Tables(spark, data_dir)
     out = output_dir(spark, "prepared_graph", out_dir)
     n = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (t.prepared.repartition(n, "dst").sortWithinPartitions("dst", "src")
+    (t.prepared.repartitionByRange(n, "dst", "src").sortWithinPartitions("dst", "src")
      .write.parquet(out + "/prepared"))
     return spark.read.parquet(out + "/prepared").select("src", "dst")
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparknode.functions.vectors import elu, linear, vadd, vscale
+from sparknode.functions.vectors import array_lit, elu, linear, vadd, vscale
 from sparknode.operators import features as FE
 from sparknode.operators import graph as G
 from sparknode.operators import layers as LY
@@ -321,3 +321,50 @@ def classifier_head(spark: SparkSession, data_dir: str, n_layers: int = 2,
     f = vadd("g", vscale(mlp(F.col("g"), 2), 0.618 ** (n_layers + 1)))
     logits = linear(f, W(4, n_classes, WIDTH), b(5, n_classes))
     return df.select("node_id", logits.alias("logits"))
+
+
+def gat_conv_heads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two attention heads over the prepared graph: averaged, as between the layers of
+    a label-input model, and concatenated, as in a plain one."""
+    x = LayerInputs(spark, data_dir)
+    heads = [(W(4 * k), W(4 * k + 1)[0], W(4 * k + 2)[0]) for k in range(2)]
+    out = LY.gat_heads(x.graph, x.h, heads, [b(3), b(7)]).select(
+        "node_id", F.transform("heads", lambda o: F.transform(o, lambda v: F.greatest(v, F.lit(0.0)))).alias("o"))
+    return out.select("node_id", vscale(vadd(F.col("o")[0], F.col("o")[1]), 0.5).alias("averaged"),
+                      F.flatten("o").alias("concatenated"))
+
+
+def relation_gat_conv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An attention head per relation (cite, cite_by, self_loop), the relations then
+    weighed by a softmax over their scores."""
+    x = LayerInputs(spark, data_dir)
+    typed, outputs = x.typed(), x.nodes
+    for r, name in enumerate(RELS):
+        one = LY.gat_conv(typed.filter(F.col("rel") == name), x.h, W(4 * r), W(4 * r + 1)[0], W(4 * r + 2)[0],
+                          b(4 * r + 3)).withColumnRenamed("value", "_v")
+        outputs = outputs.join(one, "node_id", "left").withColumn(
+            f"o_{name}", F.coalesce("_v", array_lit(b(4 * r + 3)))).drop("_v")
+    return LY.relation_attention(outputs, RELS, W(12)[0], 0.0)
+
+
+def relation_gcn_conv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A graph convolution of half width for citing and one for being cited, side by side."""
+    x = LayerInputs(spark, data_dir)
+    cite = G.distinct_pairs(x.edges)
+    cited_by = cite.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    first, second = (LY.gcn_conv(edges, x.h, W(2 * r, 2), b(2 * r + 1, 2)).withColumnRenamed("value", f"o{r}")
+                     for r, edges in enumerate((cite, cited_by)))
+    return first.join(second, "node_id").select("node_id", F.concat("o0", "o1").alias("value"))
+
+
+def plain_classifier_head(spark: SparkSession, data_dir: str, n_classes: int = 23) -> DataFrame:
+    """Classifier head without residuals in training mode: two batch normalizations
+    with learned scale and shift, over all papers as one batch."""
+    x = LayerInputs(spark, data_dir)
+
+    def norm(df, col, k):
+        return LY.global_norm(df, WIDTH, col, scale=[1 + g for g in W(k)[0]], shift=W(k)[1])
+
+    hidden = norm(x.h, "h", 6).select("node_id", linear("value", W(0), b(1)).alias("y"))
+    return norm(hidden, "y", 7).select("node_id", linear(
+        F.transform("value", elu), W(4, n_classes, WIDTH), b(5, n_classes)).alias("logits"))
