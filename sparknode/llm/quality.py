@@ -76,11 +76,15 @@ def _bucket(hash_):
 
 
 def ngram_hashes(hashes, text):
-    """Hashes of a text's n-grams: its single words, given by their hashes, and
-    the pairs of neighbouring runs of marks, which show menus, shouting and
-    stray symbols.  The last run is followed by none."""
+    """Hashes of a text's n-grams: its single words, given by their hashes, the
+    pairs of neighbouring words, which tell prose from its words in any order,
+    and the pairs of neighbouring runs of marks, which show menus, shouting and
+    stray symbols.  The last word and the last run are followed by none."""
+    # other bits of the first word than of the second, so that the order counts
+    pairs = F.transform(hashes, lambda x, i: F.shiftrightunsigned(x, 16).bitwiseXOR(
+        F.coalesce(F.get(hashes, i + 1), F.lit(0))))
     marks = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\p{L}\p{N}\s]+"), F.lit(0))
-    return F.concat(hashes, let(marks, lambda m: F.transform(
+    return F.concat(hashes, pairs, let(marks, lambda m: F.transform(
         m, lambda x, i: F.xxhash64(x, F.get(m, i + 1)))))
 
 
@@ -91,8 +95,8 @@ def bucket_ratios(docs: DataFrame, labels: DataFrame, trusted_limit: int) -> Dat
     holds zeros if no document is trusted."""
     good = trusted_ids(labels, trusted_limit).withColumn("_trusted", F.lit(1))
     counts = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left") \
-        .select("_trusted", F.explode(ngram_hashes(
-            word_hashes(words_of(F.col("text"))), F.col("text"))).alias("_hash")) \
+        .select("_trusted", F.explode(let(word_hashes(words_of(F.col("text"))), lambda h: ngram_hashes(
+            h, F.col("text")))).alias("_hash")) \
         .groupBy(_bucket(F.col("_hash")).alias("bucket")).agg(F.count("*").alias("n"), F.count("_trusted").alias("good"))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     filled = every.join(counts, "bucket", "left").fillna(0)
