@@ -68,9 +68,8 @@ def sieve(df: DataFrame, column: str):
     return passes
 
 
-def trusted_ids(labels: DataFrame, limit: int) -> DataFrame:
-    """Ids of at most ``limit`` documents labelled as good quality, the same
-    ones in every run.  The bound makes the result safe to broadcast."""
-    good = labels.filter((F.col("quality") == 1) & F.col("doc_id").isNotNull()) \
-        .select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+def mark_trusted(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, text, trusted) of ``docs``; ``trusted`` is true for every document
+    labelled as good quality and null for the others."""
+    good = labels.filter("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    return docs.select("doc_id", "text").join(good, "doc_id", "left")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparknode.llm.common import trusted_ids
+from sparknode.llm.common import mark_trusted
 
 SYMBOLS = 128
 GRAMS = SYMBOLS ** 3
@@ -62,22 +62,18 @@ def losses(counts: np.ndarray) -> np.ndarray:
     return -np.log2(chance).astype(np.float32).ravel()
 
 
-def cross_entropy_difference(docs: DataFrame, labels: DataFrame,
-                             trusted_limit: int = 20_000) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score each document by how much better the target model predicts it.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and quality.  The target is
-    the documents labelled as good, at most ``trusted_limit`` of them; the
-    background is every document.  Returns doc_id, n_tokens, target_loss,
+    all documents labelled as good; the background is every document.  Returns doc_id, n_tokens, target_loss,
     background_loss (bits a token) and difference, the first loss minus the
     second: the lower, the closer to the target.  Texts without tokens, and all
     texts when there is no trusted one, have a null difference.
     """
     spark = docs.sparkSession
-    good = trusted_ids(labels, trusted_limit).withColumn("trusted", F.lit(True))
-    marked = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left")
     counts = np.zeros((2, GRAMS), np.int64)
-    table = count_trigrams(marked).toArrow()  # at most one row per trigram of the vocabulary
+    table = count_trigrams(mark_trusted(docs, labels)).toArrow()  # at most one row per trigram of the vocabulary
     counts[:, table["gram"].to_numpy()] = table["n_trusted"].to_numpy(), table["n"].to_numpy()
     models = spark.sparkContext.broadcast([losses(c) for c in counts])
     usable = bool(counts[0].any())

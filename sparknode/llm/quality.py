@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparknode.llm.common import GAP, WORD, let, trusted_ids, words_of
+from sparknode.llm.common import GAP, WORD, let, mark_trusted, words_of
 
 SYMBOLS = "[#*$%&|<>]"
 BUCKETS = 1 << 16
@@ -88,16 +88,15 @@ def ngram_hashes(hashes, text):
         m, lambda x, i: F.xxhash64(x, F.get(m, i + 1)))))
 
 
-def bucket_ratios(docs: DataFrame, labels: DataFrame, trusted_limit: int) -> DataFrame:
+def bucket_ratios(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row with ``ratios``: for each bucket, the log of its share among the
     trusted documents' n-grams over its share in the corpus.  Both counts start
     at ``PRIOR``, so rare n-grams stay near 0.  The array has a fixed length and
     holds zeros if no document is trusted."""
-    good = trusted_ids(labels, trusted_limit).withColumn("_trusted", F.lit(1))
-    counts = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left") \
-        .select("_trusted", F.explode(let(word_hashes(words_of(F.col("text"))), lambda h: ngram_hashes(
+    counts = mark_trusted(docs, labels) \
+        .select("trusted", F.explode(let(word_hashes(words_of(F.col("text"))), lambda h: ngram_hashes(
             h, F.col("text")))).alias("_hash")) \
-        .groupBy(_bucket(F.col("_hash")).alias("bucket")).agg(F.count("*").alias("n"), F.count("_trusted").alias("good"))
+        .groupBy(_bucket(F.col("_hash")).alias("bucket")).agg(F.count("*").alias("n"), F.count("trusted").alias("good"))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     filled = every.join(counts, "bucket", "left").fillna(0)
     cells = filled.agg(F.try_divide(F.sum("good"), F.sum("n")).alias("share"),
@@ -107,19 +106,17 @@ def bucket_ratios(docs: DataFrame, labels: DataFrame, trusted_limit: int) -> Dat
                             (c["good"] / F.col("share") + PRIOR) / (c["n"] + PRIOR)))).alias("ratios"))
 
 
-def quality_rules(docs: DataFrame, labels: DataFrame, least_ratio: float = -0.5,
-                  trusted_limit: int = 20_000) -> DataFrame:
+def quality_rules(docs: DataFrame, labels: DataFrame, least_ratio: float = -0.5) -> DataFrame:
     """Judge every document of ``docs`` (doc_id, text and any other columns).
 
     Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words (words in
     three-word windows found twice or more), base_failed, score and kept; columns
     of these names are replaced.  ``score`` is the log-likelihood ratio per n-gram
-    between the trusted documents (labelled quality 1, at most ``trusted_limit``)
-    and the corpus.  The fixed rules fail texts of under 50 words and texts with
+    between the trusted documents (all that are labelled quality 1) and the corpus.  The fixed rules fail texts of under 50 words and texts with
     over half of their words repeated.  A document is kept if they pass and its
     score is at least ``least_ratio``.  A null text has no words, scores 0 and fails.
     """
-    (ratios,), = bucket_ratios(docs, labels, trusted_limit).collect()
+    (ratios,), = bucket_ratios(docs, labels).collect()
     # one string instead of one literal per bucket; Spark folds it to a constant array
     ratios = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
 
