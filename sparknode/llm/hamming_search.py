@@ -41,11 +41,14 @@ def _segments(code, bits: int):
 
 def _nearest(found: DataFrame, need: int) -> DataFrame:
     """Per query code, the nearest codes that hold its ``need`` nearest ids.
-    Codes at one distance come in the order of their smallest ids."""
-    order = Window.partitionBy("query").orderBy("distance", "first_id")
+    Codes at one distance come in the order of their smallest ids.  A code is
+    left out for the ids of others only if these are closer: at one distance,
+    the ids of several codes may alternate."""
+    query = Window.partitionBy("query")
+    order = query.orderBy("distance", "first_id")
     return found.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= need) \
         .withColumn("_ahead", F.coalesce(F.sum(F.size("ids")).over(
-            order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))) \
+            query.orderBy("distance").rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))) \
         .filter(F.col("_ahead") < need).drop("_rank", "_ahead")
 
 
@@ -80,7 +83,8 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 10, segment_bits: int =
         # A pair is met once: in the first of the segments where it is closest.
         first = F.array_position(F.array(*apart), F.least(*apart)) - 1
         p, x = probes.alias("p"), index.alias("x")
-        met = p.join(x, (F.col("p.segment") == F.col("x.segment")) & (F.col("p.value") == F.col("x.value"))
+        # Spark's size estimate ignores the masks, so it would broadcast all probes.
+        met = p.hint("merge").join(x, (F.col("p.segment") == F.col("x.segment")) & (F.col("p.value") == F.col("x.value"))
                      & (F.bit_count(differs) <= F.col("bound"))
                      & (F.least(*apart) == radius) & (first == F.col("p.segment"))) \
             .select("query", F.bit_count(differs).alias("distance"), "first_id", "ids")

@@ -120,6 +120,14 @@ def test_hamming_search(spark):
     assert hamming_search.top_k(rows.limit(0), rows).count() == 0
 
 
+def test_hamming_search_ranks_alternating_ids(spark):
+    """Two codes at one distance, the first of them with more ids than are asked for."""
+    rows = [(0, 0), (1, 1), (2, 2)] + [(i, 1) for i in range(100, 110)]
+    rows = spark.createDataFrame(rows, "id long, code long")
+    got = hamming_search.top_k(rows.filter("id = 0"), rows, k=10).orderBy("rank").collect()
+    assert [r.neighbor_id for r in got] == [1, 2, *range(100, 108)]
+
+
 def test_sign_codes(spark):
     rows = [(1, [1.0, -1.0] * 32), (2, None), (3, [1.0]), (4, [float("nan")] * 63 + [2.0]), (None, [1.0] * 64)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
