@@ -23,10 +23,12 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_STRING = re.compile(r"[0-9a-f]{32,}")
 BASE_KINDS = ("assign", "access", "hex")
 
-# Other words that announce a credential; their values count if hard to guess.
+# Other words that announce a credential, also at the end of a longer name; their
+# values count if hard to guess.  An authentication scheme may stand before the value.
 CONTEXT = re.compile(
-    r"(?i:\b(?:pwd|pass|passphrase|passcode|credentials?|bearer|authorization|private_?key"
-    r"|access_?key|signing_?key|auth|login))\b[\"']?\x20*[:=]\x20*[\"']?([^\s\"'<>,;]{8,})", re.A)
+    r"(?i:(?:pwd|pass|passphrase|passcode|credentials?|bearer|authorization|private_?key"
+    r"|access_?key|signing_?key|auth|login)[\"']?\x20*[:=]\x20*[\"']?"
+    r"(?:(?:basic|bearer|digest|negotiate|token|api-?key)\x20+)?)([^\s\"'<>,;]{8,})", re.A)
 
 KEY_ROWS = ("`1234567890-=", "\tqwertyuiop[]\\", "\tasdfghjkl;'", "\tzxcvbnm,./")
 DATE = re.compile(r"(?:19|20)\d\d([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])"
