@@ -28,7 +28,7 @@ def tag_vectors(df: DataFrame, col: str, nodes: DataFrame, width: int) -> DataFr
     reason = (F.when(F.col("_known").isNull(), "unknown node")
               .when(F.col(col).isNull(), "null")
               .when(F.size(col) != width, "wrong width")
-              .when(~is_finite_array(col), "non-finite"))
+              .when(~F.coalesce(is_finite_array(col), F.lit(False)), "non-finite"))
     return tagged.withColumn("reason", reason).drop("_known")
 
 

@@ -153,7 +153,13 @@ def early_stopping(vals: DataFrame, value_col: str, better, patience: int = 10)
     """
     hist = vals.groupBy("run_id").agg(F.array_sort(F.collect_list(
         F.struct(F.col("epoch"), F.col(value_col).alias("v")))).alias("h"))
-    walked = hist.select("run_id", _walk_history(F.col("h"), better, patience).alias("s"))
+    return stopping_points(hist, better, patience)
+
+
+def stopping_points(histories: DataFrame, better, patience: int = 10) -> DataFrame:
+    """Best and stop epoch of ``histories (run_id, h)``, where ``h`` holds a
+    run's ``struct<epoch, v>`` entries in epoch order."""
+    walked = histories.select("run_id", _walk_history(F.col("h"), better, patience).alias("s"))
     return walked.select("run_id", F.col("s.best_epoch").alias("best_epoch"),
                          F.col("s.best").alias("best_value"),
                          F.col("s.stop_epoch").alias("stop_epoch"),

@@ -70,9 +70,10 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
 
 
 def report(spark: SparkSession, path: str, name: str, **counts) -> dict:
-    """Log a job's counts and store them as a one-line JSON text table."""
+    """Log a job's counts and append them, as a line of JSON, to its report.  A
+    stream that goes on after a restart adds a line."""
     log.info("%s: %s", name, counts)
     text = json.dumps(counts, default=str, sort_keys=True)
     spark.createDataFrame([(text,)], "report string").coalesce(1).write \
-        .text(f"{path}/_report_{name}")
+        .mode("append").text(f"{path}/_report_{name}")
     return counts

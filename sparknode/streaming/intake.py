@@ -8,16 +8,14 @@ replayed batch overwrites its own output instead of adding to it.
 
 from __future__ import annotations
 
-import json
 import os
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from sparknode.operators import graph as G
+from sparknode.operators.metrics import accuracy_rule, stopping_points
 from sparknode.sources.schemas import SCHEMAS
 
 
@@ -180,57 +178,36 @@ def daily_counts(spark: SparkSession, out: str) -> DataFrame:
                                          F.col("n_citing").cast("long"), F.col("n_cited").cast("long"))
 
 
-MONITOR_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType()),
-    T.StructField("best_epoch", T.IntegerType()),
-    T.StructField("best_accuracy", T.DoubleType()),
-    T.StructField("stop_epoch", T.IntegerType()),
-])
-MONITOR_STATE = T.StructType([T.StructField("history", T.StringType())])
-
-
-def walk_accuracy(history: dict[int, tuple[int, float | None]], patience: int):
-    """The accuracy rule over one run's latest validation values."""
-    best = best_epoch = stop = None
-    counter = 0
-    for i, epoch in enumerate(sorted(history)):
-        v = history[epoch][1]
-        v = None if v is None or v != v else v
-        if i == 0 or (v is not None and best is not None and v >= best):
-            best, best_epoch, counter = v, epoch, 0
-        else:
-            counter += 1
-        if counter >= patience:
-            stop = epoch
-            break
-    return best_epoch, best, stop
-
-
-def _monitor_fn(patience: int):
-    def step(key, batches, state):
-        history = {int(k): tuple(v) for k, v in json.loads(state.get[0]).items()} \
-            if state.exists else {}
-        for pdf in batches:
-            for epoch, at, acc in zip(pdf["epoch"], pdf["at"], pdf["accuracy"]):
-                acc = None if pd.isna(acc) else float(acc)
-                old = history.get(int(epoch))
-                if old is None or int(at) >= old[0]:
-                    history[int(epoch)] = (int(at), acc)
-        state.update((json.dumps({str(k): list(v) for k, v in history.items()}),))
-        best_epoch, best, stop = walk_accuracy(history, patience)
-        yield pd.DataFrame({"run_id": [key[0]], "best_epoch": [best_epoch], "best_accuracy": [best],
-                            "stop_epoch": [stop]}).astype({"best_epoch": "Int32", "stop_epoch": "Int32"})
-    return step
+class LatestByEpoch(StatefulProcessor):
+    """Keeps one map entry per validated epoch of a run, the row logged last, and
+    emits the run's history in epoch order whenever it changes."""
+
+    def init(self, handle) -> None:
+        self.latest = handle.getMapState("latest", "epoch int", "at long, accuracy double")
+
+    def handleInputRows(self, key, rows, timer_values):
+        for row in rows:
+            epoch = (row["epoch"],)
+            if not self.latest.containsKey(epoch) or row["at"] >= self.latest.getValue(epoch)[0]:
+                self.latest.updateValue(epoch, (row["at"], row["accuracy"]))
+        history = sorted((epoch[0], value[1]) for epoch, value in self.latest.iterator())
+        yield Row(run_id=key[0], h=[Row(epoch=epoch, v=value) for epoch, value in history])
+
+    def close(self) -> None:
+        pass
 
 
 def early_stopping_monitor(stream: DataFrame, out: str, patience: int = 10) -> None:
-    """Per run, fold arriving validation rows into a state holding its latest
-    value per epoch (bounded by the epoch limit) and emit the current best
-    epoch and stop signal whenever the run changes."""
-    vals = stream.filter(F.col("phase") == "val").select(
-        "run_id", "epoch", F.unix_micros("logged_at").alias("at"), "accuracy")
-    status = vals.groupBy("run_id").applyInPandasWithState(
-        _monitor_fn(patience), MONITOR_SCHEMA, MONITOR_STATE, "update", GroupStateTimeout.NoTimeout)
+    """Per run, fold arriving validation rows into a state with one entry per
+    epoch (bounded by the epoch limit), and write the current best epoch and
+    stop signal whenever the run changes.  The stopping rule is that of the
+    batch job, applied to each history that the state emits."""
+    vals = stream.filter((F.col("phase") == "val") & F.col("run_id").isNotNull() & F.col("epoch").isNotNull()) \
+        .select("run_id", "epoch", F.unix_micros("logged_at").alias("at"), "accuracy")
+    histories = vals.groupBy("run_id").transformWithState(
+        LatestByEpoch(), "run_id string, h array<struct<epoch: int, v: double>>", "update", "none")
+    status = stopping_points(histories, accuracy_rule, patience).select(
+        "run_id", "best_epoch", F.col("best_value").alias("best_accuracy"), "stop_epoch")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \

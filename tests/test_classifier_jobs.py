@@ -5,7 +5,7 @@ import os
 
 import numpy as np
 import pytest
-from conftest import duck
+from oracle import duck
 
 from sparknode.operators import classifier as CL
 from sparknode.plans import ensemble_jobs, feature_jobs, layer_jobs, train_jobs

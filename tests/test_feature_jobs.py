@@ -1,5 +1,5 @@
 import numpy as np
-from conftest import assert_same_rows, duck
+from oracle import assert_same_rows, duck
 
 from sparknode.plans import feature_jobs as J
 
@@ -47,3 +47,14 @@ def test_pca_matches_numpy(spark, sf_dir):
         assert np.all(np.abs(v - want[node]) <= 1e-4 * scale + 1e-9)
     proj = np.array([got[i] for i in ids])
     assert np.all(np.diff(proj.var(axis=0)) <= 1e-9)
+
+
+def test_vectors_with_a_missing_value_are_rejected(spark):
+    """A made-up vector with one NULL element is no valid vector."""
+    from sparknode.operators import features as FE
+    nodes = spark.range(3).toDF("node_id")
+    rows = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0, None]), (2, [float("nan"), 1.0])],
+                                 "node_id long, v array<double>")
+    tagged = {r["node_id"]: r["reason"] for r in FE.tag_vectors(rows, "v", nodes, 2).collect()}
+    assert tagged == {0: None, 1: "non-finite", 2: "non-finite"}
+    assert [r["node_id"] for r in FE.valid_vectors(rows, "v", nodes, 2).collect()] == [0]

@@ -1,4 +1,4 @@
-from conftest import assert_same_rows, duck
+from oracle import assert_same_rows, duck
 
 from sparknode.plans import graph_jobs as J
 from sparknode.plans import submission_jobs as S

@@ -1,4 +1,4 @@
-from conftest import assert_same_rows, duck
+from oracle import assert_same_rows, duck
 
 from sparknode.functions.hashing import h32_py
 from sparknode.plans import label_jobs as L

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from conftest import duck
+from oracle import assert_same_rows, duck
 
 from sparknode.operators.layers import formula_bias, formula_weight
 from sparknode.plans import layer_jobs as J
@@ -185,7 +185,6 @@ def test_relation_aggregates(spark, sf_dir, dense):
 
 
 def test_layer_sql_oracles(spark, sf_dir):
-    from conftest import assert_same_rows
     con = duck(sf_dir)
     assert_same_rows(J.neighbor_mean(spark, sf_dir), con, J.NEIGHBOR_MEAN_SQL, tol=1e-9)
     assert_same_rows(J.sage_conv(spark, sf_dir), con, J.SAGE_CONV_SQL, tol=1e-9)

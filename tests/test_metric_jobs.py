@@ -1,6 +1,6 @@
 import math
 
-from conftest import assert_same_rows, duck
+from oracle import assert_same_rows, duck
 
 from sparknode.operators import metrics as M
 from sparknode.plans import metric_jobs as J
@@ -156,3 +156,13 @@ def test_warm_start_chains_match_recursive_sql(spark, sf_dir, odd_dir):
     runs = spark.createDataFrame(con.sql("SELECT * FROM train_runs").fetchall(),
                                  "run_id string, warm_start_from string")
     assert_same_rows(J.trace_warm_starts(runs), con, J.WARM_START_CHAINS_SQL)
+
+
+def test_log_rows_without_an_epoch_are_quarantined(spark, tmp_path):
+    """Made-up log rows: only the one with an epoch of 0 or more is kept."""
+    spark.createDataFrame([("a",)], "run_id string").write.parquet(str(tmp_path / "train_runs.parquet"))
+    spark.createDataFrame([("a", e, None, "val", 0.1, 0.5) for e in (None, -1, 0)],
+                          "run_id string, epoch int, step int, phase string, loss double, accuracy double") \
+        .selectExpr("*", "timestamp'2026-03-01' AS logged_at").write.parquet(str(tmp_path / "train_log.parquet"))
+    kept = J.train_log_ingest(spark, str(tmp_path), str(tmp_path / "out"))
+    assert [r["epoch"] for r in kept.collect()] == [0]

@@ -1,7 +1,7 @@
 import os
 import tempfile
 
-from conftest import assert_same_rows, duck
+from oracle import assert_same_rows, duck
 
 from sparknode.plans import graph_jobs as G
 from sparknode.plans import metric_jobs as M
@@ -54,3 +54,33 @@ def test_stream_from_a_growing_folder(spark, sf_dir, tmp_path):
     assert_same_rows(J.streaming_citation_intake(spark, str(src), out), con,
                      J.STREAMING_CITATION_INTAKE_SQL)
     assert 0 < first
+
+
+def test_monitor_follows_the_batch_rule(spark, tmp_path):
+    """Made-up histories: a run that starts with NaN, ties, and an epoch logged again
+    in a later file.  Stream and batch give the same rows."""
+    import datetime as dt
+
+    from sparknode.sources.schemas import SCHEMAS
+    nan = float("nan")
+    first = dt.datetime(2026, 3, 1)
+
+    def rows(run, values, hours=0):
+        return [(run, e, None, "val", 0.5, v, first + dt.timedelta(hours=hours, minutes=e)) for e, v in values]
+
+    folder = tmp_path / "train_log.parquet"
+    parts = [rows("starts-with-nan", enumerate([nan, 0.4, 0.5])) + rows("ties", enumerate([0.5, 0.6, 0.6, 0.1])),
+             rows("again", enumerate([0.9] + [0.2] * 11)) + rows("missing", enumerate([None, 0.3])),
+             rows("again", [(5, 0.95)], hours=2) + rows("ties", [(2, 0.3)], hours=1)]
+    order = ["run_id", "epoch", "step", "phase", "loss", "accuracy", "logged_at"]
+    schema = SCHEMAS["train_log"]
+    out = str(tmp_path / "out")
+    for part in parts:
+        made = spark.createDataFrame(part, ", ".join(
+            f"{name} {schema[name].dataType.simpleString()}" for name in order))
+        made.select(*schema.names).coalesce(1).write.mode("append").parquet(str(folder))
+        streamed = J.streaming_early_stopping_monitor(spark, str(tmp_path), out)
+        got = sorted(map(repr, streamed.collect()))
+        want = M.early_stopping(spark, str(tmp_path)).select(*streamed.columns)
+        assert got == sorted(map(repr, want.collect()))
+    assert any("starts-with-nan', best_epoch=0, best_accuracy=nan" in row for row in got)
