@@ -8,9 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparknode.llm import (bpe, credentials, hamming_search, lm_scoring, near_dups, packing, pii,
-                           quality, sharding, toxicity)
-from sparknode.llm.common import read_corpus_table
+from sparknode.llm import (bpe, credentials, hamming_search, lm_scoring, merkle, near_dups, packing,
+                           phrases, pii, quality, sharding, token_shards, toxicity)
+from sparknode.llm.common import Workspace, read_corpus_table
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -105,3 +105,38 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels").filter(~held_out())
     scored = toxicity.fit_toxicity(docs, labels).score(docs)
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two or three words that stand out most in each language."""
+    return phrases.collocations(read_corpus_table(spark, data_dir, "documents"), longest=3, least=10, top=2000)
+
+
+def dataset_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash every document into a tree per source and one over all sources, and check
+    each document against the root.  To show that the check notices changes, the
+    line ends of every second document, by the hash of its id, are deleted first."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+
+    def leaf(text):
+        return merkle.digest(*(merkle.field(F.col(c)) for c in ("doc_id", "source", "lang", "n_chars")),
+                             merkle.field(text))
+
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    own = leaf(F.col("text"))
+    rows = docs.select("doc_id", "source", own.alias("leaf"), F.when(
+        tampered & F.contains("text", F.lit("\n")), leaf(F.translate("text", "\n", ""))).alias("changed"))
+    proofs = merkle.manifest(rows, "doc_id", "source")
+    siblings = F.array_join(F.transform("path", lambda step: F.concat(step["left"], step["right"])), "")
+    folded = merkle.fold(F.coalesce("item.changed", "item.leaf"), F.col("path"))
+    return proofs.select("item.doc_id", "item.leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as compressed token files, and read every document back."""
+    path = os.path.join(Workspace(spark, "token-files").path, "shards")
+    shards = token_shards.write_shards(_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.tiktoken"), path)
+    return token_shards.read_documents(shards).select(
+        "doc_id", "start", F.floor(F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"))
