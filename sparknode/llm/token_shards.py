@@ -1,7 +1,7 @@
 """Token ids in grammar-compressed shards, with random access.
 
 Re-Pair: frequent pairs of neighbouring ids are replaced by new symbols, then
-pairs of those, until no pair is frequent.  A shard stores what is left of its
+pairs of those, as long as that shortens the shard.  A shard stores what is left of its
 sequence, the pair behind each symbol and the number of ids that it stands for.
 These lengths lead to any stretch of the shard, of which only the symbols
 around it are unpacked.
@@ -79,7 +79,8 @@ def _frequent_pairs(symbols: np.ndarray, turn: int):
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace pairs that occur ``LEAST`` times or more until there are none."""
+    """Replace pairs that occur ``LEAST`` times or more, in turns, until a turn
+    shortens the sequence by less than a hundredth."""
     symbols = ids.astype(np.uint32)
     base = int(symbols.max()) + 1 if len(symbols) else 1
     grammar = Grammar(symbols, base, np.zeros((0, 2), np.uint32), np.zeros(0, np.int64))
@@ -91,10 +92,12 @@ def compress(ids: np.ndarray) -> Grammar:
             break
         pairs = np.stack([kinds >> np.uint64(32), kinds & np.uint64(2 ** 32 - 1)], axis=1).astype(np.uint32)
         symbols[at] = base + len(grammar.pairs) + number
-        symbols = np.delete(symbols, at + 1)
+        before, symbols = len(symbols), np.delete(symbols, at + 1)
         lengths = grammar.sizes(pairs[:, 0]) + grammar.sizes(pairs[:, 1])
         grammar = Grammar(symbols, base, np.concatenate([grammar.pairs, pairs]),
                           np.concatenate([grammar.lengths, lengths]))
+        if len(symbols) > 0.99 * before:
+            break
     return grammar
 
 
