@@ -34,6 +34,7 @@ BATCH = 48            # signature values compared at a time
 MISS = 1e-7           # chance at which a pair that reaches the threshold may be dropped
 LOW_BITS = 4          # bits of each signature value that the join of left-out classes compares
 MEMBERS_PER_TASK_KEY = 512
+ROWS_AT_ONCE = 500    # texts whose words and sketches a worker holds at a time
 
 _random = np.random.default_rng(80)
 _FACTORS = _random.integers(0, 2 ** 31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -41,6 +42,13 @@ _SHIFTS = _random.integers(0, 2 ** 32, (BANDS * ROWS, 1), dtype=np.uint32)
 _BAND_FACTORS = _random.integers(0, 2 ** 63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def small_batches(batches):
+    """The same rows, ``ROWS_AT_ONCE`` at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 def minhash(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each of the hash functions over a shingle set."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -69,7 +77,7 @@ def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Set size, set digest, signature (16 bits a value), its last bits and band
     keys per document."""
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, digests, signatures, lows, bands = [], [], [], [], []
             for shingles in shingle_sets(batch.column(1), shingle_words):
                 sizes.append(len(shingles))
@@ -164,7 +172,7 @@ def texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
 def own_shingles(wanted: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
     """(doc_id, own): how many shingles of each wanted document no other one has."""
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             for doc_id, shingles in zip(batch.column(0).to_pylist(),
                                         shingle_sets(batch.column(1), shingle_words)):
                 yield pa.RecordBatch.from_arrays(
@@ -196,7 +204,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int)
 
     def run(batches):
         hub = None
-        for batch in batches:
+        for batch in small_batches(batches):
             near, apart = [], []
             for role, own in zip(batch.column(2).to_pylist(),
                                  shingle_sets(batch.column(3), shingle_words)):
