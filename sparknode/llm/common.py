@@ -46,30 +46,34 @@ def words_of(text):
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
 
 
-SIEVE_BITS = 1 << 20
+SMALLEST_SIEVE, LARGEST_SIEVE = 1 << 20, 1 << 25  # bits
 
 
-def sieve(df: DataFrame, column: str):
+def sieve(df: DataFrame, column: str, members: int = 0):
     """A test that passes every value of ``column`` and few others, to thin out a
-    large table before a join.  It keeps one bit per hash value, so its size is
-    fixed; with more values than bits it passes more, and the join still decides.
+    large table before a join.  It keeps one bit per hash value, eight or more for
+    each of the ``members`` expected, up to a fixed size of a few megabytes.  With
+    more values it passes more, and the join still decides.
     """
-    place = F.xxhash64(column).bitwiseAND(SIEVE_BITS - 1)
+    bits = min(max(SMALLEST_SIEVE, 1 << (8 * members).bit_length()), LARGEST_SIEVE)
+    place = F.xxhash64(column).bitwiseAND(bits - 1)
     cells = dict(df.groupBy(F.shiftright(place, 5).alias("cell")).agg(F.bit_or(F.call_function(
         "shiftleft", F.lit(1).cast("long"), place.bitwiseAND(31).cast("int")))).collect())
     # one string instead of one literal per cell; Spark folds it to a constant array
-    table = F.split(F.lit(",".join(str(cells.get(c, 0)) for c in range(SIEVE_BITS >> 5))), ",") \
+    table = F.split(F.lit(",".join(str(cells.get(c, 0)) for c in range(bits >> 5))), ",") \
         .cast("array<long>")
 
     def passes(value):
-        at = F.xxhash64(value).bitwiseAND(SIEVE_BITS - 1)
+        at = F.xxhash64(value).bitwiseAND(bits - 1)
         return F.getbit(F.get(table, F.shiftright(at, 5).cast("int")), at.bitwiseAND(31).cast("int")) == 1
 
     return passes
 
 
-def mark_trusted(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, text, trusted) of ``docs``; ``trusted`` is true for every document
-    labelled as good quality and null for the others."""
-    good = labels.filter("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    return docs.select("doc_id", "text").join(good, "doc_id", "left")
+def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text) of every document labelled as good quality.  Only documents that pass a
+    sieve of the trusted ids are shuffled, and the join is the same at every size."""
+    good = labels.filter("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
+    passes = sieve(good, "doc_id", good.count())
+    return docs.select("doc_id", "text").filter(passes(F.col("doc_id"))) \
+        .join(good.hint("merge"), "doc_id", "left_semi").select("text")

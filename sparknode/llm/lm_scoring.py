@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparknode.llm.common import mark_trusted
+from sparknode.llm.common import trusted_texts
 
 SYMBOLS = 128
 GRAMS = SYMBOLS ** 3
@@ -32,22 +32,22 @@ def trigrams(text: str) -> np.ndarray:
     return (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
 
 
-def count_trigrams(docs: DataFrame) -> DataFrame:
-    """Trigram counts of ``docs`` (text, trusted) over all rows and over trusted rows."""
+def count_trigrams(texts: DataFrame) -> np.ndarray:
+    """How often each trigram occurs in ``texts`` (text)."""
     def run(batches):
-        total, trusted = np.zeros(GRAMS, np.int64), np.zeros(GRAMS, np.int64)
+        total = np.zeros(GRAMS, np.int64)
         for batch in batches:
-            for text, good in zip(batch.column(0), batch.column(1).to_pylist()):
+            for text in batch.column(0):
                 codes, counts = np.unique(trigrams(text.as_py() or ""), return_counts=True)
                 total[codes] += counts
-                if good:
-                    trusted[codes] += counts
         seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen]),
-                                          pa.array(trusted[seen])], ["gram", "n", "n_trusted"])
+        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["gram", "n"])
 
-    return docs.select("text", "trusted").mapInArrow(run, "gram int, n long, n_trusted long") \
-        .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n_trusted").alias("n_trusted"))
+    # at most one row per trigram of the vocabulary
+    table = texts.select("text").mapInArrow(run, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(GRAMS, np.int64)
+    counts[table["gram"].to_numpy()] = table["n"].to_numpy()
+    return counts
 
 
 def losses(counts: np.ndarray) -> np.ndarray:
@@ -72,9 +72,7 @@ def cross_entropy_difference(docs: DataFrame, labels: DataFrame) -> DataFrame:
     texts when there is no trusted one, have a null difference.
     """
     spark = docs.sparkSession
-    counts = np.zeros((2, GRAMS), np.int64)
-    table = count_trigrams(mark_trusted(docs, labels)).toArrow()  # at most one row per trigram of the vocabulary
-    counts[:, table["gram"].to_numpy()] = table["n_trusted"].to_numpy(), table["n"].to_numpy()
+    counts = count_trigrams(trusted_texts(docs, labels)), count_trigrams(docs)
     models = spark.sparkContext.broadcast([losses(c) for c in counts])
     usable = bool(counts[0].any())
 

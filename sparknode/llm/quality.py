@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparknode.llm.common import GAP, WORD, let, mark_trusted, words_of
+from sparknode.llm.common import GAP, WORD, let, trusted_texts, words_of
 
 SYMBOLS = "[#*$%&|<>]"
 BUCKETS = 1 << 16
@@ -93,10 +93,12 @@ def bucket_ratios(docs: DataFrame, labels: DataFrame) -> DataFrame:
     trusted documents' n-grams over its share in the corpus.  Both counts start
     at ``PRIOR``, so rare n-grams stay near 0.  The array has a fixed length and
     holds zeros if no document is trusted."""
-    counts = mark_trusted(docs, labels) \
-        .select("trusted", F.explode(let(word_hashes(words_of(F.col("text"))), lambda h: ngram_hashes(
+    def counted(texts, name):
+        return texts.select(F.explode(let(word_hashes(words_of(F.col("text"))), lambda h: ngram_hashes(
             h, F.col("text")))).alias("_hash")) \
-        .groupBy(_bucket(F.col("_hash")).alias("bucket")).agg(F.count("*").alias("n"), F.count("trusted").alias("good"))
+            .groupBy(_bucket(F.col("_hash")).alias("bucket")).agg(F.count("*").alias(name))
+
+    counts = counted(docs, "n").join(counted(trusted_texts(docs, labels), "good"), "bucket", "left")
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     filled = every.join(counts, "bucket", "left").fillna(0)
     cells = filled.agg(F.try_divide(F.sum("good"), F.sum("n")).alias("share"),
