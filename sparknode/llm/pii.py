@@ -22,7 +22,7 @@ CARD = r"[0-9](?:[ -]?[0-9]){15,}+"  # shorter runs of digits can hold no card n
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 TERM = r"\p{L}{3,}+"
 
-WINDOW_CHARS = 80
+COPY_WORDS = 4  # neighbouring terms that near-copies of a text have in common
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
@@ -73,53 +73,68 @@ def format_spans(text):
     return F.concat(*[matches(text, *rule) for rule in FORMATS])
 
 
-def _terms_near(text, span):
-    """(term, the words on its two sides) for the words around a span."""
-    start = F.greatest(span["start"] - WINDOW_CHARS, F.lit(0))
-    sides = F.concat(F.substring(text, start + 1, span["start"] - start), F.lit(" "),
-                     F.substring(text, span["end"] + 1, F.lit(WINDOW_CHARS)))
-    return let(F.regexp_extract_all(F.lower(sides), F.lit(TERM), F.lit(0)), lambda words: F.transform(
-        words, lambda w, i: F.struct(w.alias("term"), F.xxhash64(
-            F.get(words, i - 1), F.get(words, i + 1)).alias("sides"))))
+def _terms(text):
+    """All terms of a text in lower case, in order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
+
+
+def _copy_key(terms):
+    """The smallest hash over runs of neighbouring terms.  Near-copies of a text
+    mostly share it, other texts hardly ever."""
+    runs = F.transform(terms, lambda term, i: F.xxhash64(F.slice(terms, i + 1, F.lit(COPY_WORDS))))
+    return F.coalesce(F.array_min(runs), F.lit(0).cast("long"))
 
 
 def revealing_terms(docs: DataFrame, space: Workspace, share: float, least_texts: int) -> DataFrame | None:
     """(text_key, terms): the revealing terms in each text that has any.
 
-    Texts are counted once however often they are repeated.  A pair must occur
-    in ``least_texts`` texts, and in half of them between other words, so
-    near-copies of one passage do not make its words revealing.  Returns None
-    if no pair does.
+    Entities and terms are counted by whole texts.  Near-copies of a text count
+    once, however many there are.  A pair must occur in ``least_texts`` texts.
+    Returns None if no pair reveals anything.
     """
     texts = docs.select("text", F.xxhash64("text").alias("text_key")).filter("text is not null")
-    near = texts.select("text_key", "text", F.explode(format_spans(F.col("text"))).alias("span")) \
-        .select("text_key", F.xxhash64("span.kind", F.lower("span.value")).alias("entity"),
-                F.explode(_terms_near(F.col("text"), F.col("span"))).alias("near")) \
-        .select("text_key", "entity", "near.*")
-    near = space.save(near.distinct(), "near")
-    n_texts = texts.select("text_key").distinct().count()
-
-    def texts_with(df, key):
-        return df.groupBy(key).agg(F.count_distinct("text_key").alias(f"n_{key}"))
+    found = texts.select("text_key", "text", format_spans(F.col("text")).alias("spans")) \
+        .filter(F.size("spans") > 0)
+    near = found.select(
+        "text_key", let(_terms(F.col("text")), lambda terms: F.struct(_copy_key(terms).alias("copy"), F.array_distinct(terms).alias(
+            "terms"))).alias("t"),
+        F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["kind"], F.lower(s["value"])))).alias("entities"))
+    near = space.save(near.select("text_key", "t.*", "entities").dropDuplicates(["text_key"]), "near")
+    sizes = texts.select(_terms(F.col("text")).alias("terms")).select(_copy_key(F.col("terms")).alias("copy"))
+    n_texts = sizes.distinct().count()
+
+    # An entity in fewer texts has no pair in enough of them, and one whose texts are
+    # mostly copies of each other, with changes here and there, tells nothing either.
+    entities = near.select("copy", F.explode("entities").alias("entity")) \
+        .groupBy("entity", "copy").agg(F.count("*").alias("n")) \
+        .groupBy("entity").agg(F.count("*").alias("n_entity"), F.sum("n").alias("n")) \
+        .filter((F.col("n_entity") >= least_texts) & (2 * F.col("n_entity") >= F.col("n"))).drop("n")
+    entities = space.save(entities, "entities")
+    if entities.isEmpty():
+        return None
+    known = sieve(entities, "entity")
+    pairs = near.select("copy", "terms", F.explode(F.filter("entities", known)).alias("entity")) \
+        .join(entities, "entity").select("copy", "entity", "n_entity", F.explode("terms").alias("term")) \
+        .groupBy("entity", "n_entity", "term").agg(F.count_distinct("copy").alias("n_both")) \
+        .filter(F.col("n_both") >= least_texts)
 
     # mutual information of entity and term, against the entity's own information
     reveals = F.log2(F.col("n_both") * n_texts / (F.col("n_entity") * F.col("n_term"))) \
         >= share * F.log2(n_texts / F.col("n_entity"))
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("text_key").alias("n_both"),
-                                               F.count_distinct("sides").alias("n_sides")) \
-        .filter((2 * F.col("n_sides") >= F.col("n_both")) & (F.col("n_sides") >= least_texts))
-    # A term that fails on its texts near entities alone fails on all its texts too.
-    pairs = pairs.join(texts_with(near, "entity"), "entity").join(texts_with(near, "term"), "term")
-    pairs = space.save(pairs.filter(reveals).drop("n_term"), "pairs")
+    # A term that fails on its texts with entities alone fails on all its texts too.
+    around = near.select("copy", F.explode("terms").alias("term")).groupBy("term") \
+        .agg(F.count_distinct("copy").alias("n_term"))
+    pairs = space.save(pairs.join(around, "term").filter(reveals).drop("n_term"), "pairs")
     if pairs.isEmpty():
         return None
     terms = pairs.select("term").distinct()
     passes = sieve(terms, "term")
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    held = texts.select("text_key", F.explode(F.filter(words, passes)).alias("term")).distinct()
+    held = texts.select("text_key", _terms(F.col("text")).alias("terms")) \
+        .select("text_key", "terms", F.array_distinct(F.filter("terms", passes)).alias("own")).filter(F.size("own") > 0) \
+        .select("text_key", _copy_key(F.col("terms")).alias("copy"), F.explode("own").alias("term")).distinct()
     held = space.save(held.join(terms, "term"), "held")
-    revealing = pairs.join(texts_with(held, "term"), "term") \
-        .filter(reveals & (F.col("n_entity") < n_texts)).select("term").distinct()
+    counts = held.groupBy("term").agg(F.count_distinct("copy").alias("n_term"))
+    revealing = pairs.join(counts, "term").filter(reveals & (F.col("n_entity") < n_texts)).select("term").distinct()
     return space.save(held.join(revealing, "term").groupBy("text_key")
                       .agg(F.collect_set("term").alias("terms")), "revealing")
 
