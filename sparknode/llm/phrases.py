@@ -4,8 +4,8 @@ Each task gathers the texts of a language into shards and builds an FM-index
 over the word ids of each: the word before every occurrence, in suffix order,
 and the word after it, in the order of the reversed text.  Extending the
 intervals of all phrases by one word, first to the left and then to the right,
-gives every phrase up to a length with its count.  Spark sums the counts over
-the shards, and all that follows works on the frequent phrases alone.
+gives every phrase up to a length with its count.  The counts are summed over the
+shards, and all that follows works on the frequent phrases alone.
 """
 
 from __future__ import annotations
@@ -15,14 +15,16 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparknode.llm.common import Workspace
 
-SHARD_BYTES = 16 << 20   # text that a task holds before it indexes the largest language
+SHARD_BYTES = 8 << 20    # text that a task holds before it indexes the largest language
 BREAK = b"\xff"          # stands for the end of a piece; no UTF-8 text has this byte
 SCALE = 1_000_000
+COLUMNS = {"block": pa.int32(), "letters": pa.binary(), "lengths": pa.binary(), "counts": pa.binary()}
 
 _BYTES = bytearray(range(256))
 _BYTES[ord("A"):ord("Z") + 1] = range(ord("a"), ord("z") + 1)
@@ -95,22 +97,42 @@ class PhraseIndex:
         return np.searchsorted(self._sorted, word * len(self.after) + row) - self.first[word]
 
 
-def shard_phrases(lang: str, text: bytes, longest: int):
-    """Batches (lang, words, phrase, n) of one shard; ``words`` = 0 counts all words."""
+def shard_phrases(text: bytes, longest: int, blocks: int) -> pa.Table:
+    """All phrases of one shard with their counts, as one row per block.  A phrase's
+    block depends on its words alone, so its counts from all shards meet there.  The
+    phrase '' counts all words."""
     coded = pa.array([BREAK, *text.split(), BREAK], pa.binary()).dictionary_encode()
     words = coded.dictionary.slice(1).cast(pa.string())
+    if not len(words):
+        return pa.table({name: pa.array([], kind) for name, kind in COLUMNS.items()})
     ids = coded.indices.to_numpy().astype(np.int64)
-    total = int((ids > 0).sum())
-    found = [(0, pa.array([""]), np.array([total]))] if total else []
-    if total:
-        for places, counts in PhraseIndex(ids, longest - 1).phrases(longest):
-            parts = [words.take(pa.array(p - 1)) for p in places]
-            found.append((len(places), pc.binary_join_element_wise(*parts, " "), counts))
-    for length, phrase, counts in found:
-        table = pa.table({"lang": pa.repeat(pa.scalar(lang, pa.string()), len(counts)),
-                          "words": pa.array(np.full(len(counts), length, np.int32)),
-                          "phrase": phrase, "n": pa.array(counts.astype(np.int64))})
-        yield from table.to_batches(max_chunksize=1 << 16)
+    hashes = hash_array(words.to_numpy(zero_copy_only=False))
+    found, sizes, places = [pa.array([""])], [np.array([np.count_nonzero(ids)])], [np.zeros(1, np.uint64)]
+    for parts, counts in PhraseIndex(ids, longest - 1).phrases(longest):
+        found.append(pc.binary_join_element_wise(*[words.take(pa.array(p - 1)) for p in parts], " "))
+        sizes.append(counts)
+        places.append(np.zeros(len(counts), np.uint64))
+        for p in parts:
+            places[-1] = places[-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[p - 1]
+    block = (np.concatenate(places) >> np.uint64(32)) % np.uint64(blocks)
+    order = np.argsort(block.astype(np.uint16 if blocks < 1 << 16 else np.uint32), kind="stable")
+    block, counts = block[order], np.concatenate(sizes)[order].astype("<i8")
+    phrase = pa.chunked_array(found).cast(pa.large_string()).combine_chunks().take(pa.array(order))
+    ends = np.frombuffer(phrase.buffers()[1], np.int64)[:len(phrase) + 1]
+    letters = memoryview(phrase.buffers()[2])
+    firsts = np.flatnonzero(np.diff(block, prepend=blocks)).tolist()
+    rows = list(zip(firsts, [*firsts[1:], len(block)]))
+    return pa.table({"block": pa.array(block[firsts].astype(np.int32)),
+                     "letters": pa.array([letters[ends[i]:ends[j]] for i, j in rows], pa.binary()),
+                     "lengths": pa.array([np.diff(ends[i:j + 1]).astype("<u4").tobytes() for i, j in rows], pa.binary()),
+                     "counts": pa.array([counts[i:j].tobytes() for i, j in rows], pa.binary())})
+
+
+def block_phrases(letters: bytes, lengths: bytes, counts: bytes) -> pa.Table:
+    """The phrases and counts in a block row."""
+    ends = np.concatenate([[0], np.cumsum(np.frombuffer(lengths, "<u4"), dtype=np.int64)])
+    phrase = pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(letters))
+    return pa.table({"phrase": phrase, "n": np.frombuffer(counts, "<i8")})
 
 
 def _parts(text: bytes):
@@ -125,15 +147,23 @@ def _parts(text: bytes):
     yield text[at:]
 
 
-def phrase_counts(docs: DataFrame, longest: int = 3) -> DataFrame:
-    """(lang, words, phrase, n): every phrase of up to ``longest`` words per
-    language with its number of occurrences, and all words as phrase ''."""
-    def run(batches):
+def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
+    """(lang, phrase, n): every phrase of up to ``longest`` words that occurs ``least``
+    times in its language, with that number, and all words as phrase ''.
+
+    Most phrases are rare, so they travel packed, a block of them in a row, and
+    become rows of their own only after their counts are summed and found frequent.
+    There are four blocks to a shuffle partition; one at a time is held in memory.
+    """
+    blocks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def index(batches):
         held, sizes = defaultdict(list), defaultdict(int)
 
-        def index(lang):
+        def shard(lang):
             sizes.pop(lang)
-            yield from shard_phrases(lang, b" ".join(held.pop(lang)), longest)
+            table = shard_phrases(b" ".join(held.pop(lang)), longest, blocks)
+            return table.add_column(0, "lang", pa.repeat(pa.scalar(lang, pa.string()), len(table))).to_batches()
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -141,13 +171,34 @@ def phrase_counts(docs: DataFrame, longest: int = 3) -> DataFrame:
                     held[lang].append(part.replace(BREAK, b" \xff ") + b" \xff ")
                     sizes[lang] += len(held[lang][-1])
                     if sum(sizes.values()) > SHARD_BYTES:
-                        yield from index(max(sizes, key=sizes.get))
+                        yield from shard(max(sizes, key=sizes.get))
         for lang in list(held):
-            yield from index(lang)
+            yield from shard(lang)
 
-    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text") \
-        .mapInArrow(run, "lang string, words int, phrase string, n long") \
-        .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    def add_up(batches):
+        def frequent(lang, tables):
+            total = pa.concat_tables(tables).group_by("phrase").aggregate([("n", "sum")])
+            total = total.filter(pc.or_(pc.greater_equal(total["n_sum"], least), pc.equal(total["phrase"], "")))
+            table = pa.table({"lang": pa.repeat(pa.scalar(lang, pa.string()), len(total)),
+                              "phrase": total["phrase"].cast(pa.string()), "n": total["n_sum"]})
+            return table.combine_chunks().to_batches()
+
+        key, tables = None, []
+        for batch in batches:
+            for row in zip(*batch.columns):
+                lang, block, *packed = (value.as_py() for value in row)
+                if (lang, block) != key and tables:
+                    yield from frequent(key[0], tables)
+                    tables = []
+                key = lang, block
+                tables.append(block_phrases(*packed))
+        if tables:
+            yield from frequent(key[0], tables)
+
+    packed = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text") \
+        .mapInArrow(index, "lang string, block int, letters binary, lengths binary, counts binary")
+    return packed.repartition("lang", "block").sortWithinPartitions("lang", "block") \
+        .mapInArrow(add_up, "lang string, phrase string, n long")
 
 
 def _between(first, count):
@@ -172,8 +223,8 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered_per
     rows count each time, and extra columns are ignored.
     """
     space = Workspace(docs.sparkSession, "collocations")
-    counts = space.save(phrase_counts(docs, longest).filter((F.col("n") >= least) | (F.col("words") == 0)), "counts")
-    candidates = counts.filter("words > 1").withColumn("_w", F.split("phrase", " "))
+    counts = space.save(phrase_counts(docs, longest, least), "counts")
+    candidates = counts.withColumn("_w", F.split("phrase", " ")).withColumn("words", F.size("_w")).filter("words > 1")
 
     inner = candidates.filter("words > 2").select("lang", "n", F.explode(F.flatten(F.transform(
         F.sequence(F.lit(2), F.col("words") - 1), lambda size: F.transform(
@@ -183,7 +234,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered_per
         .filter(100 * F.coalesce("_longer", F.lit(0)) < covered_percent * F.col("n"))
 
     def count_of(side):
-        return counts.filter("words > 0").select("lang", F.col("phrase").alias(f"_{side}"), F.col("n").alias(side))
+        return counts.filter("phrase != ''").select("lang", F.col("phrase").alias(f"_{side}"), F.col("n").alias(side))
 
     cuts = own.select("lang", "phrase", F.col("n").alias("a"), "_w", F.explode(
         F.sequence(F.lit(1), F.col("words") - 1)).alias("k")) \
@@ -197,5 +248,5 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered_per
         .select("lang", "phrase", "a", "_cut.l", "_cut.r", "_cut.score")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = scored.withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= top)
-    total = counts.filter("words = 0").select("lang", "n")
+    total = counts.filter("phrase = ''").select("lang", "n")
     return best.join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
