@@ -80,7 +80,7 @@ def _frequent_pairs(symbols: np.ndarray, turn: int):
 
 def compress(ids: np.ndarray) -> Grammar:
     """Replace pairs that occur ``LEAST`` times or more, in turns, until a turn
-    shortens the sequence by less than a hundredth."""
+    shortens the sequence by less than a fiftieth."""
     symbols = ids.astype(np.uint32)
     base = int(symbols.max()) + 1 if len(symbols) else 1
     grammar = Grammar(symbols, base, np.zeros((0, 2), np.uint32), np.zeros(0, np.int64))
@@ -96,7 +96,7 @@ def compress(ids: np.ndarray) -> Grammar:
         lengths = grammar.sizes(pairs[:, 0]) + grammar.sizes(pairs[:, 1])
         grammar = Grammar(symbols, base, np.concatenate([grammar.pairs, pairs]),
                           np.concatenate([grammar.lengths, lengths]))
-        if len(symbols) > 0.99 * before:
+        if len(symbols) > 0.98 * before:
             break
     return grammar
 
