@@ -92,20 +92,24 @@ def gcn_conv(edges: DataFrame, h: DataFrame, weight, bias, col: str = "h",
     return j.select("node_id", vadd(agg, F.array(*[F.lit(float(b)) for b in bias])).alias("value"))
 
 
-def _attention(edges: DataFrame, h: DataFrame, heads, col: str, slope: float) -> tuple[DataFrame, DataFrame]:
+def _head_states(h: DataFrame, heads, col: str) -> DataFrame:
+    """Per node and head ``(W, a_l, a_r)``: ``_z = W h``, ``_sl = a_l.z`` and ``_sr = a_r.z``."""
+    z = h.select("node_id", F.array(*[linear(col, w) for w, _, _ in heads]).alias("_z"))
+    return z.select("node_id", "_z",
+                    F.array(*[dot(F.col("_z")[k], a) for k, (_, a, _) in enumerate(heads)]).alias("_sl"),
+                    F.array(*[dot(F.col("_z")[k], a) for k, (_, _, a) in enumerate(heads)]).alias("_sr"))
+
+
+def _attention(edges: DataFrame, z: DataFrame, n_heads: int, slope: float) -> tuple[DataFrame, DataFrame]:
     """Edges with their source's ``_z`` and ``_sl`` (one entry per head), and per
     target ``_sr`` and ``_top``, the largest score into it.
 
-    A head is ``(W, a_l, a_r)`` and scores an edge ``LeakyReLU(a_l.z_u + a_r.z_v)``
-    with ``z = W h``.  That grows with the source's term, so the largest score into
-    a node follows from the largest source term, a partial aggregate.
+    An edge scores ``LeakyReLU(_sl of u + _sr of v)``.  That grows with the source's
+    term, so the largest score into a node follows from the largest source term, a
+    partial aggregate.
     """
-    z = h.select("node_id", F.array(*[linear(col, w) for w, _, _ in heads]).alias("_z"))
-    z = z.select("node_id", "_z",
-                 F.array(*[dot(F.col("_z")[k], a) for k, (_, a, _) in enumerate(heads)]).alias("_sl"),
-                 F.array(*[dot(F.col("_z")[k], a) for k, (_, _, a) in enumerate(heads)]).alias("_sr"))
     sent = edges.join(z.select(F.col("node_id").alias("src"), "_z", "_sl"), "src")
-    top = sent.groupBy("dst").agg(F.array(*[F.max(F.col("_sl")[k]) for k in range(len(heads))]).alias("_t"))
+    top = sent.groupBy("dst").agg(F.array(*[F.max(F.col("_sl")[k]) for k in range(n_heads)]).alias("_t"))
     goals = top.join(z.select(F.col("node_id").alias("dst"), "_sr"), "dst").select(
         "dst", "_sr", F.zip_with("_t", "_sr", lambda t, r: leaky_relu(t + r, slope)).alias("_top"))
     return sent, goals
@@ -128,24 +132,30 @@ def _salted_sum(rows: DataFrame, sums: dict) -> DataFrame:
 def edge_softmax(edges: DataFrame, h: DataFrame, weight, a_l, a_r, col: str = "h",
                  slope: float = 0.2) -> DataFrame:
     """Attention weight of every edge, normalized over the target's in-edges."""
-    sent, goals = _attention(edges, h, [(weight, a_l, a_r)], col, slope)
+    sent, goals = _attention(edges, _head_states(h, [(weight, a_l, a_r)], col), 1, slope)
     total = _salted_sum(sent.join(goals, "dst").withColumn("_ex", _shares(slope)[0]), {"_sum": F.col("_ex")})
     keep = [c for c in edges.columns if c not in ("src", "dst")]
     return sent.join(goals.join(total, "dst"), "dst").select(
         "src", "dst", *keep, (_shares(slope)[0] / F.col("_sum")).alias("alpha"))
 
 
-def gat_heads(edges: DataFrame, h: DataFrame, heads, biases, col: str = "h", slope: float = 0.2) -> DataFrame:
-    """``(node_id, heads)``: for every head ``(W, a_l, a_r)`` the vector
-    ``b + sum alpha_uv z_u``, normalized after summing."""
-    sent, goals = _attention(edges, h, heads, col, slope)
+def attend(edges: DataFrame, z: DataFrame, n_heads: int, width: int, slope: float = 0.2) -> DataFrame:
+    """``(node_id, heads)``: for every head the sum of ``alpha_uv z_u``, normalized after
+    summing.  ``z`` has ``_z``, ``_sl`` and ``_sr`` per node, as arrays over heads."""
+    sent, goals = _attention(edges, z, n_heads, slope)
     rows = sent.join(goals, "dst").withColumn("_ex", _shares(slope))
-    width = len(heads[0][0])
-    sums = {f"_t{k}": F.col("_ex")[k] for k in range(len(heads))}
-    sums |= {f"_s{k}_{i}": F.col("_ex")[k] * F.col("_z")[k][i] for k in range(len(heads)) for i in range(width)}
+    sums = {f"_t{k}": F.col("_ex")[k] for k in range(n_heads)}
+    sums |= {f"_s{k}_{i}": F.col("_ex")[k] * F.col("_z")[k][i] for k in range(n_heads) for i in range(width)}
     total = _salted_sum(rows, sums)
     return total.select(F.col("dst").alias("node_id"), F.array(*[
-        F.array(*[F.col(f"_s{k}_{i}") / F.col(f"_t{k}") + F.lit(float(bias[i])) for i in range(width)])
+        F.array(*[F.col(f"_s{k}_{i}") / F.col(f"_t{k}") for i in range(width)]) for k in range(n_heads)]).alias("heads"))
+
+
+def gat_heads(edges: DataFrame, h: DataFrame, heads, biases, col: str = "h", slope: float = 0.2) -> DataFrame:
+    """``(node_id, heads)``: for every head ``(W, a_l, a_r)`` the vector ``b + sum alpha_uv z_u``."""
+    found = attend(edges, _head_states(h, heads, col), len(heads), len(heads[0][0]), slope)
+    return found.select("node_id", F.array(*[
+        F.array(*[F.col("heads")[k][i] + F.lit(float(b)) for i, b in enumerate(bias)])
         for k, bias in enumerate(biases)]).alias("heads"))
 
 

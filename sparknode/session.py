@@ -67,3 +67,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
         checkpoint_dir(spark), "sparknode-out")
     path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table that the running job wrote under :func:`work_dir`
+    and has replaced."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
