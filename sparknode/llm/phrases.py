@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from sparknode.llm.common import Workspace
 
-SHARD_BYTES = 8 << 20    # text that a task holds before it indexes the largest language
+SHARD_BYTES = 4 << 20    # text that a task holds before it indexes the largest language
 BREAK = b"\xff"          # stands for the end of a piece; no UTF-8 text has this byte
 SCALE = 1_000_000
-COLUMNS = {"block": pa.int32(), "letters": pa.binary(), "lengths": pa.binary(), "counts": pa.binary()}
+CODEC = pa.Codec("zstd")
+COLUMNS = {"block": pa.int32(), "size": pa.int64(), "n": pa.int64(), "packed": pa.binary()}
 
 _BYTES = bytearray(range(256))
 _BYTES[ord("A"):ord("Z") + 1] = range(ord("a"), ord("z") + 1)
@@ -121,18 +122,19 @@ def shard_phrases(text: bytes, longest: int, blocks: int) -> pa.Table:
     ends = np.frombuffer(phrase.buffers()[1], np.int64)[:len(phrase) + 1]
     letters = memoryview(phrase.buffers()[2])
     firsts = np.flatnonzero(np.diff(block, prepend=blocks)).tolist()
-    rows = list(zip(firsts, [*firsts[1:], len(block)]))
-    return pa.table({"block": pa.array(block[firsts].astype(np.int32)),
-                     "letters": pa.array([letters[ends[i]:ends[j]] for i, j in rows], pa.binary()),
-                     "lengths": pa.array([np.diff(ends[i:j + 1]).astype("<u4").tobytes() for i, j in rows], pa.binary()),
-                     "counts": pa.array([counts[i:j].tobytes() for i, j in rows], pa.binary())})
+    rows = []
+    for i, j in zip(firsts, [*firsts[1:], len(block)]):
+        plain = b"".join([np.diff(ends[i:j + 1]).astype("<u4").tobytes(), counts[i:j].tobytes(), letters[ends[i]:ends[j]]])
+        rows.append((int(block[i]), len(plain), j - i, CODEC.compress(plain, asbytes=True)))
+    return pa.table({name: pa.array(column, kind) for column, (name, kind) in zip(zip(*rows), COLUMNS.items())})
 
 
-def block_phrases(letters: bytes, lengths: bytes, counts: bytes) -> pa.Table:
+def block_phrases(size: int, n: int, packed: bytes) -> pa.Table:
     """The phrases and counts in a block row."""
-    ends = np.concatenate([[0], np.cumsum(np.frombuffer(lengths, "<u4"), dtype=np.int64)])
-    phrase = pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(letters))
-    return pa.table({"phrase": phrase, "n": np.frombuffer(counts, "<i8")})
+    plain = CODEC.decompress(packed, size)
+    ends = np.concatenate([[0], np.cumsum(np.frombuffer(plain, "<u4", n), dtype=np.int64)])
+    phrase = pa.LargeStringArray.from_buffers(n, pa.py_buffer(ends), plain.slice(12 * n))
+    return pa.table({"phrase": phrase, "n": np.frombuffer(plain, "<i8", n, 4 * n)})
 
 
 def _parts(text: bytes):
@@ -196,7 +198,7 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
             yield from frequent(key[0], tables)
 
     packed = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text") \
-        .mapInArrow(index, "lang string, block int, letters binary, lengths binary, counts binary")
+        .mapInArrow(index, "lang string, block int, size long, n long, packed binary")
     return packed.repartition("lang", "block").sortWithinPartitions("lang", "block") \
         .mapInArrow(add_up, "lang string, phrase string, n long")
 
