@@ -35,6 +35,14 @@ class Workspace:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
+def set_aside(docs: DataFrame, *used: str):
+    """``docs`` with all columns but those ``used`` under private names, so that an
+    operator's own columns meet no others, and the columns that restore the names."""
+    names = {c: c if c in used else f"_own_{i}" for i, c in enumerate(docs.columns)}
+    return (docs.select(*[docs[f"`{c}`"].alias(name) for c, name in names.items()]),
+            {c: F.col(name).alias(c) for c, name in names.items()})
+
+
 def let(value, body):
     """Bind ``value`` to a lambda variable, so that ``body`` may use it many
     times while it is computed once per row."""

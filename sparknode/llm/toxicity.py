@@ -19,7 +19,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparknode.llm.common import Workspace
+from sparknode.llm.common import Workspace, set_aside
 
 # Common English insults.
 INSULTS = frozenset("""
@@ -106,7 +106,9 @@ class ToxicityModel:
         self.lexicon, self.trees, self.calibration = lexicon, trees, calibration
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the chance that a text is toxic, and ``predicted``."""
+        """Add ``score``, the chance that a text is toxic, and ``predicted``.  Columns of
+        these names are replaced; all others are kept, whatever their names."""
+        docs, own = set_aside(docs, "text")
         rows = add_features(docs, [self.lexicon])
         if self.trees is None:
             scored = rows.withColumn("score", F.get("features", F.lit(FEATURES.index("learned_any"))))
@@ -115,7 +117,8 @@ class ToxicityModel:
             scored = self.calibration.transform(_margin(rows))
         return scored.withColumn("score", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score"))) \
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")) \
-            .select(*docs.columns, "score", "predicted")
+            .select(*[column for name, column in own.items() if name not in ("score", "predicted")],
+                    "score", "predicted")
 
 
 def _margin(rows: DataFrame) -> DataFrame:
