@@ -2,6 +2,10 @@
 
 Each stage takes what the one before it kept.  Stages are written as Parquet and
 read again, so a stage that fails or loses executors starts from its input.
+
+All stages but the last return the columns they were given, whatever their names.
+Null and empty texts fail the quality rules; repeated rows are near-duplicates of
+each other; an empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -10,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparknode.llm import near_dups, packing, pii, quality, toxicity
-from sparknode.llm.common import Workspace, read_corpus_table
+from sparknode.llm.common import Workspace, read_corpus_table, set_aside
 from sparknode.llm.jobs import tokenizer_file
 
 
@@ -18,13 +22,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that the toxicity model rejects.  It learns from the
     labelled documents that are still there."""
     model = toxicity.fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return model.score(docs).filter("predicted = 0").select(*docs.columns)
+    docs, own = set_aside(docs, "doc_id", "text")
+    return model.score(docs).filter("predicted = 0").select(*own.values())
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that fail the quality rules."""
     labels = read_corpus_table(spark, sf_dir, "labels")
-    return quality.quality_rules(docs, labels).filter("kept").select(*docs.columns)
+    docs, own = set_aside(docs, "doc_id", "text")
+    return quality.quality_rules(docs, labels).filter("kept").select(*own.values())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,11 +46,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts; n_chars follows."""
-    found = pii.find_personal_data(docs)
-    changed = {"text": F.col("sanitized")}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.length("sanitized").cast(docs.schema["n_chars"].dataType)
-    return found.withColumns(changed).select(*docs.columns)
+    kinds = dict(docs.dtypes)
+    docs, own = set_aside(docs, "doc_id", "text")
+    own["text"] = F.col("sanitized").alias("text")
+    if "n_chars" in own:
+        own["n_chars"] = F.length("sanitized").cast(kinds["n_chars"]).alias("n_chars")
+    return pii.find_personal_data(docs).select(*own.values())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
