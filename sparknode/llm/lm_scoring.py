@@ -9,6 +9,8 @@ broadcast whatever the size of the corpus.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +20,7 @@ from sparknode.llm.common import trusted_texts
 
 SYMBOLS = 128
 GRAMS = SYMBOLS ** 3
+SLICES = 16           # parts of the vocabulary whose counts are added up in parallel
 SMOOTHING = 5.0  # weight of the next lower order, in observations
 
 _FREE = [c for c in range(SYMBOLS) if c < 32 and c not in (9, 10, 13) or 65 <= c <= 90 or c == 127]
@@ -33,21 +36,42 @@ def trigrams(text: str) -> np.ndarray:
 
 
 def count_trigrams(texts: DataFrame) -> np.ndarray:
-    """How often each trigram occurs in ``texts`` (text)."""
-    def run(batches):
+    """How often each trigram occurs in ``texts`` (text).  Each task sends its counts
+    in ``SLICES`` packed rows, one per slice of the vocabulary, which are added up there."""
+    width = GRAMS // SLICES
+
+    def count(batches):
         total = np.zeros(GRAMS, np.int64)
         for batch in batches:
             for text in batch.column(0):
                 codes, counts = np.unique(trigrams(text.as_py() or ""), return_counts=True)
                 total[codes] += counts
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["gram", "n"])
-
-    # at most one row per trigram of the vocabulary
-    table = texts.select("text").mapInArrow(run, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(GRAMS, np.int64)
-    counts[table["gram"].to_numpy()] = table["n"].to_numpy()
-    return counts
+        yield packed(enumerate(total.reshape(SLICES, width)))
+
+    def packed(slices):
+        rows = [(number, np.flatnonzero(counts), counts) for number, counts in slices if counts.any()]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number for number, _, _ in rows], pa.int32()),
+             pa.array([seen.astype("<i4").tobytes() for _, seen, _ in rows], pa.binary()),
+             pa.array([counts[seen].astype("<i8").tobytes() for _, seen, counts in rows], pa.binary())],
+            ["slice", "grams", "counts"])
+
+    def unpack(total, number, grams, counts):
+        total[number][np.frombuffer(grams, "<i4")] += np.frombuffer(counts, "<i8")
+
+    def add_up(batches):
+        total = defaultdict(lambda: np.zeros(width, np.int64))
+        for batch in batches:
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                unpack(total, *row)
+        yield packed(total.items())
+
+    schema = "slice int, grams binary, counts binary"
+    slices = texts.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add_up, schema)
+    total = np.zeros((SLICES, width), np.int64)
+    for row in slices.collect():  # one row per slice of the vocabulary
+        unpack(total, *row)
+    return total.ravel()
 
 
 def losses(counts: np.ndarray) -> np.ndarray:
