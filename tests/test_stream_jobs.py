@@ -84,3 +84,18 @@ def test_monitor_follows_the_batch_rule(spark, tmp_path):
         want = M.early_stopping(spark, str(tmp_path)).select(*streamed.columns)
         assert got == sorted(map(repr, want.collect()))
     assert any("starts-with-nan', best_epoch=0, best_accuracy=nan" in row for row in got)
+
+
+def test_monitor_runs_with_any_state_store_setting(spark, sf_dir, tmp_path):
+    """A session that keeps streaming state in Spark's default store runs the monitor
+    too, and has its own setting afterwards."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    before = spark.conf.get(key)
+    spark.conf.set(key, default)
+    try:
+        got = J.streaming_early_stopping_monitor(spark, sf_dir, str(tmp_path / "out"))
+        assert_same_rows(got, duck(sf_dir), J.STREAMING_EARLY_STOPPING_MONITOR_SQL)
+        assert spark.conf.get(key) == default
+    finally:
+        spark.conf.set(key, before)
