@@ -99,3 +99,17 @@ def test_monitor_runs_with_any_state_store_setting(spark, sf_dir, tmp_path):
         assert spark.conf.get(key) == default
     finally:
         spark.conf.set(key, before)
+
+
+def test_monitor_state_loads_without_the_package(tmp_path):
+    """Spark sets the state up in a process of its own, which may not find this package."""
+    import subprocess
+    import sys
+
+    from pyspark.serializers import CloudPickleSerializer
+
+    from sparknode.streaming.intake import latest_by_epoch
+    (tmp_path / "processor").write_bytes(CloudPickleSerializer().dumps(latest_by_epoch()))
+    load = "import pickle, sys; print(type(pickle.load(open('processor', 'rb'))).__name__, 'sparknode' in sys.modules)"
+    done = subprocess.run([sys.executable, "-I", "-c", load], cwd=tmp_path, capture_output=True, text=True)
+    assert done.stdout.split() == ["LatestByEpoch", "False"], done.stderr
