@@ -101,14 +101,14 @@ def _head_states(h: DataFrame, heads, col: str) -> DataFrame:
 
 
 def _attention(edges: DataFrame, z: DataFrame, n_heads: int, slope: float) -> tuple[DataFrame, DataFrame]:
-    """Edges with their source's ``_z`` and ``_sl`` (one entry per head), and per
-    target ``_sr`` and ``_top``, the largest score into it.
+    """Edges with their source's ``_sl`` (one entry per head), and per target ``_sr``
+    and ``_top``, the largest score into it.
 
     An edge scores ``LeakyReLU(_sl of u + _sr of v)``.  That grows with the source's
     term, so the largest score into a node follows from the largest source term, a
     partial aggregate.
     """
-    sent = edges.join(z.select(F.col("node_id").alias("src"), "_z", "_sl"), "src")
+    sent = edges.join(z.select(F.col("node_id").alias("src"), "_sl"), "src")
     top = sent.groupBy("dst").agg(F.array(*[F.max(F.col("_sl")[k]) for k in range(n_heads)]).alias("_t"))
     goals = top.join(z.select(F.col("node_id").alias("dst"), "_sr"), "dst").select(
         "dst", "_sr", F.zip_with("_t", "_sr", lambda t, r: leaky_relu(t + r, slope)).alias("_top"))
@@ -141,12 +141,16 @@ def edge_softmax(edges: DataFrame, h: DataFrame, weight, a_l, a_r, col: str = "h
 
 def attend(edges: DataFrame, z: DataFrame, n_heads: int, width: int, slope: float = 0.2) -> DataFrame:
     """``(node_id, heads)``: for every head the sum of ``alpha_uv z_u``, normalized after
-    summing.  ``z`` has ``_z``, ``_sl`` and ``_sr`` per node, as arrays over heads."""
+    summing.  ``z`` has ``_z``, ``_sl`` and ``_sr`` per node, as arrays over heads.
+
+    Edges are weighed before they meet the vectors, which are then summed where they
+    are: only weights and partial sums move, not a vector per edge."""
     sent, goals = _attention(edges, z, n_heads, slope)
-    rows = sent.join(goals, "dst").withColumn("_ex", _shares(slope))
-    sums = {f"_t{k}": F.col("_ex")[k] for k in range(n_heads)}
-    sums |= {f"_s{k}_{i}": F.col("_ex")[k] * F.col("_z")[k][i] for k in range(n_heads) for i in range(width)}
-    total = _salted_sum(rows, sums)
+    weighed = sent.join(goals, "dst").select("src", "dst", _shares(slope).alias("_ex"))
+    rows = weighed.join(z.select(F.col("node_id").alias("src"), "_z"), "src")
+    sums = [F.sum(F.col("_ex")[k]).alias(f"_t{k}") for k in range(n_heads)]
+    sums += [F.sum(F.col("_ex")[k] * F.col("_z")[k][i]).alias(f"_s{k}_{i}") for k in range(n_heads) for i in range(width)]
+    total = rows.groupBy("dst").agg(*sums)
     return total.select(F.col("dst").alias("node_id"), F.array(*[
         F.array(*[F.col(f"_s{k}_{i}") / F.col(f"_t{k}") for i in range(width)]) for k in range(n_heads)]).alias("heads"))
 

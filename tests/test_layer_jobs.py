@@ -199,3 +199,14 @@ def test_layer_sql_oracles(spark, sf_dir):
     assert_same_rows(J.relation_attention(spark, sf_dir), con, J.RELATION_ATTENTION_SQL, tol=1e-9)
     assert_same_rows(J.batch_norm_running_stats(spark, sf_dir), con, J.BATCH_NORM_RUNNING_STATS_SQL,
                      tol=1e-9)
+
+
+def test_attention_weighs_edges_without_their_vectors(spark):
+    """Edges are joined to their targets before they get a vector, as that join moves them."""
+    from sparknode.operators import layers as LY
+    z = spark.createDataFrame([(0, [[1.0, 2.0]], [0.5], [0.1]), (1, [[3.0, 5.0]], [0.5], [0.2])],
+                              "node_id long, _z array<array<double>>, _sl array<double>, _sr array<double>")
+    edges = spark.createDataFrame([(0, 1), (1, 1)], "src long, dst long")
+    assert all("_z" not in side.columns for side in LY._attention(edges, z, 1, 0.2))
+    (row,) = LY.attend(edges, z, 1, 2).collect()
+    assert row["node_id"] == 1 and row["heads"] == [[2.0, 3.5]]
