@@ -157,3 +157,42 @@ def test_averaged_scores(spark):
         spark.createDataFrame(rows, "run_id string, node_id long, logits array<double>")).collect()}
     assert got[1]["n_runs"] == 2 and got[1]["logits"] == [1.0] + [0.0] * 21 + [2.0] and got[1]["label"] == 22
     assert got[2]["label"] == 0
+
+
+def test_labels_are_counted_once_for_all_parts(spark):
+    """One table of counts gives the shares for any choice of visible parts."""
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 1), (4, 1), (3, 4)], "src long, dst long")
+    nodes = spark.range(1, 6).withColumnRenamed("id", "node_id")
+    known = spark.createDataFrame([(1, 0, "a"), (2, 5, "b"), (3, 5, "a"), (4, 22, "c")],
+                                  "node_id long, label int, part string")
+    counted = nodes.join(CL.label_counts(pairs, known), "node_id", "left")
+    for parts in (["a"], ["a", "c"], ["a", "b", "c"], []):
+        got = CL.with_label_shares(counted, parts).select("node_id", "n_cited", "n_citing", "shares")
+        want = CL.neighbor_label_shares(pairs, nodes, known.filter(known["part"].isin(parts)))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_nodes_sampled_whole_share_one_mean(spark):
+    """Only a node with more rows than a sample holds gets a mean per batch; all means
+    are those of the sampled rows."""
+    from sparknode.operators import layers as LY
+    from sparknode.operators import sampling as SA
+    edges = [(u, 0, 0) for u in range(1, 7)] + [(0, v, 0) for v in range(1, 7)] + [(1, 2, 0), (3, 2, 0)]
+    graph = spark.createDataFrame(edges, "src long, dst long, copy int")
+    states = spark.createDataFrame([(u, [float(u * u)] * CL.STATE) for u in range(6)], "node_id long, h array<double>")
+    batches = spark.createDataFrame([(0, 2), (0, 0), (1, 3), (1, 4)], "batch_id int, node_id long")
+    blocks = SA.sample_blocks(graph, batches, [3, 3]).cache()
+    saved = {}
+    means = CL.sampled_means(blocks, batches, graph, states, LY.neighbor_mean(graph, states, CL.STATE), 3,
+                             lambda df, name: saved.setdefault(name, df))
+    into = {}
+    for r in blocks.collect():
+        into.setdefault((r["layer"], r["batch_id"], r["dst"]), []).append(r["src"])
+    one = {(b, v): np.mean([u * u for u in near if u < 6]) for (layer, b, v), near in into.items() if layer == 0}
+    two = {(b, v): np.mean([one[b, u] for u in near]) for (layer, b, v), near in into.items() if layer == 1}
+    for found, want in zip(means, (one, two)):
+        got = {r["node_id"]: r["m"] for r in found.collect()}
+        assert sorted(got) == [0, 2, 3, 4]
+        for r in batches.collect():
+            assert np.allclose(got[r["node_id"]], want[r["batch_id"], r["node_id"]])
+    assert {r["dst"] for r in saved["sampled-one-hop"].collect()} == {0}
