@@ -5,7 +5,8 @@
 2. Classes that share a band key are candidates.  Instead of all pairs in a
    band, each class is compared with the smallest one, its hub.  Classes that
    the hub leaves unconnected are then compared with those of the band that
-   could still be similar, given the shingles that each has to itself.
+   could still be similar, given the shingles that each has to itself and short
+   marks of all shingles.  The join tests this, so near misses are never listed.
 3. Signatures of a pair are compared batch by batch.  The pair is dropped once
    the posterior chance that it reaches the threshold falls below ``MISS``.
 4. Survivors are confirmed on their full shingle sets, and links are joined up
@@ -169,21 +170,38 @@ def texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
         .join(wanted.hint("merge"), "doc_id")
 
 
-def own_shingles(wanted: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, own): how many shingles of each wanted document no other one has."""
+def shingle_marks(wanted: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """(doc_id, shingles, marks) of each wanted document: its shingles, and the different
+    16-bit ends of them, which are small enough to go along into a join."""
     def run(batches):
         for batch in small_batches(batches):
-            for doc_id, shingles in zip(batch.column(0).to_pylist(),
-                                        shingle_sets(batch.column(1), shingle_words)):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(shingles), doc_id, np.int64)), pa.array(shingles.view(np.int64))],
-                    ["doc_id", "shingle"])
+            sets = list(shingle_sets(batch.column(1), shingle_words))
+            marks = [np.unique((shingles >> np.uint64(48)).astype(np.uint16)).view(np.int16) for shingles in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).cast(pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                 pa.array(marks, pa.list_(pa.int16()))], ["doc_id", "shingles", "marks"])
+
+    return texts_of(wanted, docs).select("doc_id", "text").mapInArrow(
+        run, "doc_id long, shingles array<long>, marks array<short>")
+
 
-    return texts_of(wanted, docs).select("doc_id", "text").mapInArrow(run, "doc_id long, shingle long") \
+def own_shingles(sets: DataFrame) -> DataFrame:
+    """(doc_id, own): how many shingles of each document no other one of ``sets`` has."""
+    return sets.select("doc_id", F.explode("shingles").alias("shingle")) \
         .groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")) \
         .filter("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("own"))
 
 
+def marks_allow(left: str, right: str, percent: int):
+    """Whether the marks of two documents leave the similarity possible.  Shingles that
+    both have share a mark, and no more of them fall on one mark than do in either set."""
+    def merged(side):
+        return F.col(f"{side}.n_shingles") - F.size(f"{side}.marks")
+
+    common = F.size(F.array_intersect(f"{left}.marks", f"{right}.marks")) + F.least(merged(left), merged(right))
+    return (100 + percent) * common >= percent * (F.col(f"{left}.n_shingles") + F.col(f"{right}.n_shingles"))
+
+
 def confirm(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Compare the full shingle sets of pairs (a, b): adds ``near``, whether they
     reach the similarity, and ``apart``, their Jaccard distance.
@@ -264,16 +282,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .join(by_hub.select(F.col("a").alias("hub"), F.col("b").alias("doc_id"), "apart"),
               ["hub", "doc_id"], "left")
     members = space.save(members, "members")
-    left_out = members.filter("component != hub_component")
-    open_bands = members.join(left_out.select("band").distinct(), "band", "left_semi")
-    open_ids = space.save(open_bands.select("doc_id").distinct(), "open")
-    sizes = space.save(open_ids.join(sketches.select("doc_id", "n_shingles", "low", "bands"), "doc_id").join(
-        own_shingles(open_ids, docs, shingle_words), "doc_id", "left").fillna(0, ["own"]), "sizes")
+    open_bands = members.join(
+        members.filter("component != hub_component").select("band").distinct(), "band", "left_semi")
+    # one row a document, until the bands are compared
+    packed = space.save(open_bands.groupBy("doc_id").agg(F.collect_list(F.struct(
+        "band", "hub", "component", "hub_component", "apart")).alias("places")), "open")
+    sets = space.save(shingle_marks(packed.select("doc_id"), docs, shingle_words), "open-sets")
     # Two sets have at most the shingles in common that neither has to itself.
+    sizes = sets.select("doc_id", F.size("shingles").cast("long").alias("n_shingles"), "marks") \
+        .join(own_shingles(sets), "doc_id", "left").fillna(0, ["own"]) \
+        .join(sketches.select("doc_id", "n_shingles", "low", "bands"), ["doc_id", "n_shingles"]) \
+        .filter(100 * (F.col("n_shingles") - F.col("own")) >= percent * F.col("n_shingles"))
+    sizes = space.save(packed.join(sizes, "doc_id"), "sizes")
+    y = sizes.withColumn("place", F.explode("places")).select("place.*", *[c for c in sizes.columns if c != "places"])
+    x = y.filter("component != hub_component").alias("x")
+    y = y.alias("y")
     # Jaccard distance is a metric, so similar sets are about as far from their hub.
-    x = left_out.join(sizes, "doc_id").filter(
-        100 * (F.col("n_shingles") - F.col("own")) >= percent * F.col("n_shingles")).alias("x")
-    y = open_bands.join(sizes, "doc_id").alias("y")
     common = F.least(F.col("x.n_shingles") - F.col("x.own"), F.col("y.n_shingles") - F.col("y.own"))
     both = F.array_intersect("x.bands", "y.bands")
     rest = x.join(y, (F.col("x.band") == F.col("y.band"))
@@ -285,7 +309,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                   & F.coalesce(F.abs(F.col("x.apart") - F.col("y.apart")) <= 1 - percent / 100 + 1e-9, F.lit(True))
                   & low_bits_allow("x.low", "y.low", percent)
                   # a pair is met once, in the first band that it shares
-                  & (F.get(both, F.lit(0)) == F.col("x.band")) & (F.size(both) >= SHARED)) \
+                  & (F.get(both, F.lit(0)) == F.col("x.band")) & (F.size(both) >= SHARED)
+                  & marks_allow("x", "y", percent)) \
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     links = links.union(verify(rest, "rest").filter("near").select("a", "b"))
     groups = connected_components(links, space, "groups")

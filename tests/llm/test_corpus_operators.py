@@ -61,6 +61,29 @@ def test_links_that_the_hub_misses(make_docs):
     assert got == {1: 1, 2: 2, 3: 2}
 
 
+def test_near_misses_in_a_group_are_not_listed(make_docs, monkeypatch):
+    """Sixty edits of one text, each too far from the others, and a copy of the last with a word more."""
+    random.seed(5)
+    rows = []
+    for i in range(60):
+        words = [f"w{k}" for k in range(400)]
+        for k in random.sample(range(3, 397, 8), 7):
+            words[k] = f"edit{i}"
+        rows.append((i, " ".join(words)))
+    rows.append((60, rows[-1][1] + " more"))
+    listed, prune = [], near_dups.prune
+
+    def counted(pairs, *rest):
+        listed.append(pairs.count())
+        return prune(pairs, *rest)
+
+    monkeypatch.setattr(near_dups, "prune", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in
+           near_dups.near_duplicates(make_docs(rows), 4, 80).collect()}
+    assert got == groups_by_brute_force(rows, 4)
+    assert listed[-1] <= len(rows)
+
+
 def test_sequential_bounds_keep_similar_pairs():
     rng = np.random.default_rng(3)
     n = near_dups.BANDS * near_dups.ROWS
