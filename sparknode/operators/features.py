@@ -38,8 +38,9 @@ def valid_vectors(df: DataFrame, col: str, nodes: DataFrame, width: int) -> Data
     known = nodes.select("node_id")
     return (df.join(known, "node_id", "left_semi")
             .filter(F.col(col).isNotNull() & (F.size(col) == width) & is_finite_array(col))
-            .select("node_id", F.col(col).cast("array<double>").alias(col))
-            .dropDuplicates(["node_id"]))
+            .select("node_id", col)
+            .dropDuplicates(["node_id"])  # moves the values as they are stored
+            .select("node_id", F.col(col).cast("array<double>").alias(col)))
 
 
 def base_vectors(paper_features: DataFrame, nodes: DataFrame, width: int = BASE_WIDTH) -> DataFrame:

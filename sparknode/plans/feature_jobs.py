@@ -88,8 +88,14 @@ def feature_blocks(t: Tables, set_id: int | None = 1) -> DataFrame:
     emb = None if set_id is None else _emb(t, set_id)
     if emb is not None and emb.isEmpty():
         raise ValueError(f"embedding set {set_id} has no rows")
-    return materialize(FE.join_blocks(_base(t), emb, G.degrees(t.edges, t.nodes)),
-                       work_dir(t.spark, "feature-blocks"))
+    blocks = FE.join_blocks(_base(t), emb, G.degrees(t.edges, t.nodes))
+
+    def vectors(kind):
+        return {c: F.col(c).cast(f"array<{kind}>") for c in ("base", "emb")}
+
+    # both tables hold floats, so writing floats loses nothing
+    return materialize(blocks.withColumns(vectors("float")), work_dir(t.spark, "feature-blocks")) \
+        .withColumns(vectors("double"))
 
 
 def _assemble(spark: SparkSession, data_dir: str, recipe: str, out_dir: str | None,

@@ -58,3 +58,23 @@ def test_vectors_with_a_missing_value_are_rejected(spark):
     tagged = {r["node_id"]: r["reason"] for r in FE.tag_vectors(rows, "v", nodes, 2).collect()}
     assert tagged == {0: None, 1: "non-finite", 2: "non-finite"}
     assert [r["node_id"] for r in FE.valid_vectors(rows, "v", nodes, 2).collect()] == [0]
+
+
+def test_feature_blocks_are_written_as_the_floats_they_are_read_as(spark, tmp_path, monkeypatch):
+    from sparknode.plans.common import Tables
+
+    data, out = tmp_path / "tables", str(tmp_path / "blocks")
+    random = np.random.default_rng(2)
+    base, emb = (random.normal(size=(3, width)).astype(np.float32).astype(float).tolist() for width in (300, 64))
+    for name, rows, schema in (
+            ("paper_labels", [(i, 0, "train") for i in range(3)], "node_id long, label int, split string"),
+            ("paper_features", list(enumerate(base)) * 2, "node_id long, features array<float>"),
+            ("embedding_sets", [(i, 1, e) for i, e in enumerate(emb)], "node_id long, set_id int, embedding array<float>"),
+            ("citations", [(0, 1, None)], "src long, dst long, loaded_at timestamp")):
+        spark.createDataFrame(rows, schema).write.parquet(str(data / f"{name}.parquet"))
+    monkeypatch.setattr(J, "work_dir", lambda session, name: out)
+    blocks = J.feature_blocks(Tables(spark, str(data)))
+    assert {c: kind for c, kind in blocks.dtypes if c in ("base", "emb")} == {c: "array<double>" for c in ("base", "emb")}
+    assert {r["node_id"]: (r["base"], r["emb"]) for r in blocks.collect()} == dict(enumerate(zip(base, emb)))
+    written = dict(spark.read.parquet(out).dtypes)
+    assert written["base"] == written["emb"] == "array<float>"
